@@ -62,3 +62,19 @@ def whole_number(value: Column) -> Column:
     """The value as an int if it is one, otherwise null."""
     truncated = value.try_cast("int")
     return F.when(truncated == value, truncated)
+
+
+def four_decimals(value: Column) -> Column:
+    """A finite value as text with four decimals, as C and Python print it.
+
+    Spark's formatting looks at the shortest decimal spelling, and so takes 0.35985 up although the double lies just
+    below the tie. Splitting the value in two halves (Dekker 1971) gives its exact distance from the tie.
+    """
+    size = F.abs(value)
+    spread = size * (2**27 + 1)
+    upper_half = spread - (spread - size)
+    steps = F.floor(size * 1e4)
+    past_tie = (upper_half * 1e4 - (steps + 0.5)) + (size - upper_half) * 1e4
+    goes_up = (past_tie > 0) | ((past_tie == 0) & (steps % 2 == 1))
+    nearest = F.signum(value) * (steps + goes_up.cast("int")) / 1e4
+    return F.format_string("%.4f", F.when(size < 1e11, nearest).otherwise(value))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.numeric import as_column, or_default
+from assayer.functions.numeric import as_column, four_decimals, or_default
 from assayer.operators.history import current_metrics
 
 # The level of each type of alert, and the words that open its subject.
@@ -47,8 +47,8 @@ def _as_rows(rows: DataFrame, built: Column) -> DataFrame:
 
 def run_lifecycle(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """The started, completed, failed and deployed alerts of each run, with the ``metric_count`` that each lists."""
-    line = F.struct("metric_name", F.format_string("  - %s: %.4f", "metric_name", "metric_value").alias("text"))
-    listing = F.array_join(F.sort_array(F.collect_list(line))["text"], "\n")
+    line = F.format_string("  - %s: %s", "metric_name", four_decimals(F.col("metric_value")))
+    listing = F.array_join(F.sort_array(F.collect_list(F.struct("metric_name", line.alias("line"))))["line"], "\n")
     listings = (
         current_metrics(metrics)
         .dropna(subset="metric_value")

@@ -58,9 +58,9 @@ class CategoryComparison:
 def proportion_test(tallies: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
     """The pooled two-proportion z-test on rows of ``n_base``, ``base_hits``, ``n_current`` and ``current_hits``."""
     n_base, n_current = F.col("n_base"), F.col("n_current")
-    base_share, current_share = F.col("base_hits") / n_base, F.col("current_hits") / n_current
+    base_share, current_share = F.try_divide("base_hits", n_base), F.try_divide("current_hits", n_current)
     pooled = (F.col("base_hits") + F.col("current_hits")) / (n_base + n_current)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / n_base + 1 / n_current))
+    error = F.sqrt(pooled * (1 - pooled) * (n_base + n_current) / n_base / n_current)
     statistic = F.when(error > 0, (current_share - base_share) / error).otherwise(0.0)
     return (
         tallies.where((n_base > 0) & (n_current > 0))

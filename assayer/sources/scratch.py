@@ -49,9 +49,6 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = fresh_dir(spark, "table")
-    import os
-    if os.environ.get("CK") and reader is None:
-        return rows.checkpoint()
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # A decimal with optional sign and exponent. Spark's own cast also takes padding, "1d", "NaN" and hexadecimals.
 NUMBER_PATTERN = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+# The usual kind, which cannot overflow and so is parsed only once.
+_SHORT_DECIMAL = r"\A[0-9.]{1,20}+\z"
 
 
 def as_column(value: Column | str) -> Column:
@@ -55,7 +57,8 @@ def or_default(value: Column | str, default: object) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal that the text spells, otherwise null."""
-    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_DECIMAL), number).when(text.rlike(NUMBER_PATTERN), finite(number))
 
 
 def whole_number(value: Column) -> Column:

@@ -6,13 +6,14 @@ whatever the sizes of the groups; windows run inside a slice, and one summary ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.functions.numeric import or_default
+from assayer.operators.skew import shuffle_partitions
 from assayer.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -22,12 +23,13 @@ _INDEX_MASK = (1 << 33) - 1
 
 
 def in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Cut the rows into consecutive slices of the order. Stored, because Spark samples the boundaries anew each time."""
-    return materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
+    """Cut the rows into consecutive slices of the order. Stored, because Spark samples the cuts anew each time."""
+    sliced = rows.repartitionByRange(*group, *order).sortWithinPartitions(*order)
+    return materialize(sliced.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column | str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], /, **amounts: Column | str
 ) -> DataFrame:
     """For each amount add ``<name>_through``, its sum up to and including the row, and the group's ``<name>_total``.
 
@@ -37,22 +39,31 @@ def running_totals(
     if SLICE not in rows.columns:
         rows = in_slices(rows, group, order)
     piece = [*group, SLICE]
+
+    def sums(window: WindowSpec, by: Sequence[Column | str], values: Mapping[str, Column | str]) -> dict[str, Column]:
+        so_far = window.orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        frames = {"through": so_far, "total": so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
+        return {f"{name}_{end}": F.sum(values[name]).over(frame) for name in values for end, frame in frames.items()}
+
     whole = Window.partitionBy(*group)
-    earlier = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (
+    across = sums(whole, [SLICE], {name: name for name in amounts})
+    # Only the first and the last group of a slice can reach into another, so this has at most two rows per slice.
+    elsewhere = (
         rows.groupBy(*piece)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
             *piece,
-            *[or_default(F.sum(name).over(earlier), 0).alias(f"{name}_through") for name in amounts],
-            *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
+            *[(value - F.col(name.rpartition("_")[0])).alias(f"_{name}") for name, value in across.items()],
+            F.count("*").over(whole).alias("_slices"),
         )
+        .where(F.col("_slices") > 1)
+    )
+    inside = rows.repartitionById(shuffle_partitions(rows), SLICE)
+    inside = inside.withColumns(sums(Window.partitionBy(*piece), order, amounts))
+    return inside.join(F.broadcast(elsewhere), piece, "left").select(
+        *[column for column in rows.columns if column != SLICE],
+        *[(F.col(name) + or_default(f"_{name}", 0)).alias(name) for name in across],
     )
-    through = {
-        f"{name}_through": F.col(f"{name}_through") + F.sum(amount).over(inside) for name, amount in amounts.items()
-    }
-    return rows.join(offsets, piece).withColumns(through).drop(SLICE)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> tuple[DataFrame, int]:

@@ -31,6 +31,12 @@ def broadcast_if_small(details: DataFrame, limit: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(details) if details.count() <= limit else details.hint("rebalance")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks for a shuffle that is placed by hand: the session's setting, but at least one per core."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def widen(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Spread a scan over all cores before costly work on each row. Input with enough splits is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Needed for right results and for joins that survive a hot key; these can be set on a running session.
+# What the jobs are written for. All of these can be set on a running session.
 REQUIRED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Of a repeated JSON key the last counts, instead of the whole body being refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A join splits a hot key even if a later step could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join skips its sorts where every partition of one side turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM only interprets longer methods, which a dozen parsed columns easily generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 DEFAULT_SETTINGS = {
@@ -36,3 +43,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

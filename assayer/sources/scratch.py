@@ -41,6 +41,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_folder(rows: DataFrame, path: str) -> None:
+    """Write to an unused path. Nothing learns of the path before the write is done, so it needs no success marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read twice or must not be redrawn.
 
@@ -49,7 +54,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = fresh_dir(spark, "table")
-    rows.write.parquet(path)
+    write_folder(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

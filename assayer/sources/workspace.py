@@ -21,7 +21,7 @@ from assayer.functions.numeric import all_of
 from assayer.session import prepare
 from assayer.sources.filesystem import Folder
 from assayer.sources.schemas import SCHEMAS
-from assayer.sources.scratch import concurrently, fresh_dir
+from assayer.sources.scratch import concurrently, fresh_dir, write_folder
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ class Workspace:
                 if name not in self._manifest["tables"]:
                     kept = [Folder(self.spark, path).path for path in kept]
         path = self.new_path(f"tables/{name}")
-        rows.write.parquet(path)
+        write_folder(rows, path)
         return {"schema": rows.schema.jsonValue(), "paths": [*kept, path]}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from assayer.operators import drift, files
 from assayer.operators.distributions import value_counts
 from assayer.operators.files import DATASET_PATTERN
+from assayer.operators.skew import shuffle_partitions
 from assayer.plans.common import DatasetVersion, baseline_and_rest, drift_records
+from assayer.session import setting
 from assayer.sources import delimited
 from assayer.sources.delimited import DelimitedFiles
 from assayer.sources.filesystem import Folder
-from assayer.sources.scratch import literal_table, materialize
+from assayer.sources.scratch import materialize
 from assayer.sources.workspace import Append, Change, Workspace
 from assayer.spec import BASELINE, LAB
 from assayer.streaming.runner import drain
@@ -40,30 +43,41 @@ def watch(
     The stream only discovers names; the files are then read like any folder, so large ones are split among tasks.
     Files are moved after their results are published, and a later run moves those that a stop left behind.
     """
-    spark, taken = workspace.spark, f"{name}_files"
-    source, archive = Folder(spark, inbox), Folder(spark, processed)
-
-    def take(names: list[str]) -> dict[str, Change]:
-        arrivals = delimited.from_folder(spark, inbox, pattern, only=names)
-        return on_files(arrivals) | {taken: Append(arrivals.files.select("file_name"))}
+    spark, ledger = workspace.spark, f"{name}_files"
+    waiting = materialize(delimited.folder_contents(spark, inbox, pattern))
+    earlier = workspace.table(ledger) if workspace.has(ledger) else delimited.listing(spark, [])
+    taken = _names(waiting.join(earlier, "file_name", "semi"))
+    # The stream passes over files of no bytes, so they go along with its first batch.
+    empty = _names(waiting.where(F.col("size_bytes") == 0).join(earlier, "file_name", "anti"))
+
+    def take(discovered: set[str]) -> dict[str, Change]:
+        new = (discovered | empty) - taken
+        taken.update(new)
+        arrivals = delimited.from_folder(spark, inbox, pattern, only=new)
+        return on_files(arrivals) | {ledger: Append(delimited.listing(spark, new))}
 
     reader = spark.readStream.format("binaryFile").schema(_LISTING)
-    arrivals = reader.load(inbox, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    drain(workspace, name, arrivals.select(delimited.source_name().alias("file_name")), lambda batch, _: take(_names(batch)))
-
-    present = literal_table(spark, zip(delimited.list_names(spark, inbox, pattern)), "file_name string")
-    # The stream passes over files of no bytes.
-    overlooked = _names(present.join(workspace.table(taken), "file_name", "anti"))
-    if empty := [file_name for file_name in overlooked if not source.size(file_name)]:
-        workspace.publish(**take(empty))
-    archive.create()
-    for file_name in _names(present.join(workspace.table(taken), "file_name", "semi")):
-        if not archive.has(file_name):
-            source.move(file_name, archive, file_name)
-
-
-def _names(listing: DataFrame) -> list[str]:
-    return listing.toArrow()["file_name"].to_pylist()
+    found = reader.load(inbox, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    # Spark would otherwise start one task per file just to look up its size.
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(waiting)):
+        names = found.select(delimited.source_name().alias("file_name"))
+        drain(workspace, name, names, lambda batch, _: take(_names(batch)))
+    if empty - taken:
+        workspace.publish(**take(set()))
+    _archive(Folder(spark, inbox), Folder(spark, processed), taken)
+
+
+def _archive(inbox: Folder, processed: Folder, names: set[str]) -> None:
+    """A file that was sent again under a name already archived stays in the inbox."""
+    processed.create()
+    for name in names:
+        with suppress(FileExistsError):
+            inbox.move(name, processed, name)
+
+
+def _names(listing: DataFrame) -> set[str]:
+    """File names, never more than are in the inbox at once."""
+    return set(listing.toArrow()["file_name"].to_pylist())
 
 
 def store_rows(arrivals: DelimitedFiles) -> dict[str, Change]:

@@ -6,27 +6,29 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from importlib import import_module
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-from assayer.plans import drift, files, history, models, registry, requests, samples, serving, tracking, training
+from assayer import plans, streaming
 from assayer.session import build_session
-from assayer.streaming import intake, loop, monitoring, run_store, scoring
 
-_BATCH = (files, samples, drift, models, training, requests, serving, history, registry, tracking)
-_STREAMING = (intake, scoring, monitoring, run_store, loop)
 _JOB_PARAMETERS = ["spark", "data_dir", "store_dir"]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session, the exported tables and a store."""
+    modules = [
+        import_module(f"{package.__name__}.{module.name}")
+        for package in (plans, streaming)
+        for module in iter_modules(package.__path__)
+    ]
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:3] == _JOB_PARAMETERS
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:3] == _JOB_PARAMETERS
     }
 
 

@@ -156,3 +156,18 @@ def outbox(notices: DataFrame, enabled: Sequence[str] = CHANNELS) -> DataFrame:
             "created_at",
         )
     )
+
+
+def deliveries(attempts: DataFrame) -> DataFrame:
+    """Per event and channel: 'sent' from the first attempt that was, otherwise the status of the latest attempt."""
+    sent = F.col("status") == "sent"
+    latest = F.max(F.struct("created_at", "notification_id", "status"))["status"]
+    return (
+        attempts.dropna(subset="event_id")
+        .groupBy("event_id", "channel")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.when(F.bool_or(sent), "sent").otherwise(latest).alias("status"),
+            F.min(F.when(sent, F.col("sent_at"))).alias("sent_at"),
+        )
+    )

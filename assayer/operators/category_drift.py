@@ -43,7 +43,7 @@ class CategoryComparison:
         )
 
     def jensen_shannon(self, threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
-        """The Jensen-Shannon distance in natural logarithms, from 0 for equal shares to sqrt(ln 2) for disjoint ones."""
+        """The Jensen-Shannon distance, from 0 for equal shares to sqrt(ln 2) for disjoint ones."""
         base, current = F.col("in_base") / F.col("n_base"), F.col("n") / F.col("n_current")
 
         def information(share: Column) -> Column:

@@ -39,16 +39,19 @@ def scan_version(samples: DataFrame, register: DataFrame, version: str = LATEST)
     return samples.join(broadcast_if_small(chosen), "dataset_id")
 
 
-def content_fingerprints(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Per group: ``row_count``, a ``fingerprint`` of its rows as a multiset, and ``same_as``, its lowest equal.
+def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """An aggregate that identifies the rows as a multiset.
 
     Three independent 64-bit row hashes are summed. Sums ignore order and combine in the map tasks.
     """
     # Spark's hash skips nulls, so each cell is preceded by whether it is one.
     cells = [part for cell in comparable(rows, columns) for part in (cell.isNull(), cell)]
     sums = [F.sum(F.xxhash64(F.lit(salt), *cells).cast("decimal(28, 0)")) for salt in range(3)]
-    prints = rows.groupBy(group).agg(
-        F.count("*").alias("row_count"), F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint")
-    )
+    return F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
+
+
+def content_fingerprints(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Per group: ``row_count``, ``fingerprint`` and ``same_as``, the lowest group with the same content."""
+    prints = rows.groupBy(group).agg(F.count("*").alias("row_count"), fingerprint(rows, columns).alias("fingerprint"))
     lowest = prints.groupBy("fingerprint").agg(F.min(group).alias("same_as"))
     return lookup(prints, lowest, "fingerprint").select(group, "row_count", "fingerprint", "same_as")

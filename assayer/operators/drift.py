@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.functions.numeric import or_default, total
+from assayer.functions.numeric import or_default
 from assayer.functions.tails import kolmogorov_tail
 from assayer.operators.distributions import value_counts
 from assayer.operators.ordering import in_slices, running_totals
@@ -24,8 +24,11 @@ PSI_MODERATE = 0.1
 PSI_SIGNIFICANT = 0.2
 DISTANCE_THRESHOLD = 0.1
 BINS = 10
+SIDES = ("base", "current")
 
+# Added to every share so that an empty bin has a logarithm.
 _SHARE_FLOOR = 1e-10
+# Stands in for the deviation of a base that is constant, or nearly so.
 _SMALLEST_SCALE = 0.001
 _PAGE_RANKS = 64
 
@@ -59,9 +62,8 @@ class Comparison:
     def _base_ranks(self, points: DataFrame) -> DataFrame:
         """How many base values lie below, and at or below, each of the points."""
         ranked = running_totals(self._base_at(points), self.shared, ["value"], base="n")
-        return ranked.where(F.col("base_total") > 0).select(
-            *self.shared, "value", (F.col("base_through") - F.col("n")).alias("base_below"), "base_through", "base_total"
-        )
+        below = (F.col("base_through") - F.col("n")).alias("base_below")
+        return ranked.where(F.col("base_total") > 0).select(*self.shared, "value", below, "base_through", "base_total")
 
     def kolmogorov_smirnov(self, significance: float = SIGNIFICANCE) -> DataFrame:
         """The largest gap between the two distribution functions, its p-value and whether that is significant.
@@ -84,24 +86,24 @@ class Comparison:
             .withColumn("drift_detected", F.col("p_value") < significance)
         )
 
-    def _cumulative_bins(self, bins: int) -> DataFrame:
-        """Per key: the combined range ``lo`` to ``hi`` and, for each side, its values below each edge and in all."""
-        keys, inner = self.keys, range(1, bins)
-        own = self.current.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    def _combined_ranges(self) -> DataFrame:
+        """Per key, the lowest value ``lo`` and the highest value ``hi`` of both sides together."""
+        own = self.current.groupBy(*self.keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
         base = self.base.groupBy(*self.shared).agg(F.min("value").alias("base_lo"), F.max("value").alias("base_hi"))
-        ranges = materialize(
-            lookup(own, base, self.shared).select(
-                *keys, F.least("lo", "base_lo").alias("lo"), F.greatest("hi", "base_hi").alias("hi")
-            )
+        return lookup(own, base, self.shared).select(
+            *self.keys, F.least("lo", "base_lo").alias("lo"), F.greatest("hi", "base_hi").alias("hi")
         )
-        edges = [_edge(F.lit(number), bins) for number in inner]
-        below = [F.sum(F.when(F.col("value") < edge, F.col("n")).otherwise(0)) for edge in edges]
-        current = (
-            self.current.join(ranges, keys)
-            .groupBy(*keys)
-            .agg(F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.array(F.lit(0), *below, F.sum("n")).alias("current"))
-        )
-        points = ranges.select(*keys, F.explode(F.array(*edges)).alias("value"))
+
+    def _cumulative_bins(self, bins: int) -> DataFrame:
+        """The combined ranges with two arrays, ``base`` and ``current``, of how many values precede each bin."""
+        keys, ranges = self.keys, materialize(self._combined_ranges())
+        inner_edges = [_edge(F.lit(number), bins) for number in range(1, bins)]
+        below = [F.sum(F.when(F.col("value") < edge, F.col("n")).otherwise(0)) for edge in inner_edges]
+        counts = F.array(F.lit(0), *below, F.sum("n")).alias("current")
+        bounds = [F.max(bound).alias(bound) for bound in ("lo", "hi")]
+        current = self.current.join(ranges, keys).groupBy(*keys).agg(*bounds, counts)
+
+        points = ranges.select(*keys, F.explode(F.array(*inner_edges)).alias("value"))
         ranks = F.concat(F.array(F.lit(0)), F.sort_array(F.collect_list("base_below")), F.array(F.max("base_total")))
         base = lookup(points, self._base_ranks(points), [*self.shared, "value"]).groupBy(*keys).agg(ranks.alias("base"))
         return current.join(base, keys)
@@ -114,25 +116,25 @@ class Comparison:
             *self.keys,
             number,
             _edge(number, bins).alias("lower_edge"),
-            *[_bin_count(side, number).alias(f"{side}_count") for side in ("base", "current")],
-            *[(_bin_count(side, number) / F.col(side)[bins]).alias(f"{side}_share") for side in ("base", "current")],
+            *[_bin_count(side, number).alias(f"{side}_count") for side in SIDES],
+            *[_bin_share(side, number).alias(f"{side}_share") for side in SIDES],
         )
 
     def stability_index(self, bins: int = BINS) -> DataFrame:
         """``psi``, the Population Stability Index over the bins of ``histogram``."""
 
         def add_bin(so_far: Column, number: Column) -> Column:
-            base, current = (_bin_count(side, number) / F.col(side)[bins] + _SHARE_FLOOR for side in ("base", "current"))
+            base, current = (_bin_share(side, number) + _SHARE_FLOOR for side in SIDES)
             return so_far + (current - base) * F.log(current / base)
 
         psi = F.aggregate(F.sequence(F.lit(0), F.lit(bins - 1)), F.lit(0.0), add_bin)
         return self._cumulative_bins(bins).select(*self.keys, psi.alias("psi"))
 
-    def tests(self, significance: float = SIGNIFICANCE) -> DataFrame:
-        """``kolmogorov_smirnov`` and ``stability_index`` side by side."""
+    def tests(self) -> DataFrame:
+        """The figures of ``kolmogorov_smirnov`` and ``stability_index`` side by side, for a ``verdict``."""
         gaps, indexes = concurrently(
             self.base.sparkSession,
-            lambda: materialize(self.kolmogorov_smirnov(significance)),
+            lambda: materialize(self.kolmogorov_smirnov().drop("drift_detected")),
             lambda: materialize(self.stability_index()),
         )
         return gaps.join(indexes, self.keys)
@@ -144,36 +146,36 @@ class Comparison:
         base's quantile function crosses the value at most once in it. So the stretch's area follows from the sums of
         the base's lowest values up to three ranks: its start, the crossing and its end.
         """
-        shared, value, n = self.shared, F.col("value"), F.col("n")
-        means = self.base.groupBy(*shared).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
-        centred = lookup(self._base_at(self.current), means, shared).withColumn("centred", value - F.col("mean"))
-        level = F.col("centred")
-        base = materialize(
-            running_totals(centred, shared, ["value"], base=n, mass=level * n, squares=level * level * n)
-        )
-        stretch = F.col("base_total").cast("double")
-        rows = lookup(
-            running_totals(self.current, self.keys, ["value"], n="n"), base.drop("n"), [*shared, "value"]
-        ).withColumns(
+        level, start, end, crossing = F.col("centred"), F.col("start"), F.col("end"), F.col("base_through")
+        base, n_base = materialize(self._base_masses()), F.col("base_total").cast("double")
+        ranked = running_totals(self.current, self.keys, ["value"], n="n")
+        stretches = ranked.join(base.drop("n"), [*self.shared, "value"]).withColumns(
             {
-                "start": (F.col("n_through") - n) * stretch / F.col("n_total"),
-                "end": F.least(stretch, F.col("n_through") * stretch / F.col("n_total")),
+                "start": (F.col("n_through") - F.col("n")) * n_base / F.col("n_total"),
+                "end": F.least(n_base, F.col("n_through") * n_base / F.col("n_total")),
             }
         )
         for rank in ("start", "end"):
-            rows = _with_mass_up_to(rows, rank, base, shared)
-        start, end, crossing = F.col("start"), F.col("end"), F.col("base_through")
-        surplus = F.col("end_mass") - F.col("start_mass") - level * (end - start)
-        around = total([level * (2 * crossing - start - end), F.col("start_mass"), F.col("end_mass")])
-        area = F.when(crossing.between(start, end), around - 2 * F.col("mass_through")).otherwise(F.abs(surplus))
-        scale = F.greatest(F.lit(_SMALLEST_SCALE), F.sqrt(F.max("squares_total") / F.max("base_total")))
-        distance = F.greatest(F.lit(0.0), F.sum(area) / F.max("base_total"))
+            stretches = _with_mass_up_to(stretches, rank, base, self.shared)
+        under = level * (crossing - start) - (F.col("mass_through") - F.col("start_mass"))
+        over = F.col("end_mass") - F.col("mass_through") - level * (end - crossing)
+        one_sided = F.abs(F.col("end_mass") - F.col("start_mass") - level * (end - start))
+        area = F.when(crossing.between(start, end), under + over).otherwise(one_sided)
+        distance = F.greatest(F.lit(0.0), F.sum(area) / F.max(n_base))
+        scale = F.greatest(F.lit(_SMALLEST_SCALE), F.sqrt(F.max("squares_total") / F.max(n_base)))
         return (
-            rows.groupBy(*self.keys)
+            stretches.groupBy(*self.keys)
             .agg(distance.alias("distance"), (distance / scale).alias("statistic"))
             .withColumn("drift_detected", F.col("statistic") >= threshold)
         )
 
+    def _base_masses(self) -> DataFrame:
+        """Running count, ``mass`` and ``squares`` of the base's values, ``centred`` on their mean to keep precision."""
+        value, centred, n = F.col("value"), F.col("centred"), F.col("n")
+        means = self.base.groupBy(*self.shared).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
+        points = lookup(self._base_at(self.current), means, self.shared).withColumn("centred", value - F.col("mean"))
+        return running_totals(points, self.shared, ["value"], base=n, mass=centred * n, squares=centred * centred * n)
+
 
 def _edge(number: Column, bins: int) -> Column:
     """A bin's lower edge. The order of the operations decides on which side of it a rounded value falls."""
@@ -184,6 +186,10 @@ def _bin_count(side: str, number: Column) -> Column:
     return F.col(side)[number + 1] - F.col(side)[number]
 
 
+def _bin_share(side: str, number: Column) -> Column:
+    return _bin_count(side, number) / F.element_at(side, -1)
+
+
 def _with_mass_up_to(rows: DataFrame, rank: str, base: DataFrame, shared: Sequence[str]) -> DataFrame:
     """Add ``<rank>_mass``, the sum of the base's lowest values up to a fractional rank.
 
@@ -228,8 +234,9 @@ def verdict(
     cohorts: DataFrame,
     significance: float = SIGNIFICANCE,
     psi_threshold: float | Column = PSI_SIGNIFICANT,
+    min_gap: float = 0.0,
 ) -> DataFrame:
-    """The evidence on each cohort: a row per tested feature, one for the mean index, and ``retrain`` if any is flagged.
+    """The evidence on each cohort: a row per tested feature, one for the mean index, and whether to ``retrain``.
 
     ``tests`` comes from ``Comparison.tests``. ``cohorts`` lists what was compared, including cohorts without values.
     """
@@ -241,7 +248,7 @@ def verdict(
         "statistic",
         "p_value",
         F.lit(significance).alias("drift_threshold"),
-        (F.col("p_value") < significance).alias("drift_detected"),
+        ((F.col("p_value") < significance) & (F.col("statistic") >= min_gap)).alias("drift_detected"),
     )
     overall = mean_stability(tests, cohorts).select(
         *group,

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.numeric import finite
 from assayer.operators.category_drift import CategoryComparison, proportion_test
 from assayer.operators.distributions import category_counts, value_counts
-from assayer.operators.drift import Comparison
+from assayer.operators.drift import SIDES, Comparison
 from assayer.sources.scratch import concurrently, literal_table, materialize
 
 # Significance tests flag every tiny shift on a larger base than this, so distances take their place.
@@ -42,52 +44,55 @@ def column_report(rows: DataFrame, is_base: Column, numerical: Sequence[str], ca
     spark, sided = rows.sparkSession, rows.withColumn("is_base", is_base)
     counters = [(value_counts, numerical), (category_counts, categorical)]
     parts = [partial(_test_columns, count(sided, ["is_base"], columns)) for count, columns in counters if columns]
-    results = [result for part in concurrently(spark, *parts) for result in part]
+    results = list(chain(*concurrently(spark, *parts)))
     share = sum(result["drift_detected"] for result in results) / max(len(results), 1)
     overall = {"drift_share": share, "dataset_drift": share >= DRIFTED_SHARE}
     return literal_table(spark, [result | overall for result in results], _REPORT)
 
 
 def _test_columns(counts: DataFrame) -> list[dict]:
-    numeric = dict(counts.dtypes)["value"] == "double"
+    """Choose and run the tests for value counts by ``is_base``. Columns that share a test are tested together."""
+    is_base = F.col("is_base")
     paired = materialize(
         counts.groupBy("feature", "value").agg(
-            F.sum(F.when(F.col("is_base"), F.col("n")).otherwise(0)).alias("base"),
-            F.sum(F.when(~F.col("is_base"), F.col("n")).otherwise(0)).alias("current"),
+            F.sum(F.when(is_base, F.col("n")).otherwise(0)).alias("base"),
+            F.sum(F.when(~is_base, F.col("n")).otherwise(0)).alias("current"),
         )
     )
-    tallies = (
-        paired.groupBy("feature")
-        .agg(
-            F.count("*").alias("values"),
-            *[F.sum(side).alias(f"n_{side}") for side in ("base", "current")],
-            *[F.max_by(side, "value").alias(f"{side}_hits") for side in ("base", "current")],
-        )
-        .where((F.col("n_base") > 0) & (F.col("n_current") > 0))
+    numeric, by_test = dict(counts.dtypes)["value"] == "double", defaultdict(dict)
+    for tally in _tallies(paired).collect():
+        by_test[choose_test(numeric, tally["values"], tally["n_base"])][tally["feature"]] = tally.asDict()
+
+    def run(test: str, columns: dict[str, dict]) -> list[dict]:
+        outcomes = _apply(test, paired.where(F.col("feature").isin(*columns))).collect()
+        return [columns[outcome["feature"]] | outcome.asDict() | {"test": test} for outcome in outcomes]
+
+    return list(chain(*concurrently(counts.sparkSession, *[partial(run, *choice) for choice in by_test.items()])))
+
+
+def _tallies(paired: DataFrame) -> DataFrame:
+    """Per column that both sides have: its distinct values, each side's size and its count of the greatest value."""
+    tallies = paired.groupBy("feature").agg(
+        F.count("*").alias("values"),
+        *[F.sum(side).alias(f"n_{side}") for side in SIDES],
+        *[F.max_by(side, "value").alias(f"{side}_hits") for side in SIDES],
     )
-    columns: dict[str, dict[str, Row]] = {}
-    for tally in tallies.collect():
-        columns.setdefault(choose_test(numeric, tally["values"], tally["n_base"]), {})[tally["feature"]] = tally
-
-    def run(test: str) -> list[dict]:
-        chosen = F.col("feature").isin(*columns[test])
-        sides = [
-            paired.where(chosen & (F.col(side) > 0)).select("feature", "value", F.col(side).alias("n"))
-            for side in ("base", "current")
-        ]
-        outcomes = {
-            "wasserstein": lambda: Comparison(*sides).wasserstein(),
-            "ks": lambda: Comparison(*sides).kolmogorov_smirnov(),
-            "jensen_shannon": lambda: CategoryComparison(*sides).jensen_shannon(),
-            "chi_square": lambda: CategoryComparison(*sides).chi_square(),
-            "proportion": lambda: proportion_test(tallies.where(chosen)),
-        }[test]()
-        return [
-            columns[test][outcome["feature"]].asDict() | outcome.asDict() | {"test": test}
-            for outcome in outcomes.select("feature", "statistic", "drift_detected").collect()
-        ]
-
-    return [result for part in concurrently(counts.sparkSession, *[partial(run, test) for test in columns]) for result in part]
+    return tallies.where((F.col("n_base") > 0) & (F.col("n_current") > 0))
+
+
+def _apply(test: str, paired: DataFrame) -> DataFrame:
+    sides = [paired.where(F.col(side) > 0).select("feature", "value", F.col(side).alias("n")) for side in SIDES]
+    match test:
+        case "wasserstein":
+            return Comparison(*sides).wasserstein()
+        case "ks":
+            return Comparison(*sides).kolmogorov_smirnov()
+        case "jensen_shannon":
+            return CategoryComparison(*sides).jensen_shannon()
+        case "chi_square":
+            return CategoryComparison(*sides).chi_square()
+        case _:
+            return proportion_test(_tallies(paired))
 
 
 def estimate_gaps(
@@ -112,7 +117,7 @@ def estimate_gaps(
 
     # The base has one row per column.
     both = sketches(current, group, "current").join(F.broadcast(sketches(base, [], "base")), "feature")
-    return both.select(*group, "feature", "n_base", "n_current", (_widest_lead("base", "current") / steps).alias("statistic"))
+    return both.select(*group, "feature", "n_base", "n_current", (_widest_lead(*SIDES) / steps).alias("statistic"))
 
 
 def _widest_lead(left: str, right: str) -> Column:

@@ -43,3 +43,25 @@ def sliding_health(runs: DataFrame, length: str = "1 hour", every: str = "15 min
     windows = runs.groupBy("dag_id", F.window("training_start_time", length, every))
     started = _health(windows, F.lit(True)).withColumn("window", F.col("window.start"))
     return started.withColumnRenamed("window", "window_start")
+
+
+def execution_states(outcomes: DataFrame) -> DataFrame:
+    """One row per execution of a workflow, from the last report of each of its tasks.
+
+    It has 'failed' if a task has, is 'running' while a task awaits a retry, and otherwise counts as a 'success'.
+    """
+    execution = ["dag_id", "dag_run_id"]
+    span_of_time = [F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")]
+    tasks = (
+        outcomes.select("called_at", "call_id", "task.*")
+        .dropna(subset=[*execution, "task_id", "state"])
+        .groupBy(*execution, "task_id")
+        .agg(F.max(F.struct("called_at", "call_id", "state"))["state"].alias("state"), *span_of_time)
+    )
+    failed, retrying = (F.count_if(F.col("state") == state) for state in ("failed", "retry"))
+    return tasks.groupBy(*execution).agg(
+        F.when(failed > 0, "failed").when(retrying > 0, "running").otherwise("success").alias("state"),
+        F.count("*").alias("task_count"),
+        failed.alias("failed_tasks"),
+        *span_of_time,
+    )

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.functions.numeric import finite, holds, is_finite
+from assayer.functions.numeric import finite, holds, is_finite, or_default
 from assayer.functions.temporal import moment, span
-from assayer.operators.ordering import running_totals
+from assayer.operators.ordering import first_rows, with_standing
+from assayer.operators.skew import lookup
 from assayer.sources.scratch import materialize
 
 MAIN_METRICS = ("r2_score", "rmse", "mae", "mse")
 HEADLINE_METRICS = ("r2_score", "rmse", "mae")
 HIGHER_IS_BETTER = ("r2_score", "accuracy")
 LOWER_IS_BETTER = ("rmse", "mae")
+# Mean scores are compared to this many decimals, so that the order of summation cannot separate equal ones.
+SCORE_DECIMALS = 9
 
 
 def _entry(*more: str) -> Column:
@@ -106,26 +110,18 @@ def with_mean_metrics(rows: DataFrame, metrics: DataFrame, names: Sequence[str]
 def ranked_metrics(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each finite metric value of a completed run, ranked within its model and metric.
 
-    ``performance_rank`` starts at the highest value and ``quality_rank`` at the best. Ranks are worked out on the
-    distinct values, in slices, so a model that has most of the runs is not sorted in one task.
+    ``performance_rank`` starts at the highest value and ``quality_rank`` at the best. Ties share a rank.
     """
-    group = ["model_name", "metric_name"]
     completed = runs.where(F.col("training_status") == "completed")
     values = materialize(
         metrics.where(F.col("metric_name").isin(*HIGHER_IS_BETTER, *LOWER_IS_BETTER) & is_finite("metric_value"))
         .join(completed, "run_id")
         .select("metric_id", "run_id", "model_name", "model_version", "deployment_stage", "metric_name", "metric_value")
     )
-    ties = running_totals(values.groupBy(*group, "metric_value").count(), group, ["metric_value"], n="count")
-    from_highest = F.col("n_total") - F.col("n_through") + 1
-    from_lowest = F.col("n_through") - F.col("count") + 1
-    ranks = ties.select(
-        *group,
-        "metric_value",
-        from_highest.alias("performance_rank"),
-        F.when(F.col("metric_name").isin(*LOWER_IS_BETTER), from_lowest).otherwise(from_highest).alias("quality_rank"),
+    better = F.when(F.col("metric_name").isin(*LOWER_IS_BETTER), F.col("lower")).otherwise(F.col("higher"))
+    return with_standing(values, ["model_name", "metric_name"], "metric_value").select(
+        *values.columns, (F.col("higher") + 1).alias("performance_rank"), (better + 1).alias("quality_rank")
     )
-    return values.join(ranks, [*group, "metric_value"]).select(*values.columns, "performance_rank", "quality_rank")
 
 
 def events_since(
@@ -143,23 +139,33 @@ def events_since(
     )
 
 
-def rank_grid_points(folds: DataFrame, search: Sequence[str], *more: Column) -> DataFrame:
-    """The tuning table from fold scores: per search and ``grid_index`` the mean, deviation, fit time and rank.
+def grid_points(folds: DataFrame) -> DataFrame:
+    """Per run and ``grid_index`` of logged folds: its last ``params``, and its scores' mean and deviation.
 
-    A point with a failed fold has no mean and ranks last. Of tied points the first is the best.
+    A point with a failed fold has neither.
     """
     sound = F.bool_and(holds(is_finite("score")))
-    points = folds.groupBy(*search, "grid_index").agg(
-        *more,
+    return folds.groupBy("run_id", "grid_index").agg(
+        F.max(F.struct("called_at", "call_id", "params"))["params"].alias("params"),
         F.count("*").alias("fold_count"),
         F.when(sound, F.avg("score")).alias("mean_test_score"),
         F.when(sound, F.stddev_pop("score")).alias("std_test_score"),
         F.avg(finite("fit_seconds")).alias("mean_fit_time"),
     )
-    # Nine decimals keep the order of summation from separating equal means.
-    merit = F.round("mean_test_score", 9).desc_nulls_last()
-    grid = Window.partitionBy(*search)
-    is_first = F.row_number().over(grid.orderBy(merit, "grid_index")) == 1
-    return points.withColumns(
-        {"rank_test_score": F.rank().over(grid.orderBy(merit)), "is_best": is_first & F.isnotnull("mean_test_score")}
+
+
+def best_points(points: DataFrame) -> DataFrame:
+    """The point with the highest mean score of each run; of tied points, the first."""
+    order = [F.round("mean_test_score", SCORE_DECIMALS).desc(), "grid_index"]
+    return first_rows(points.dropna(subset="mean_test_score"), ["run_id"], order)
+
+
+def ranked_points(points: DataFrame) -> DataFrame:
+    """Add each point's rank in its run, where points without a mean come last, and ``is_best``."""
+    merited = materialize(points.withColumn("merit", or_default(F.round("mean_test_score", SCORE_DECIMALS), -math.inf)))
+    winners = best_points(merited).select("run_id", F.col("grid_index").alias("winner"))
+    return lookup(with_standing(merited, ["run_id"], "merit"), winners, "run_id", "left").select(
+        *points.columns,
+        (F.col("higher") + 1).cast("int").alias("rank_test_score"),
+        holds(F.col("grid_index") == F.col("winner")).alias("is_best"),
     )

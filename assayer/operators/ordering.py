@@ -66,6 +66,14 @@ def running_totals(
     )
 
 
+def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add ``lower`` and ``higher``: how many rows of the group have a lower and a higher value, which is not null."""
+    ties = running_totals(rows.groupBy(*group, value).count(), group, [value], n="count")
+    lower, higher = F.col("n_through") - F.col("count"), F.col("n_total") - F.col("n_through")
+    standings = ties.select(*group, value, lower.alias("lower"), higher.alias("higher"))
+    return rows.join(standings, [*group, value]).select(*rows.columns, "lower", "higher")
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> tuple[DataFrame, int]:
     """Number all rows from 1 in the given order, with one shuffle. Also returns how many there are."""
     indexed = materialize(

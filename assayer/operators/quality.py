@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.numeric import all_finite, all_of, any_of, holds, or_default, total
+from assayer.functions.numeric import all_finite, all_of, any_of, holds, is_finite, or_default, total
 from assayer.operators.skew import lookup
 from assayer.spec import FeatureSpec
 
@@ -25,6 +25,22 @@ def require_rows(rows: DataFrame, what: str) -> DataFrame:
     return rows
 
 
+def column_presence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per required numeric column: whether the table has it, its finite values, and whether it has any."""
+
+    def finding(name: str) -> Column:
+        present = name in rows.columns
+        values = F.count_if(is_finite(name) if present else F.lit(False))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(present).alias("is_present"),
+            values.alias("value_count"),
+            (values > 0).alias("is_usable"),
+        )
+
+    return rows.agg(F.array(*map(finding, columns)).alias("findings")).select(F.inline("findings"))
+
+
 def complete_rows(rows: DataFrame, spec: FeatureSpec, *keep: str) -> DataFrame:
     """Key, features and label of the rows that have a finite value in all of them."""
     require_columns(rows, [spec.key, *spec.measures])

@@ -60,6 +60,7 @@ def drift_records(evidence: DataFrame, source: Column) -> dict[str, Append]:
     named = evidence.withColumn("source", source)
     events = named.select(
         "source",
+        "dataset_id" if "dataset_id" in evidence.columns else F.lit(None).cast("bigint").alias("dataset_id"),
         F.col("feature").alias("feature_name"),
         F.col("test").alias("drift_metric"),
         F.col("statistic").alias("drift_score"),
@@ -67,7 +68,7 @@ def drift_records(evidence: DataFrame, source: Column) -> dict[str, Append]:
     )
     requests = named.where(F.col("retrain") & (F.col("test") == "PSI")).select("source", F.lit("drift").alias("reason"))
     return {
-        "drift_events": Append(events, ["source", "feature_name", "drift_metric", "drift_threshold"]),
+        "data_drift_events": Append(events, ["source", "feature_name", "drift_metric", "drift_threshold"]),
         "alerts": raised(alerts.drift_warnings(events)),
         "retraining_requests": Append(requests, ["source"]),
     }

@@ -15,7 +15,7 @@ from assayer.operators.drift import BINS, DISTANCE_THRESHOLD, PSI_SIGNIFICANT, S
 from assayer.operators.drift_report import column_report, estimate_gaps
 from assayer.operators.registry import PRODUCTION
 from assayer.operators.skew import lookup
-from assayer.operators.split import split_in_order
+from assayer.operators.split import in_base
 from assayer.plans.common import DatasetVersion, baseline_and_rest, drift_records, rejected_requests, spread
 from assayer.sources.scratch import materialize
 from assayer.sources.workspace import Replace, Workspace
@@ -39,15 +39,17 @@ def drift_verdict(
     baseline: DatasetVersion = BASELINE,
     significance: float = SIGNIFICANCE,
     psi_threshold: float = PSI_SIGNIFICANT,
+    min_gap: float = 0.0,
 ) -> DataFrame:
     """Decide for every dataset whether it has drifted enough to retrain, and log the evidence.
 
-    One flagged measure, or a mean stability index above the threshold, is enough.
+    One flagged measure, or a mean stability index above the threshold, is enough. On very large datasets every tiny
+    shift is significant; ``min_gap`` then keeps measures whose statistic is below it from being flagged.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     base, rest = baseline_and_rest(workspace, baseline)
-    datasets = rest.select("dataset_id").distinct()
-    evidence = materialize(drift.verdict(_measures(base, rest).tests(), datasets, significance, psi_threshold))
+    tests, datasets = _measures(base, rest).tests(), rest.select("dataset_id").distinct()
+    evidence = materialize(drift.verdict(tests, datasets, significance, psi_threshold, min_gap))
     source = F.format_string("dataset %d against %s %s", "dataset_id", *map(F.lit, baseline))
     workspace.publish(**drift_records(evidence, source))
     return evidence
@@ -166,8 +168,9 @@ def dashboard_drift_report(
 ) -> DataFrame:
     """Compare the newest samples with all earlier ones, each column by the test that suits it."""
     workspace = Workspace(spark, data_dir, store_dir)
-    samples = split_in_order(workspace.table("lab_samples").drop("dataset_id"), ["loaded_at", LAB.key], base_share)
-    report = column_report(samples, F.col("side") == "base", LAB.measures, LAB.categoricals)
+    samples = workspace.table("lab_samples")
+    is_base = in_base(samples, ["loaded_at", LAB.key], base_share)
+    report = column_report(spread(samples), is_base, LAB.measures, LAB.categoricals)
     workspace.publish(drift_report=Replace(report))
     return report
 

@@ -12,7 +12,10 @@ split_files AS (
             [regexp_replace(field, '^"(.*)"$', '\\1') FOR field IN string_split(line, if(';' IN lines[1], ';', ','))]
             FOR line IN lines
         ] AS fields
-    FROM (SELECT *, [line FOR line IN regexp_split_to_array(content, '\\r?\\n') IF line <> ''] AS lines FROM incoming_files)
+    FROM (
+        SELECT *, [line FOR line IN regexp_split_to_array(content, '\\r?\\n') IF line <> ''] AS lines
+        FROM incoming_files
+    )
 ),
 files AS (
     SELECT *, list_sort([name FOR name IN {_EXPECTED} IF NOT list_contains(header, name)]) AS missing_columns,

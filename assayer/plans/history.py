@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.temporal import moment
-from assayer.operators import health, history, tracking
+from assayer.operators import alerts, health, history, tracking
 from assayer.operators.history import HEADLINE_METRICS
 from assayer.operators.ordering import first_rows, with_position
 from assayer.operators.registry import PRODUCTION
@@ -40,6 +40,12 @@ def run_facets(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     return history.facets(Workspace(spark, data_dir, store_dir).table("model_runs"))
 
 
+def recent_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, count: int = 5) -> DataFrame:
+    """List the newest runs with their headline metrics."""
+    runs, metrics = _runs_and_metrics(spark, data_dir, store_dir)
+    return history.with_metrics_of_few(history.newest_runs(runs, count), metrics, HEADLINE_METRICS).orderBy("position")
+
+
 def recent_runs_comparison(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, count: int = 5
 ) -> DataFrame:
@@ -102,12 +108,22 @@ def latest_production_model(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def latest_run_metrics(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, model_types: Sequence[str] = ("rf", "gb")
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    model_types: Sequence[str] = ("rf", "gb"),
+    name_pattern: str | None = None,
 ) -> DataFrame:
-    """Give the metrics of the newest run of each model type in every experiment."""
+    """Give the metrics of the newest run of each model type in every experiment.
+
+    With a ``name_pattern``, only runs whose name is like it, in the sense of SQL, compete.
+    """
     runs, metrics = _runs_and_metrics(spark, data_dir, store_dir)
     group = ["experiment_name", "model_type"]
     typed = runs.where(F.col("model_type").isin(*model_types) & F.isnotnull("experiment_name"))
+    if name_pattern is not None:
+        typed = typed.where(F.col("run_name").like(name_pattern))
     candidates = history.run_summaries(typed, "model_type").select(*group, "run_id", "start_time")
     newest = first_rows(candidates, group, [F.desc("start_time"), "run_id"])
     return history.with_metrics_of_few(newest, metrics, ["r2_score", "mse", "rmse", "mae"])
@@ -132,8 +148,24 @@ def recent_events(
 def cv_results(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the tuning table of every past grid search from the folds that it logged."""
     folds = tracking.current_folds(Workspace(spark, data_dir, store_dir).table("tracker_calls"))
-    params = F.max(F.struct(*tracking.CALL_ORDER, "params"))["params"].alias("params")
-    return history.rank_grid_points(folds, ["run_id"], params)
+    return history.ranked_points(history.grid_points(folds))
+
+
+def best_params(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Name the winning parameters of every past grid search, with their mean score."""
+    folds = tracking.current_folds(Workspace(spark, data_dir, store_dir).table("tracker_calls"))
+    return history.best_points(history.grid_points(folds)).select("run_id", "grid_index", "params", "mean_test_score")
+
+
+def workflow_run_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Tell the state, start and end of every execution of a workflow from what its tasks reported."""
+    calls = Workspace(spark, data_dir, store_dir).table("tracker_calls")
+    return health.execution_states(calls.where(F.col("op") == "task_outcome"))
+
+
+def notification_delivery(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Show for every event and channel whether a notification got through, and how many attempts were made."""
+    return alerts.deliveries(Workspace(spark, data_dir, store_dir).table("notification_history"))
 
 
 def workflow_health_report(

@@ -24,6 +24,11 @@ SELECT experiment_name, count(*) AS run_count, min(training_start_time::DATE) AS
     max(last_date) OVER () AS overall_last_date
 FROM model_runs GROUP BY experiment_name QUALIFY experiment_name IS NOT NULL"""
 
+RECENT_RUNS = f"""{_WIDE}
+SELECT (row_number() OVER (ORDER BY start_time DESC, run_id))::INT AS "position", run_id, experiment_name, start_time,
+    status, r2_score, rmse, mae
+FROM wide WHERE start_time IS NOT NULL QUALIFY "position" <= 5"""
+
 RECENT_RUNS_COMPARISON = f"""{_WIDE}
 SELECT 'Run ' || place AS run_label, unnest(['r2_score', 'rmse', 'mae']) AS metric_name, run_id, experiment_name,
     start_time, status, unnest([r2_score, rmse, mae]) AS metric_value
@@ -47,7 +52,8 @@ SELECT metric_id, run_id, model_name, model_version, deployment_stage, metric_na
     rank() OVER (PARTITION BY model_name, metric_name ORDER BY if(metric_name IN ('rmse', 'mae'), 1, -1) * metric_value)
         AS quality_rank
 FROM model_metrics JOIN model_runs USING (run_id)
-WHERE training_status = 'completed' AND isfinite(metric_value) AND metric_name IN ('r2_score', 'rmse', 'mae', 'accuracy')
+WHERE training_status = 'completed' AND isfinite(metric_value)
+    AND metric_name IN ('r2_score', 'rmse', 'mae', 'accuracy')
 """
 
 PRODUCTION_MODELS = f"""
@@ -60,7 +66,8 @@ SELECT DISTINCT ON (model_name) model_name, * EXCLUDE (model_name)
 FROM ({PRODUCTION_MODELS}) ORDER BY training_end_time DESC NULLS LAST, run_id"""
 
 LATEST_RUN_METRICS = f"""{_WIDE}
-SELECT DISTINCT ON (experiment_name, model_type) experiment_name, model_type, run_id, start_time, r2_score, mse, rmse, mae
+SELECT DISTINCT ON (experiment_name, model_type)
+    experiment_name, model_type, run_id, start_time, r2_score, mse, rmse, mae
 FROM wide WHERE experiment_name IS NOT NULL AND model_type IN ('rf', 'gb') ORDER BY start_time DESC NULLS LAST, run_id
 """
 
@@ -92,6 +99,29 @@ SELECT *, mean_test_score IS NOT NULL
     AND grid_index = min(grid_index) FILTER (rank_test_score = 1) OVER (PARTITION BY run_id) AS is_best
 FROM ranked"""
 
+BEST_PARAMS = f"SELECT run_id, grid_index, params, mean_test_score FROM ({CV_RESULTS}) WHERE is_best"
+
+WORKFLOW_RUN_STATUS = f"""
+WITH {CALLS},
+reports AS (
+    SELECT *, row_number() OVER (PARTITION BY dag_id, dag_run_id, task_id ORDER BY called_at DESC, call_id DESC) = 1
+        AS is_last
+    FROM (SELECT called_at, call_id, task.* FROM calls WHERE op = 'task_outcome')
+    WHERE dag_id IS NOT NULL AND dag_run_id IS NOT NULL AND task_id IS NOT NULL AND state IS NOT NULL
+)
+SELECT dag_id, dag_run_id,
+    CASE WHEN bool_or(is_last AND state = 'failed') THEN 'failed'
+        WHEN bool_or(is_last AND state = 'retry') THEN 'running' ELSE 'success' END AS state,
+    count(DISTINCT task_id) AS task_count, count(*) FILTER (is_last AND state = 'failed') AS failed_tasks,
+    min(start_date) AS start_date, max(end_date) AS end_date
+FROM reports GROUP BY dag_id, dag_run_id"""
+
+NOTIFICATION_DELIVERY = """
+SELECT event_id, channel, count(*) AS attempts,
+    last(status ORDER BY status = 'sent', created_at NULLS FIRST, notification_id) AS status,
+    min(sent_at) FILTER (status = 'sent') AS sent_at
+FROM notification_history WHERE event_id IS NOT NULL GROUP BY event_id, channel"""
+
 WORKFLOW_HEALTH_REPORT = f"""
 WITH recent AS (
     SELECT * FROM model_runs

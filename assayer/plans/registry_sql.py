@@ -65,7 +65,8 @@ METRIC_DIFF = f"""{_CONTESTS},
 present AS (SELECT * FROM current_metrics WHERE metric_value IS NOT NULL)
 SELECT model_name, metric_name, candidate_version, production_version, coalesce(n.metric_value, 0) AS new_value,
     coalesce(b.metric_value, 0) AS baseline_value,
-    CASE WHEN n.metric_value IS NULL THEN 'baseline' WHEN b.metric_value IS NULL THEN 'new' ELSE 'both' END AS present_in
+    CASE WHEN n.metric_value IS NULL THEN 'baseline' WHEN b.metric_value IS NULL THEN 'new' ELSE 'both' END
+        AS present_in
 FROM (SELECT * FROM contests JOIN present ON run_id = new_run_id WHERE production_version IS NOT NULL) n
 FULL JOIN (SELECT * FROM contests JOIN present ON run_id = baseline_run_id) b
 USING (model_name, metric_name, candidate_version, production_version)"""

@@ -3,7 +3,9 @@
 from assayer.plans.common_sql import REQUESTS, SERVED_METRICS, WITHIN_BOUNDS, number, text_field
 from assayer.spec import LAB
 
-_VALUES = ", ".join(number(f"record ->> '$.{feature.request_name}'") + f" AS {feature.name}" for feature in LAB.features)
+_VALUES = ", ".join(
+    number(f"record ->> '$.{feature.request_name}'") + f" AS {feature.name}" for feature in LAB.features
+)
 
 SCORING_RECORDS = f"""{REQUESTS},
 listed AS (
@@ -83,7 +85,8 @@ decided AS (
     SELECT request_id, model_name, received_at, NULL::TIMESTAMP AS last_granted_at, 'train' AS decision, turn
     FROM backlog WHERE turn = 1
     UNION ALL
-    SELECT b.request_id, b.model_name, b.received_at, if(d.decision = 'train', d.received_at, d.last_granted_at) AS clock,
+    SELECT b.request_id, b.model_name, b.received_at,
+        if(d.decision = 'train', d.received_at, d.last_granted_at) AS clock,
         if(b.force_training OR clock <= b.received_at - INTERVAL 6 HOUR, 'train', 'skip'), b.turn
     FROM decided d JOIN backlog b ON b.model_name = d.model_name AND b.turn = d.turn + 1
 )

@@ -30,6 +30,11 @@ def dataset_fingerprints(spark: SparkSession, data_dir: str, store_dir: str | No
     return datasets.content_fingerprints(_samples(spark, data_dir, store_dir), "dataset_id", LAB.content)
 
 
+def required_columns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Check before a training that every feature and the label is there and has values."""
+    return quality.column_presence(_samples(spark, data_dir, store_dir), LAB.measures)
+
+
 def validate_sample_ranges(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:

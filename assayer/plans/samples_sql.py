@@ -59,6 +59,10 @@ SELECT feature, count(value) AS value_count, avg(value) AS mean_value, stddev_sa
     quantile_cont(value, 0.75) AS q3, max(value) AS max_value
 FROM (SELECT unnest({LAB.measures}) AS feature) LEFT JOIN all_cells USING (feature) GROUP BY ALL"""
 
+REQUIRED_COLUMNS = f"""
+SELECT feature AS column_name, true AS is_present, value_count, value_count > 0 AS is_usable FROM ({DESCRIBE_SAMPLES})
+"""
+
 FEATURE_STATISTICS = f"""
 WITH {_ALL_CELLS}
 SELECT dataset_id, feature AS feature_name, 'numerical' AS feature_type, count(*) - count(value) AS null_count,

@@ -48,7 +48,8 @@ weeks AS (
 sides AS (
     SELECT run_id AS cohort, week_start AS feature, predicted AS value, false AS is_base FROM answers
     UNION ALL
-    SELECT run_id, w.week_start, predicted, true FROM weeks w JOIN answers a USING (run_id) WHERE a.week_start = first_week
+    SELECT run_id, w.week_start, predicted, true
+    FROM weeks w JOIN answers a USING (run_id) WHERE a.week_start = first_week
 ), {PAIRED_COUNTS}, {STABILITY_INDEX}
 SELECT weeks.* EXCLUDE (first_week), psi, psi > 0.2 AS drift_detected
 FROM weeks JOIN stability ON cohort = run_id AND feature = week_start"""

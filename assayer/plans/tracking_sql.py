@@ -109,7 +109,8 @@ raised AS (
     UNION ALL
     SELECT *, 'deployed', 'New Model Deployed: ' FROM model_runs WHERE deployed AND deployment_stage = 'production'
 )
-SELECT run_id, alert_type, dag_id, if(alert_type = 'failed', 'error', 'info') AS level, opening || model_name AS subject,
+SELECT run_id, alert_type, dag_id, if(alert_type = 'failed', 'error', 'info') AS level,
+    opening || model_name AS subject,
     (SELECT count(metric_value) FROM current_metrics m
      WHERE m.run_id = raised.run_id AND alert_type IN ('completed', 'deployed')) AS metric_count
 FROM raised"""

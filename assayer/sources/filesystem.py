@@ -25,9 +25,9 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._new_path(self.path))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in everything below a subfolder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def size(self) -> int:
+        """The bytes of everything at or below the path."""
+        return self._system.getContentSummary(self._new_path(self.path)).getLength()
 
     def read(self, name: str) -> str:
         stream = self._system.open(self._child(name))

@@ -18,6 +18,13 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_WRITE_OPTIONS = {
+    # Nothing learns of a path before its write is done.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Parquet would otherwise buffer a hundred rows before it looks at their size, and packed rows run to megabytes.
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -42,8 +49,8 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def write_folder(rows: DataFrame, path: str) -> None:
-    """Write to an unused path. Nothing learns of the path before the write is done, so it needs no success marker."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    """Write the rows as Parquet to an unused path."""
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -80,6 +80,9 @@ class Workspace:
             return True
         return self.data_dir is not None and Folder(self.spark, self.data_dir).has(f"{name}.parquet")
 
+    def table_names(self) -> list[str]:
+        return sorted(filter(self.has, {"lab_samples", *SCHEMAS, *self._manifest["tables"]}))
+
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read
         if stored := self._manifest["tables"].get(name):

@@ -37,7 +37,8 @@ def stream_tracking_store(
         }
 
     calls = workspace.stream("tracker_calls", files_per_batch).where(F.col("op").isin(runs.CREATE, runs.UPDATE))
-    drain(workspace, "model_runs", calls.select(*tracking.CALL_ORDER, "op", "run_id", "new_run", "run_update"), on_batch)
+    arguments = calls.select(*tracking.CALL_ORDER, "op", "run_id", "new_run", "run_update")
+    drain(workspace, "model_runs", arguments, on_batch)
     return workspace.table("model_runs").select(
         *["run_id", "model_name", "training_status", "training_start_time", "training_end_time"],
         *["training_duration_seconds", "deployment_stage", "deployed", "updated_at"],

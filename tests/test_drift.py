@@ -39,7 +39,9 @@ def side_counts(spark, cases, side, kind="double"):
 
 def gaps(base, current):
     points = np.unique(np.concatenate([base, current]))
-    base_share, current_share = (np.searchsorted(np.sort(side), points, "right") / len(side) for side in (base, current))
+    base_share, current_share = (
+        np.searchsorted(np.sort(side), points, "right") / len(side) for side in (base, current)
+    )
     return points, np.abs(base_share - current_share)
 
 
@@ -80,7 +82,9 @@ def test_stability_index_of_known_cases(comparison):
 
 
 def test_category_statistics_of_known_cases(spark):
-    cases = {"equal": (list("aab"), list("aaaabb")), "disjoint": (list("ab"), list("c")), "one": (list("aa"), list("a"))}
+    cases = {
+        "equal": (list("aab"), list("aaaabb")), "disjoint": (list("ab"), list("c")), "one": (list("aa"), list("a"))
+    }
     comparison = CategoryComparison(side_counts(spark, cases, 0, "string"), side_counts(spark, cases, 1, "string"))
     distances = dict(rows_of(comparison.jensen_shannon(), "feature", "statistic"))
     assert distances == pytest.approx({"equal": 0, "disjoint": math.sqrt(math.log(2)), "one": 0})
@@ -129,7 +133,7 @@ def test_the_verdict_is_logged_once(spark, small_dir, store):
     for _ in range(2):
         evidence = drift.drift_verdict(spark, small_dir, store)
     workspace = Workspace(spark, small_dir, store)
-    assert workspace.table("drift_events").count() == evidence.count()
+    assert workspace.table("data_drift_events").count() == evidence.count()
     assert workspace.table("alerts").where("level = 'warning'").count() == evidence.where("drift_detected").count() > 0
     drifted = evidence.where("retrain").select("dataset_id").distinct()
     assert workspace.table("retraining_requests").count() == drifted.count()

@@ -73,7 +73,9 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 
 
 def test_merging_again_replaces_the_table(spark, small_dir, tmp_path, store):
-    contents = {"samples-1.csv": f"{HEADER}\n{ROW}\n{ROW}\n-1", "samples-2.csv": "alcohol\n9", "other.csv": f"{HEADER}\n{ROW}"}
+    contents = {
+        "samples-1.csv": f"{HEADER}\n{ROW}\n{ROW}\n-1", "samples-2.csv": "alcohol\n9", "other.csv": f"{HEADER}\n{ROW}"
+    }
     for _ in range(2):
         summary = files.merge_folder(spark, small_dir, store, folder=fill(tmp_path / "in", contents))
     workspace = Workspace(spark, small_dir, store)
@@ -85,7 +87,9 @@ def test_merging_again_replaces_the_table(spark, small_dir, tmp_path, store):
 
 def test_files_are_ingested_once_and_archived(spark, tmp_path, store, folders):
     assert intake.ingest_folder(spark, None, store, **folders).isEmpty()
-    first = {"samples-[1]*.csv": f"{HEADER}\n{ROW}\n{ROW}", "samples-2 é.csv": "pH\n3", "samples-3.csv": "", "notes.txt": "x"}
+    first = {
+        "samples-[1]*.csv": f"{HEADER}\n{ROW}\n{ROW}", "samples-2 é.csv": "pH\n3", "samples-3.csv": "", "notes.txt": "x"
+    }
     fill(tmp_path / "inbox", first)
     intake.ingest_folder(spark, None, store, **folders)
     fill(tmp_path / "inbox", {"samples-4.csv": f"{HEADER}\n{ROW}", "samples-5.csv": f"{HEADER}\nword"})
@@ -135,4 +139,4 @@ def test_only_a_drifted_file_asks_for_retraining(spark, small_dir, tmp_path, sto
     ]
     workspace = Workspace(spark, small_dir, store)
     assert rows_of(workspace.table("retraining_requests")) == [("file samples-shifted.csv", "drift")]
-    assert workspace.table("drift_events").count() == 12 + 11 + 3
+    assert workspace.table("data_drift_events").count() == 12 + 11 + 3

@@ -28,7 +28,9 @@ def test_whole_numbers_must_fit_an_int(spark):
 
 
 def test_four_decimals_agree_with_python(spark):
-    values = [*(np.arange(-20_000, 20_000, 5) / 1e5).tolist(), 0.03125, 0.09375, -0.0, -1e-9, 320.0, 1234567.00005, 1e15]
+    values = [
+        *(np.arange(-20_000, 20_000, 5) / 1e5).tolist(), 0.03125, 0.09375, -0.0, -1e-9, 320.0, 1234567.00005, 1e15
+    ]
     assert evaluate(spark, four_decimals, "x double", zip(values)) == [f"{value:.4f}" for value in values]
 
 
@@ -70,6 +72,8 @@ def test_only_one_whole_json_object_is_parsed(spark):
 
 def test_members_keep_their_spelling(spark):
     document = r'{"a": 1.50, "b": 1E-3, "c": [3, "x, ]y", null], "d": {"z": -0, "y": {}}, "é": "q\"\t", "a": 1.500}'
-    parsed = evaluate(spark, payload.members_as_written, "text string", zip([document, "{}", '{"a": NaN}', "[1]", None]))
+    parsed = evaluate(
+        spark, payload.members_as_written, "text string", zip([document, "{}", '{"a": NaN}', "[1]", None])
+    )
     assert dict(parsed[0]) == {"a": "1.500", "b": "1E-3", "c": '[3,"x, ]y",null]', "d": '{"z":-0,"y":{}}', "é": 'q"\t'}
     assert parsed[1:] == [[], None, None, None]

@@ -78,7 +78,9 @@ def test_a_tree_makes_the_best_cuts(size, levels, depth):
     bins = random.integers(levels, size=(size, 3)).astype(np.uint8)
     label, weight = random.normal(size=size) + bins[:, 0] / levels, random.integers(1, 4, size).astype(float)
     tree = trees.grow(bins, label, weight, 0, depth, 3, random)
-    assert tree["value"][trees.descend(tree, bins)] == pytest.approx(exhaustive_fit(bins, label, weight, depth), abs=1e-6)
+    assert tree["value"][trees.descend(tree, bins)] == pytest.approx(
+        exhaustive_fit(bins, label, weight, depth), abs=1e-6
+    )
 
 
 def test_a_pure_node_is_not_split():
@@ -107,8 +109,12 @@ def test_bins_keep_few_values_apart_and_share_many_evenly():
 
 
 def test_the_forest_is_as_accurate_as_that_of_mllib(train, test):
-    peer = SparkMLLearner(RandomForestRegressor(numTrees=30, maxDepth=6, featureSubsetStrategy="all", maxBins=256, seed=1))
-    assert r2(Forest(30, max_depth=6).fit(train, SPEC), test) == pytest.approx(r2(peer.fit(train, SPEC), test), abs=0.01)
+    peer = SparkMLLearner(
+        RandomForestRegressor(numTrees=30, maxDepth=6, featureSubsetStrategy="all", maxBins=256, seed=1)
+    )
+    assert r2(
+        Forest(30, max_depth=6).fit(train, SPEC), test
+    ) == pytest.approx(r2(peer.fit(train, SPEC), test), abs=0.01)
 
 
 def test_boosting_is_as_accurate_as_that_of_mllib(train, test):
@@ -119,8 +125,12 @@ def test_boosting_is_as_accurate_as_that_of_mllib(train, test):
 
 @pytest.mark.parametrize("kind", ["forest", "boosting", "spark_ml"])
 def test_a_reloaded_model_predicts_the_same_and_skips_unusable_rows(spark, train, test, store, kind):
-    learner = {"forest": Forest(5), "boosting": Boosting(5, n_components=3), "spark_ml": SparkMLLearner(LinearRegression())}[kind]
-    broken = F.when(F.col("id") == 0, float("nan")).when(F.col("id") == 1, float("inf")).when(F.col("id") > 2, F.col("a"))
+    learner = {
+        "forest": Forest(5), "boosting": Boosting(5, n_components=3), "spark_ml": SparkMLLearner(LinearRegression())
+    }[kind]
+    broken = F.when(
+        F.col("id") == 0, float("nan")
+    ).when(F.col("id") == 1, float("inf")).when(F.col("id") > 2, F.col("a"))
     rows, model = test.withColumn("a", broken), learner.fit(train, SPEC)
     model.save(spark, store)
     fitted = predictions(model, rows)
@@ -133,7 +143,9 @@ def test_a_missing_model_is_an_error(spark, store):
         load_model(spark, store)
 
 
-@pytest.mark.parametrize("learner", [Forest(5, max_features="sqrt"), Boosting(5, n_components=4)], ids=["forest", "boosting"])
+@pytest.mark.parametrize(
+    "learner", [Forest(5, max_features="sqrt"), Boosting(5, n_components=4)], ids=["forest", "boosting"]
+)
 def test_a_model_depends_neither_on_partitioning_nor_on_units(train, test, learner):
     def rescaled(rows):
         return rows.withColumn("a", F.col("a") * 1024 + 7)
@@ -142,7 +154,9 @@ def test_a_model_depends_neither_on_partitioning_nor_on_units(train, test, learn
     assert predictions(learner.fit(rescaled(train).repartition(5), SPEC), rescaled(test)) == pytest.approx(usual)
 
 
-def test_a_forest_grown_in_cells_has_the_best_cuts_and_scores_alike_both_ways(spark, train, test, tiny_tasks, monkeypatch):
+def test_a_forest_grown_in_cells_has_the_best_cuts_and_scores_alike_both_ways(
+    spark, train, test, tiny_tasks, monkeypatch
+):
     model = Forest(2, max_depth=4).fit(train, SPEC)
     assert model.tables.subtrees.count() >= 2 * 3
     edges = np.frombuffer(model.tables.edges.first()["edges"]).reshape(4, -1)
@@ -189,10 +203,8 @@ def test_boosting_over_many_blocks_is_about_as_accurate_as_over_one(train, test,
 def test_shared_fits_score_as_separate_ones(train, learner, grid):
     search = grid_search(learner, grid, train, SPEC, folds=3)
     first_fold = F.col("id") < 500
-    separate = [
-        r2(learner.varied(**point).fit(train.where(~first_fold), SPEC), train.where(first_fold)) for point in grid_points(grid)
-    ]
-    assert [score for _, score in rows_of(search.fold_scores.where("fold_no = 0"), "grid_index", "score")] == pytest.approx(separate)
+    separate = [learner.varied(**point).fit(train.where(~first_fold), SPEC) for point in grid_points(grid)]
+    assert search.scores[:, 0] == pytest.approx([r2(model, train.where(first_fold)) for model in separate])
     assert search.best_params == grid_points(grid)[0]
 
 

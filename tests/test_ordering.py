@@ -20,7 +20,9 @@ pytestmark = pytest.mark.usefixtures("many_slices")
 @pytest.fixture
 def lopsided():
     dice = random.Random(3)
-    return [("hot" if step % 3 else f"g{step % 30}", step, dice.randint(-5, 9)) for step in dice.sample(range(3000), 900)]
+    return [
+        ("hot" if step % 3 else f"g{step % 30}", step, dice.randint(-5, 9)) for step in dice.sample(range(3000), 900)
+    ]
 
 
 def _final_plan(frame, capsys) -> str:
@@ -35,7 +37,9 @@ def test_a_hot_group_is_spread_over_slices(spark, lopsided):
 
 
 def test_running_totals_carry_across_slices(spark, lopsided):
-    totals = running_totals(literal_table(spark, lopsided, "g string, step int, amount int"), ["g"], ["step"], s="amount")
+    totals = running_totals(
+        literal_table(spark, lopsided, "g string, step int, amount int"), ["g"], ["step"], s="amount"
+    )
     expected = []
     for group in sorted({row[0] for row in lopsided}):
         members = sorted(row for row in lopsided if row[0] == group)
@@ -75,7 +79,9 @@ def test_successors_equal_a_plain_walk(spark, stretch_rows):
             holders[group] = score
             expected.append((group, step, score))
     candidates = literal_table(spark, rows, "g string, step int, score int")
-    accepted = successors(candidates, ["g"], ["step"], lambda new, holder: new["score"] >= holder["score"], stretch_rows)
+    accepted = successors(
+        candidates, ["g"], ["step"], lambda new, holder: new["score"] >= holder["score"], stretch_rows
+    )
     assert rows_of(accepted) == expected
 
 
@@ -94,7 +100,9 @@ def test_as_of_join_counts_simultaneous_facts_and_no_later_ones(spark):
 
 def test_lookup_lets_spark_split_a_hot_key_joined_to_its_own_aggregate(spark, capsys):
     thresholds = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
-    rows = spark.range(60_000, numPartitions=8).select(F.greatest(F.col("id") % 300, F.lit(200)).alias("key"), F.rand(1))
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.greatest(F.col("id") % 300, F.lit(200)).alias("key"), F.rand(1)
+    )
     for name in thresholds:
         spark.conf.set(f"spark.sql.adaptive.{name}", "20k")
     try:

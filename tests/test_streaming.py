@@ -44,14 +44,22 @@ def test_a_late_create_brings_an_earlier_update_into_effect(spark, tmp_path, sto
         return {"call_id": number, "called_at": at(number), "op": op, "run_id": "r", **arguments}
 
     def create(number: int, model_name: str) -> dict:
-        return call(number, "create_run", new_run={"dag_id": "d", "task_id": "t", "execution_date": at(), "model_name": model_name})
+        return call(
+            number,
+            "create_run",
+            new_run={"dag_id": "d", "task_id": "t", "execution_date": at(), "model_name": model_name},
+        )
 
     folder, shown = tmp_path / "data", ["model_name", "training_status", "training_start_time", "deployment_stage"]
     update = call(2, "update_run", run_update={"status": "completed", "stage": "staging"})
     data_dir = export(folder, tracker_calls=[update, create(3, "second"), call(4, "update_run")])
-    assert rows_of(run_store.stream_tracking_store(spark, data_dir, store), *shown) == [("second", "started", at(3), None)]
+    assert rows_of(
+        run_store.stream_tracking_store(spark, data_dir, store), *shown
+    ) == [("second", "started", at(3), None)]
     write_part(folder, "tracker_calls", [create(1, "first")])
-    assert rows_of(run_store.stream_tracking_store(spark, data_dir, store), *shown) == [("first", "started", at(1), "staging")]
+    assert rows_of(
+        run_store.stream_tracking_store(spark, data_dir, store), *shown
+    ) == [("first", "started", at(1), "staging")]
     assert rows_of(Workspace(spark, data_dir, store).table("rejected_calls"), "call_id", "reason") == [(4, "no status")]
 
 

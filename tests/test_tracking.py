@@ -25,10 +25,14 @@ def registry_of(tmp_path, **scores: tuple[str, float | None, float | None]) -> s
     """One model whose versions have, in order, the given run names, stages, R² and RMSE."""
     versions, metrics = [], []
     for version, (run_id, (stage, r2_score, rmse)) in enumerate(scores.items(), 9):
-        versions.append({"model_name": "m", "version": version, "stage": stage, "run_id": run_id, "creation_time": at()})
+        versions.append(
+            {"model_name": "m", "version": version, "stage": stage, "run_id": run_id, "creation_time": at()}
+        )
         for name, value in {"r2_score": r2_score, "rmse": rmse}.items():
             if value is not None:
-                metrics.append({"metric_id": len(metrics), "run_id": run_id, "metric_name": name, "metric_value": value})
+                metrics.append(
+                    {"metric_id": len(metrics), "run_id": run_id, "metric_name": name, "metric_value": value}
+                )
     return export(tmp_path / "data", model_versions=versions, model_metrics=metrics)
 
 
@@ -72,9 +76,13 @@ def test_a_rerun_changes_nothing(spark, medium_dir, store, job, written):
     [((0.5, 0.6), True, 0), ((0.6, 0.7), False, 20), ((0.4, 0.5), False, -20), ((0.9, None), False, 80)],
 )
 def test_the_two_gates(spark, tmp_path, store, candidate, promoted, improvement):
-    data_dir = registry_of(tmp_path, old=("production", 0.9, 0.1), live=("production", 0.5, 0.6), new=("none", *candidate))
+    data_dir = registry_of(
+        tmp_path, old=("production", 0.9, 0.1), live=("production", 0.5, 0.6), new=("none", *candidate)
+    )
     comparison = registry.model_comparison(spark, data_dir, store).first()
-    assert (comparison["deployed"], comparison["improvement_percentage"]) == (improvement >= 0, pytest.approx(improvement))
+    assert (
+        comparison["deployed"], comparison["improvement_percentage"]
+    ) == (improvement >= 0, pytest.approx(improvement))
     assert registry.promotion_gate(spark, data_dir, store).first()["promoted"] == promoted
     workspace = Workspace(spark, data_dir, store)
     stages = [stage for _, stage in rows_of(workspace.table("model_versions"), "version", "stage")]
@@ -108,14 +116,18 @@ def test_calls_for_a_run_take_effect_once_the_run_exists(spark, tmp_path, store)
     for job in (tracking.log_metrics, tracking.upsert_runs, tracking.apply_run_updates, tracking.log_metrics):
         job(spark, data_dir, store)
     tracking.upsert_runs(spark, data_dir, store)
-    assert rows_of(history.runs_wide(spark, data_dir, store), "run_id", "status", "r2_score") == [("r", "completed", 0.5)]
+    assert rows_of(
+        history.runs_wide(spark, data_dir, store), "run_id", "status", "r2_score"
+    ) == [("r", "completed", 0.5)]
 
 
 def test_appended_metrics_and_events_get_unused_ids(spark, untidy_dir, store):
     for job, name in ((tracking.log_metrics, "model_metrics"), (tracking.task_callback_job, "workflow_events")):
         added = job(spark, untidy_dir, store).count()
         table = Workspace(spark, untidy_dir, store).table(name)
-        assert table.select(table.columns[0]).distinct().count() == Workspace(spark, untidy_dir).table(name).count() + added
+        assert table.select(table.columns[0]).distinct().count() == Workspace(
+            spark, untidy_dir
+        ).table(name).count() + added
 
 
 def test_task_events_carry_their_data_and_queue_a_notice_per_channel(spark, untidy_dir, store):
@@ -167,7 +179,12 @@ def test_a_purge_removes_just_its_rows_and_leaves_no_new_orphans(spark, untidy_d
 def test_triggers_wait_six_hours_unless_forced(spark, tmp_path):
     run = {"run_id": "r", "model_name": "score_rf_model", "training_status": "completed", "training_end_time": at()}
     triggers = [
-        {"request_id": number, "received_at": at(1, hours), "endpoint": "/trigger/training", "body": json.dumps({"force_training": forced})}
+        {
+            "request_id": number,
+            "received_at": at(1, hours),
+            "endpoint": "/trigger/training",
+            "body": json.dumps({"force_training": forced}),
+        }
         for number, (hours, forced) in enumerate([(5, False), (5, True), (6, False), (11, False), (12, False)])
     ]
     data_dir = export(tmp_path, model_runs=[run], api_requests=triggers)
@@ -183,7 +200,9 @@ def test_a_tenth_of_the_clients_get_the_treatment(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     assigned = serving.ab_assign(spark, data_dir)
     assert_same(assigned.drop("arm", "assigned_version"), run_sql(serving_sql.CLIENTS_IN_TESTS, data_dir))
-    for _, size, treated in assigned.rollup("model_name").agg(F.count("*"), F.count_if(F.col("arm") == "treatment")).collect():
+    for _, size, treated in assigned.rollup("model_name").agg(
+        F.count("*"), F.count_if(F.col("arm") == "treatment")
+    ).collect():
         assert abs(treated - size / 10) <= 1.5 * math.sqrt(size) + 3
     own_version = F.when(F.col("arm") == "treatment", F.col("staging_version")).otherwise(F.col("production_version"))
     versions = registry.latest_versions(spark, data_dir)
@@ -203,7 +222,11 @@ def test_an_arm_does_not_depend_on_other_traffic(spark, medium_dir):
 def test_listings_come_newest_first_and_take_their_filters(spark, medium_dir):
     listings = [
         (history.dashboard_registry(spark, medium_dir, stage="staging"), "creation_time", "stage = 'staging'"),
-        (history.dashboard_run_table(spark, medium_dir, experiments=["tuning"]), "start_time", "experiment_name = 'tuning'"),
+        (
+            history.dashboard_run_table(spark, medium_dir, experiments=["tuning"]),
+            "start_time",
+            "experiment_name = 'tuning'",
+        ),
         (history.recent_events(spark, medium_dir, days=30, event_type="error"), "created_at", "event_type = 'error'"),
         (history.production_models(spark, medium_dir), "training_end_time", "true"),
     ]

@@ -33,7 +33,9 @@ class _Dice(random.Random):
         return at(self.pick(1, 2, 3, 8, 9, 15, 16, 22, 28, 28), self.pick(0, 0, 5.75, 6, 12, 23, 23.5, 24, 1e-9 * 278))
 
     def run(self) -> str | None:
-        return self.mostly(self.pick(RUNS[0], self.choice(RUNS), self.choice(RUNS)), None, "ghost", "RUN1", "new1", "new2")
+        return self.mostly(
+            self.pick(RUNS[0], self.choice(RUNS), self.choice(RUNS)), None, "ghost", "RUN1", "new1", "new2"
+        )
 
     def members(self, **members) -> dict:
         odd = (None, 5, True, "true", [], {}, "", ["rf"])
@@ -69,7 +71,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
             {
                 "model_name": name,
                 "version": version,
-                "stage": dice.pick("none", "none", "staging", "staging", "production", "production", "archived", "Staging"),
+                "stage": dice.pick(
+                    "none", "none", "staging", "staging", "production", "production", "archived", "Staging"
+                ),
                 "run_id": dice.run(),
                 "creation_time": dice.time(),
             }
@@ -97,7 +101,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
             for number in range(150)
         ],
         "workflow_events": [
-            {"event_id": number, "dag_id": "d", "event_type": "info", "event_message": "", "created_at": dice.mostly(dice.time())}
+            {
+                "event_id": number,
+                "dag_id": "d",
+                "event_type": "info",
+                "event_message": "",
+                "created_at": dice.mostly(dice.time()),
+            }
             for number in range(40)
         ],
         "notification_history": [
@@ -117,7 +127,9 @@ def _samples(dice: _Dice) -> list[dict]:
     for dataset_id, size in {1: 120, 2: 60, 3: 1, 4: 25, 5: 30, 7: 2, 9: 20, -(2**40): 10}.items():
         for _ in range(size):
             row = {
-                feature.name: dice.mostly(_value(dice, feature), None, -0.0, -1.0, 1e3, dice.random(), *NOT_FINITE, chance=0.08)
+                feature.name: dice.mostly(
+                    _value(dice, feature), None, -0.0, -1.0, 1e3, dice.random(), *NOT_FINITE, chance=0.08
+                )
                 for feature in LAB.features
             }
             row |= {
@@ -127,7 +139,11 @@ def _samples(dice: _Dice) -> list[dict]:
                 "site": dice.pick("a", "A", "a ", "", None, "é", "é", f"only {dataset_id}"),
                 "organic": dice.pick(True, False, None),
             }
-            overrides = {1: {"citric_acid": 0.1}, 4: {"ph": None, "citric_acid": 0.1, "organic": None}, 7: dict.fromkeys(LAB.content)}
+            overrides = {
+                1: {"citric_acid": 0.1},
+                4: {"ph": None, "citric_acid": 0.1, "organic": None},
+                7: dict.fromkeys(LAB.content),
+            }
             rows.append(row | overrides.get(dataset_id, {}))
     swap = {None: math.nan, 0.0: -0.0}
     respelt = [row | {name: swap.get(row[name], row[name]) for name in LAB.feature_names} for row in rows]
@@ -139,15 +155,21 @@ def _file(dice: _Dice, number: int) -> dict:
     separator, ending = dice.pick(",", ";"), dice.pick("\n", "\r\n")
     names = dice.sample(list(LAB.header_names.values()), dice.mostly(12, 11, 1))
     names += dice.mostly([], ["pH"], ["note", "ph", "note"], [""], [" alcohol"], chance=0.3)
-    odd_cells = ("", "NA", "NaN", '""', '"7.4"', "word", " 1", "1d", "1e999", "Infinity", "0x10", "5.5", "3e10", '"', "nan")
+    odd_cells = (
+        "", "NA", "NaN", '""', '"7.4"', "word", " 1", "1d", "1e999", "Infinity", "0x10", "5.5", "3e10", '"', "nan"
+    )
     lines = [separator.join(dice.mostly(name, f'"{name}"') for name in names)]
     for _ in range(dice.pick(0, 1, 8, 20)):
         width = dice.mostly(len(names), 1, len(names) + 2)
-        cells = [dice.mostly(dice.pick("5", "+6.", ".5e1", "7.4", "-0", "0"), *odd_cells, chance=0.03) for _ in range(width)]
+        cells = [
+            dice.mostly(dice.pick("5", "+6.", ".5e1", "7.4", "-0", "0"), *odd_cells, chance=0.03) for _ in range(width)
+        ]
         line = separator.join(cells)
         lines += dice.mostly([line], [line, line.replace("7.4", "7.40").replace("NA", "")], ["", line], [" ", line])
     content = dice.mostly("", ending) + ending.join(lines) + dice.pick("", ending)
-    name = dice.mostly(f"samples-{number}.csv", f"SAMPLES-{number}.CSV", f"samples-{number}.csv.tmp", f"_{number}", f".{number}")
+    name = dice.mostly(
+        f"samples-{number}.csv", f"SAMPLES-{number}.CSV", f"samples-{number}.csv.tmp", f"_{number}", f".{number}"
+    )
     name = dice.mostly(name, f"samples-{number} é+%20[1]:*.csv")
     return {"file_name": name, "arrived_at": dice.time(), "content": dice.mostly(content, "", ending, chance=0.1)}
 
@@ -157,7 +179,9 @@ def _record(dice: _Dice) -> object:
     for feature in LAB.features:
         value = _value(dice, feature)
         odd = (None, True, "high", " 1", "NaN", "1e999", [1], {"a": 1}, -1, str(value), str(value), f"{value:e}")
-        record[dice.mostly(feature.request_name, feature.name.upper(), feature.name, chance=0.02)] = dice.mostly(value, *odd, chance=0.03)
+        record[
+            dice.mostly(feature.request_name, feature.name.upper(), feature.name, chance=0.02)
+        ] = dice.mostly(value, *odd, chance=0.03)
     return dice.mostly(record, None, [record], {}, 3, json.dumps(record), chance=0.05)
 
 
@@ -166,7 +190,9 @@ def _request(dice: _Dice, number: int) -> dict:
     bodies = {
         "/predict": dice.members(features=_record(dice), model_name=model, Model_Name="x"),
         "/model/predict": dice.members(features=_record(dice), features_list=[_record(dice)]),
-        "/predict/batch": dice.members(features_list=[_record(dice) for _ in range(dice.randint(0, 3))], model_name=model),
+        "/predict/batch": dice.members(
+            features_list=[_record(dice) for _ in range(dice.randint(0, 3))], model_name=model
+        ),
         "/model/train": dice.members(model_type=dice.pick("gb", "compare", "svm"), model_name="x"),
         "/trigger/training": dice.members(
             model_name=dice.choice(MODELS[:4]),
@@ -178,7 +204,9 @@ def _request(dice: _Dice, number: int) -> dict:
             user="someone",
         ),
         "/trigger/evaluation": dice.members(
-            model_run_id=dice.run(), evaluation_dataset="x", metrics=dice.choices([*METRICS, None, 1], k=dice.randint(0, 4))
+            model_run_id=dice.run(), evaluation_dataset="x", metrics=dice.choices(
+                [*METRICS, None, 1], k=dice.randint(0, 4)
+            )
         ),
         "/trigger/dataset-check": dice.members(
             dataset_path=f"/data/{dice.randint(1, 8)}",
@@ -189,7 +217,12 @@ def _request(dice: _Dice, number: int) -> dict:
     }
     endpoint = dice.choice([*bodies, "/trigger/training"])
     text = json.dumps(bodies[endpoint], indent=dice.pick(None, 1))
-    return {"request_id": number, "received_at": dice.time(), "endpoint": endpoint, "body": dice.mostly(text, text[:-1], *BROKEN_JSON)}
+    return {
+        "request_id": number,
+        "received_at": dice.time(),
+        "endpoint": endpoint,
+        "body": dice.mostly(text, text[:-1], *BROKEN_JSON),
+    }
 
 
 def _prediction(dice: _Dice, number: int) -> dict:
@@ -232,7 +265,9 @@ def _call(dice: _Dice, number: int) -> dict:
     params = '{"a": 1, "A": [1, {"x": null}], "b": "t\\u00e9 \\"q\\"", "": "", "c": null, "a": {"z": 0.5, "y": true}}'
     arguments = {
         "create_run": {
-            "new_run": partly(dag_id="d", task_id="t", execution_date=dice.time(), model_name=dice.choice(MODELS), model_type="gb")
+            "new_run": partly(
+                dag_id="d", task_id="t", execution_date=dice.time(), model_name=dice.choice(MODELS), model_type="gb"
+            )
         },
         "update_run": {
             "run_update": partly(
@@ -243,16 +278,24 @@ def _call(dice: _Dice, number: int) -> dict:
             )
         },
         "log_metrics": {
-            "metrics": dice.mostly([partly(name="m", value=dice.mostly(1.5, *NOT_FINITE)) for _ in range(dice.randint(0, 4))])
+            "metrics": dice.mostly(
+                [partly(name="m", value=dice.mostly(1.5, *NOT_FINITE)) for _ in range(dice.randint(0, 4))]
+            )
         },
         "log_parameters": {"params": dice.mostly(params, *BROKEN_JSON, chance=0.4)},
         "register_model": {"model_name": dice.mostly(dice.choice(MODELS))},
         "register_dataset": {
             "dataset": partly(
-                name=dice.pick("core", "lot"), version=f"v{dice.randint(1, 9)}.0", path=f"/{number}", size_bytes=number, row_count=number
+                name=dice.pick(
+                    "core", "lot"
+                ), version=f"v{dice.randint(1, 9)}.0", path=f"/{number}", size_bytes=number, row_count=number
+            )
+        },
+        "log_artifact": {
+            "artifact": partly(
+                type=dice.pick("model_file", "report"), path=dice.pick("/a", "/A", "/b"), size_bytes=number
             )
         },
-        "log_artifact": {"artifact": partly(type=dice.pick("model_file", "report"), path=dice.pick("/a", "/A", "/b"), size_bytes=number)},
         "log_fold": {
             "fold": partly(
                 grid_index=dice.randint(0, 4),
@@ -285,5 +328,7 @@ def _call(dice: _Dice, number: int) -> dict:
     }
     op = dice.choice([*arguments, "update_run"])
     stray = arguments[dice.choice(list(arguments))]
-    call = {"call_id": number, "called_at": dice.time(), "op": op, "run_id": dice.run(), "kind": dice.pick("test", None)}
+    call = {
+        "call_id": number, "called_at": dice.time(), "op": op, "run_id": dice.run(), "kind": dice.pick("test", None)
+    }
     return call | stray | arguments[op]

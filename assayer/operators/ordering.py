@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.functions.numeric import or_default
-from assayer.operators.skew import shuffle_partitions
 from assayer.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -58,7 +57,8 @@ def running_totals(
         )
         .where(F.col("_slices") > 1)
     )
-    inside = rows.repartitionById(shuffle_partitions(rows), SLICE)
+    # Each slice was stored as one file and gets one task.
+    inside = rows.repartitionById(max(len(rows.inputFiles()), 1), SLICE)
     inside = inside.withColumns(sums(Window.partitionBy(*piece), order, amounts))
     return inside.join(F.broadcast(elsewhere), piece, "left").select(
         *[column for column in rows.columns if column != SLICE],

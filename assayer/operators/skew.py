@@ -27,14 +27,10 @@ def broadcast_if_small(details: DataFrame, limit: int = BROADCAST_ROWS) -> DataF
 
     This spares the other side of a join its shuffle. Beyond the limit the join is an ordinary shuffled one.
     """
-    details = materialize(details)
-    return F.broadcast(details) if details.count() <= limit else details.hint("rebalance")
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks for a shuffle that is placed by hand: the session's setting, but at least one per core."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    head = details.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        return materialize(details)
+    return F.broadcast(details.sparkSession.createDataFrame(head, details.schema))
 
 
 def widen(rows: DataFrame, *by: Column | str) -> DataFrame:

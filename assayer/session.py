@@ -24,8 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # These three cut the time that a job of many small steps spends on building and compiling plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

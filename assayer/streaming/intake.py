@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from assayer.operators import drift, files
 from assayer.operators.distributions import value_counts
 from assayer.operators.files import DATASET_PATTERN
-from assayer.operators.skew import shuffle_partitions
 from assayer.plans.common import DatasetVersion, baseline_and_rest, drift_records
 from assayer.session import setting
 from assayer.sources import delimited
@@ -59,7 +58,8 @@ def watch(
     reader = spark.readStream.format("binaryFile").schema(_LISTING)
     found = reader.load(inbox, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # Spark would otherwise start one task per file just to look up its size.
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_partitions(waiting)):
+    cores = spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
         names = found.select(delimited.source_name().alias("file_name"))
         drain(workspace, name, names, lambda batch, _: take(_names(batch)))
     if empty - taken:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.numeric import or_default
@@ -37,33 +37,41 @@ def running_totals(
     """
     if SLICE not in rows.columns:
         rows = in_slices(rows, group, order)
-    piece = [*group, SLICE]
-
-    def sums(window: WindowSpec, by: Sequence[Column | str], values: Mapping[str, Column | str]) -> dict[str, Column]:
-        so_far = window.orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        frames = {"through": so_far, "total": so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
-        return {f"{name}_{end}": F.sum(values[name]).over(frame) for name in values for end, frame in frames.items()}
-
-    whole = Window.partitionBy(*group)
-    across = sums(whole, [SLICE], {name: name for name in amounts})
-    # Only the first and the last group of a slice can reach into another, so this has at most two rows per slice.
-    elsewhere = (
-        rows.groupBy(*piece)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            *piece,
-            *[(value - F.col(name.rpartition("_")[0])).alias(f"_{name}") for name, value in across.items()],
-            F.count("*").over(whole).alias("_slices"),
-        )
-        .where(F.col("_slices") > 1)
-    )
     # Each slice was stored as one file and gets one task.
-    inside = rows.repartitionById(max(len(rows.inputFiles()), 1), SLICE)
-    inside = inside.withColumns(sums(Window.partitionBy(*piece), order, amounts))
-    return inside.join(F.broadcast(elsewhere), piece, "left").select(
-        *[column for column in rows.columns if column != SLICE],
-        *[(F.col(name) + or_default(f"_{name}", 0)).alias(name) for name in across],
-    )
+    piece, slices = [*group, SLICE], max(len(rows.inputFiles()), 1)
+    sums = _window_sums(piece, order, amounts)
+    totals = rows.repartitionById(slices, SLICE).withColumns(sums)
+    if slices > 1:
+        carried = totals.join(F.broadcast(_sums_of_other_slices(rows, group, amounts)), piece, "left")
+        corrected = [(F.col(name) + or_default(f"_{name}", 0)).alias(name) for name in sums]
+        totals = carried.select(*rows.columns, *corrected)
+    return totals.drop(SLICE)
+
+
+def _window_sums(
+    group: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column | str]
+) -> dict[str, Column]:
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    frames = {
+        "through": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {f"{name}_{end}": F.sum(amounts[name]).over(frame) for name in amounts for end, frame in frames.items()}
+
+
+def _sums_of_other_slices(rows: DataFrame, group: Sequence[str], amounts: Mapping[str, Column | str]) -> DataFrame:
+    """What other slices add to a group's sums in each slice.
+
+    Only the first and the last group of a slice can reach into another, so this has at most two rows per slice.
+    """
+    pieces = rows.groupBy(*group, SLICE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    others = [
+        (total - F.col(name)).alias(f"_{column}")
+        for name in amounts
+        for column, total in _window_sums(group, [SLICE], {name: name}).items()
+    ]
+    reach = F.count("*").over(Window.partitionBy(*group))
+    return pieces.select(*group, SLICE, *others, reach.alias("_reach")).where(F.col("_reach") > 1)
 
 
 def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

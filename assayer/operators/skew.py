@@ -33,6 +33,14 @@ def broadcast_if_small(details: DataFrame, limit: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(details.sparkSession.createDataFrame(head, details.schema))
 
 
+def with_group_details(rows: DataFrame, details: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the narrow details of each row's group, if it has any. Without group columns all rows form one group."""
+    if group:
+        return rows.join(broadcast_if_small(details), list(group), "left")
+    only = details.first()
+    return rows.withColumns({name: F.lit(only and only[name]).cast(kind) for name, kind in details.dtypes})
+
+
 def widen(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Spread a scan over all cores before costly work on each row. Input with enough splits is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

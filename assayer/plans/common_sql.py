@@ -35,12 +35,13 @@ cells AS (
         UNPIVOT (SELECT sample_id, dataset_id, {FEATURES}, quality::DOUBLE AS quality FROM lab_samples)
         ON {MEASURES} INTO NAME feature VALUE value
     ) WHERE isfinite(value)
-)"""
+),
+counts AS (SELECT dataset_id, feature, value, count(*) AS n FROM cells GROUP BY ALL)"""
 
-# From sides(cohort, feature, value, is_base): each value's count on both sides, and the sizes of the sides.
+# From sides(cohort, feature, value, is_base, n): each value's count on both sides, and the sizes of the sides.
 PAIRED_COUNTS = """
 paired AS (
-    SELECT cohort, feature, value, count(*) FILTER (is_base) AS b, count(*) FILTER (NOT is_base) AS c,
+    SELECT cohort, feature, value, sum(if(is_base, n, 0))::BIGINT AS b, sum(if(is_base, 0, n))::BIGINT AS c,
         (sum(b) OVER w)::BIGINT AS n_base, (sum(c) OVER w)::BIGINT AS n_current
     FROM sides GROUP BY cohort, feature, value
     WINDOW w AS (PARTITION BY cohort, feature) QUALIFY n_base > 0 AND n_current > 0

@@ -14,24 +14,27 @@ from assayer.plans.common_sql import (
 _AGAINST_BASELINE = f"""
 datasets AS (SELECT DISTINCT dataset_id AS cohort FROM lab_samples WHERE dataset_id IS DISTINCT FROM {BASELINE_ID}),
 sides AS (
-    SELECT cohort, feature, value, dataset_id <> cohort AS is_base
-    FROM (SELECT cohort, unnest([cohort, {BASELINE_ID}]) AS dataset_id FROM datasets) JOIN cells USING (dataset_id)
+    SELECT cohort, feature, value, dataset_id <> cohort AS is_base, n
+    FROM (SELECT cohort, unnest([cohort, {BASELINE_ID}]) AS dataset_id FROM datasets) JOIN counts USING (dataset_id)
 )"""
 
 _MEASURES = f"WITH {SAMPLE_CELLS}, {_AGAINST_BASELINE}, {DRIFT_FINDINGS}"
 
 _CATEGORIES = f"""
-WITH cells AS (
-    UNPIVOT (SELECT dataset_id, quality::VARCHAR AS quality, site, organic::VARCHAR AS organic FROM lab_samples)
-    ON quality, site, organic INTO NAME feature VALUE value
+WITH counts AS (
+    SELECT *, count(*) AS n
+    FROM (SELECT dataset_id, quality::VARCHAR AS quality, site, organic::VARCHAR AS organic FROM lab_samples)
+    UNPIVOT (value FOR feature IN (quality, site, organic)) GROUP BY ALL
 ), {_AGAINST_BASELINE}, {PAIRED_COUNTS}"""
 
 _WASSERSTEIN = """
 wasserstein AS (
     SELECT cohort, feature, distance, distance / greatest(deviation, 0.001) AS statistic
     FROM (SELECT cohort, feature, coalesce(sum(gap * (next_value - value)), 0) AS distance FROM steps GROUP BY ALL)
-    JOIN (SELECT cohort, feature, stddev_pop(value) AS deviation FROM sides WHERE is_base GROUP BY ALL)
-    USING (cohort, feature)
+    JOIN (
+        SELECT cohort, feature, sqrt(sum(b * pow(value - mean, 2) / n_base)) AS deviation
+        FROM (SELECT *, sum(b * value) OVER (PARTITION BY cohort, feature) / n_base AS mean FROM paired) GROUP BY ALL
+    ) USING (cohort, feature)
 )"""
 
 _JENSEN_SHANNON = """
@@ -118,7 +121,7 @@ ordered AS (
     FROM lab_samples
 ),
 sides AS (
-    SELECT 0 AS cohort, feature, value, is_base FROM ordered JOIN (
+    SELECT 0 AS cohort, feature, value, is_base, 1 AS n FROM ordered JOIN (
         SELECT sample_id, feature, value FROM cells
         UNION ALL SELECT sample_id, 'site', dense_rank() OVER (ORDER BY site) FROM lab_samples WHERE site IS NOT NULL
         UNION ALL SELECT sample_id, 'organic', organic::INT FROM lab_samples WHERE organic IS NOT NULL
@@ -162,8 +165,8 @@ checks AS (
     FROM asked
 ),
 sides AS (
-    SELECT cohort, feature, value, false AS is_base FROM checks JOIN cells ON dataset_id = own_id
-    UNION ALL SELECT cohort, feature, value, true FROM checks JOIN cells ON dataset_id = reference_id
+    SELECT cohort, feature, value, false AS is_base, n FROM checks JOIN counts ON dataset_id = own_id
+    UNION ALL SELECT cohort, feature, value, true, n FROM checks JOIN counts ON dataset_id = reference_id
 ), {DRIFT_FINDINGS}
 SELECT cohort AS request_id, own_id AS dataset_id, reference_id, drift_threshold,
     if(own_id IS NULL OR reference_id IS NULL, 'not_found', 'checked') AS status,
@@ -182,8 +185,8 @@ successions AS (
     FROM dataset_versions
 ),
 sides AS (
-    SELECT cohort, feature, value, true AS is_base FROM successions JOIN cells ON dataset_id = cohort
-    UNION ALL SELECT cohort, feature, value, false FROM successions JOIN cells ON dataset_id = latest_dataset_id
+    SELECT cohort, feature, value, true AS is_base, n FROM successions JOIN counts ON dataset_id = cohort
+    UNION ALL SELECT cohort, feature, value, false, n FROM successions JOIN counts ON dataset_id = latest_dataset_id
 ), {DRIFT_FINDINGS}
 SELECT DISTINCT model_name, version, dataset_id, latest_dataset_id, coalesce(tested, 0) AS tested_columns,
     mean_psi AS psi, coalesce(mean_psi > 0.2, false) AS stale

@@ -46,9 +46,9 @@ weeks AS (
     FROM answers GROUP BY run_id, week_start
 ),
 sides AS (
-    SELECT run_id AS cohort, week_start AS feature, predicted AS value, false AS is_base FROM answers
+    SELECT run_id AS cohort, week_start AS feature, predicted AS value, false AS is_base, 1 AS n FROM answers
     UNION ALL
-    SELECT run_id, w.week_start, predicted, true
+    SELECT run_id, w.week_start, predicted, true, 1
     FROM weeks w JOIN answers a USING (run_id) WHERE a.week_start = first_week
 ), {PAIRED_COUNTS}, {STABILITY_INDEX}
 SELECT weeks.* EXCLUDE (first_week), psi, psi > 0.2 AS drift_detected

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from assayer.functions.temporal import moment
 from assayer.learning.forest import fit_each
-from assayer.learning.forest_tables import predict
 from assayer.learning.trees import UNLIMITED
 from assayer.operators import evaluation
 from assayer.operators.history import HEADLINE_METRICS, with_metrics_of_few
 from assayer.operators.quality import complete_rows
-from assayer.operators.split import split_each
+from assayer.operators.split import split_randomly
 from assayer.plans.recording import Changes, as_map, numbered, training_records
 from assayer.plans.requests import decided_triggers
 from assayer.plans.training import FOREST
@@ -61,7 +60,7 @@ def train_requested_models(
 def _train_together(workspace: Workspace, due: DataFrame, samples: DataFrame, as_of: datetime | str) -> Changes:
     started, path = time.perf_counter(), workspace.new_path("models/requested")
     copies = materialize(samples.join(due.select("dataset_id", "group"), "dataset_id"))
-    rows = split_each(copies, LAB.key, "group")
+    rows = split_randomly(copies, LAB.key, group=["group"])
     train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
     settings = due.select(
         "group",
@@ -72,8 +71,7 @@ def _train_together(workspace: Workspace, due: DataFrame, samples: DataFrame, as
     )
     forests = fit_each(train, LAB, settings)
     forests.save(workspace.spark, path)
-    predictions = predict(forests.tables, test, LAB.key, LAB.feature_names).join(test, ["group", LAB.key])
-    scored = predictions.select("group", F.col(LAB.label).alias("actual"), F.col("predictions")[0].alias("predicted"))
+    scored = forests.transform_each(test).withColumnRenamed(LAB.label, "actual")
     trainings = materialize(due.join(evaluation.metrics(scored, ["group"]), "group")).withColumns(
         {
             "dag_id": F.lit(_WORKFLOW),

@@ -32,8 +32,9 @@ live AS (
 ),
 days AS (SELECT cohort, feature, count(*) AS record_count, avg(value) AS mean_value FROM live GROUP BY ALL),
 sides AS (
-    SELECT *, false AS is_base FROM live
-    UNION ALL SELECT cohort, feature, value, true FROM days JOIN cells USING (feature) WHERE dataset_id = {BASELINE_ID}
+    SELECT *, false AS is_base, 1 AS n FROM live
+    UNION ALL
+    SELECT cohort, feature, value, true, n FROM days JOIN counts USING (feature) WHERE dataset_id = {BASELINE_ID}
 ), {PAIRED_COUNTS}, {STABILITY_INDEX}
 SELECT cohort AS request_date, feature, record_count, mean_value, psi, psi > 0.2 AS drift_detected
 FROM days JOIN stability USING (cohort, feature)"""

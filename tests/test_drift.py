@@ -157,3 +157,8 @@ def test_requested_checks_leave_requests_and_rejections(spark, untidy_dir, store
     assert workspace.table("retraining_requests").count() == answers.where("retrain").count() > 0
     asked = workspace.table("api_requests").where("endpoint = '/trigger/dataset-check'").distinct()
     assert workspace.table("rejected_requests").count() == asked.count() - answers.count() > 0
+
+
+def test_a_minimum_gap_spares_small_but_significant_shifts(spark, small_dir):
+    tests = drift.drift_verdict(spark, small_dir, min_gap=0.2).where("p_value < 0.05")
+    assert set(rows_of(tests.select(F.col("statistic") >= 0.2, "drift_detected"))) == {(False, False), (True, True)}

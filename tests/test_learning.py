@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -21,6 +25,16 @@ from tests.support import rows_of
 
 SPEC = FeatureSpec("id", tuple(map(Feature, "abcd")), "actual")
 
+# Unpickles tasks as a worker would, with a stand-in for the broadcasts that only a real worker has.
+LOAD_TASKS = """
+import pickle, sys
+from pyspark.core import broadcast
+broadcast._from_id = int
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+assert "assayer" not in sys.modules
+"""
+
 
 def observations(size: int, seed: int) -> pd.DataFrame:
     random = np.random.default_rng(seed)
@@ -160,7 +174,7 @@ def test_a_forest_grown_in_cells_has_the_best_cuts_and_scores_alike_both_ways(
     model = Forest(2, max_depth=4).fit(train, SPEC)
     assert model.tables.subtrees.count() >= 2 * 3
     edges = np.frombuffer(model.tables.edges.first()["edges"]).reshape(4, -1)
-    dealt = blocks.deal(train.withColumn("group", F.lit("")), "id", SPEC.measures).toArrow().to_pylist()
+    dealt = blocks.deal(train, "id", SPEC.measures, "all").toArrow().to_pylist()
     for number, tree in enumerate(model._broadcast.value[1]):
         draws = []
         for block in dealt:
@@ -208,6 +222,15 @@ def test_shared_fits_score_as_separate_ones(train, learner, grid):
     assert search.best_params == grid_points(grid)[0]
 
 
+def test_tasks_do_not_need_the_package_to_be_installed(train, test, tmp_path, tiny_tasks, monkeypatch):
+    shipped, dumps = [], cloudpickle.dumps
+    monkeypatch.setattr(cloudpickle, "dumps", lambda *arguments: shipped.append(dumps(*arguments)) or shipped[-1])
+    for learner in (Forest(1, max_depth=3), Boosting(2, n_components=2)):
+        predictions(learner.fit(train, SPEC), test)
+    command = [sys.executable, "-c", LOAD_TASKS]
+    assert shipped and subprocess.run(command, input=dumps(shipped), cwd=tmp_path, timeout=120).returncode == 0
+
+
 def test_any_mllib_regressor_can_be_tuned(train):
     search = grid_search(SparkMLLearner(LinearRegression()), {"regParam": (50.0, 0.01)}, train, SPEC, folds=2)
     assert search.best_params == {"regParam": 0.01} and search.best_score > 0.7

@@ -240,3 +240,11 @@ def test_a_search_takes_condition_order_and_limit(spark, medium_dir):
     found = history.search_runs(spark, medium_dir, condition="mae < 0.5", order_by="rmse", descending=False, limit=3)
     matches = history.runs_wide(spark, medium_dir).where("mae < 0.5 AND rmse IS NOT NULL").collect()
     assert [row["rmse"] for row in found.collect()] == sorted(row["rmse"] for row in matches)[:3]
+
+
+def test_latest_metrics_can_be_limited_to_runs_of_some_names(spark, tmp_path):
+    run = {"experiment_name": "e", "model_type": "rf"}
+    runs = [run | {"run_id": name, "run_name": name, "training_start_time": at(len(name))} for name in ("RF", "other")]
+    data_dir = export(tmp_path, model_runs=runs)
+    assert rows_of(history.latest_run_metrics(spark, data_dir), "run_id") == [("other",)]
+    assert rows_of(history.latest_run_metrics(spark, data_dir, name_pattern="%RF%"), "run_id") == [("RF",)]

@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
         keywords = ", ".join(list(inspect.signature(function).parameters)[3:]) or "none"
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--data", required=True, help="folder of the exported tables")
+        command.add_argument("--data", help="folder of the exported tables; without it they start out empty")
         command.add_argument("--store", help="folder that keeps what jobs write; without it nothing is kept")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="new folder to write the whole result to, as Parquet")

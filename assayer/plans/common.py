@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.operators import alerts, tracking
 from assayer.operators.datasets import find_dataset, is_dataset
+from assayer.operators.ordering import with_fresh_ids
 from assayer.operators.skew import widen
 from assayer.sources.workspace import Append, Workspace
 from assayer.spec import LAB
@@ -34,6 +35,20 @@ def pending_calls(workspace: Workspace, op: str, *arguments: str) -> DataFrame:
     return calls.join(workspace.table("applied_calls"), "call_id", "anti") if workspace.has("applied_calls") else calls
 
 
+def shaped_like(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with the columns and types of a table. Columns that they lack are null."""
+    given = set(rows.columns)
+    return rows.select(
+        *[(F.col(name) if name in given else F.lit(None)).cast(kind).alias(name) for name, kind in stored.dtypes]
+    )
+
+
+def numbered(workspace: Workspace, table: str, rows: DataFrame, order: list[str]) -> Append:
+    """New rows for a table whose first column is a running id."""
+    stored = workspace.table(table)
+    return Append(shaped_like(stored, with_fresh_ids(rows, order, stored, stored.columns[0])))
+
+
 def applied(calls: DataFrame) -> Append:
     """Notes calls as applied. Published together with their effects, this makes each take effect exactly once."""
     return Append(calls.select("call_id"))

@@ -7,8 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.numeric import finite, whole_number
+from assayer.functions.numeric import finite
+from assayer.functions.temporal import moment
 from assayer.operators import files, quality
+from assayer.operators.ordering import with_fresh_ids
+from assayer.plans.common import numbered, shaped_like
 from assayer.sources import delimited
 from assayer.sources.scratch import materialize
 from assayer.sources.workspace import Append, Replace, Workspace
@@ -48,14 +51,52 @@ def load_folder(
     """Load a folder of delimited files into one typed table, and list the files that are empty or lack a column."""
     workspace = Workspace(spark, data_dir, store_dir)
     source = delimited.from_folder(spark, folder, pattern)
-    typed = files.typed_rows(source.rows.where(files.has_all_measures(spec)), spec)
     workspace.publish(
-        loaded_samples=Replace(typed.withColumn(spec.label, whole_number(F.col(spec.label)))),
+        loaded_samples=Replace(files.loadable_rows(source.rows, spec)),
         refused_files=Replace(files.refused_files(source.files, spec)),
     )
     return workspace.table("loaded_samples")
 
 
+def import_files(
+    spark: SparkSession,
+    data_dir: str | None,
+    store_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    dataset_name: str = "incoming",
+    as_of: datetime | str = AS_OF,
+) -> DataFrame:
+    """Register every loadable file as a version of a dataset, named after the file, and add its rows to the samples.
+
+    Takes the files of a folder, or else the table of incoming files. One that is already registered is passed over.
+    Returns the new versions.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    source = delimited.from_folder(spark, folder) if folder else _incoming(spark, data_dir, store_dir)
+    register = workspace.table("dataset_versions")
+    offered = files.with_schema_check(source.files, LAB).where("loadable")
+    described = offered.withColumnsRenamed({"size_bytes": "dataset_size_bytes", "md5": "dataset_hash"}).withColumns(
+        {
+            "dataset_name": F.lit(dataset_name),
+            "dataset_version": F.col("file_name"),
+            "dataset_path": F.concat_ws("/", F.lit(folder), "file_name"),
+            "column_count": F.size("names"),
+            "created_at": moment(as_of),
+        }
+    )
+    new = described.join(register.where(F.col("dataset_name") == dataset_name), "dataset_version", "anti")
+    ids_in_use = register.select("dataset_id").union(workspace.table("lab_samples").select("dataset_id"))
+    versions = with_fresh_ids(new, ["file_name"], ids_in_use, "dataset_id")
+    samples = files.loadable_rows(source.rows, LAB).join(versions.select("file_name", "dataset_id"), "file_name")
+    loaded = samples.withColumn("loaded_at", moment(as_of))
+    workspace.publish(
+        dataset_versions=Append(shaped_like(register, versions)),
+        lab_samples=numbered(workspace, "lab_samples", materialize(loaded), ["dataset_id", "row_no"]),
+    )
+    return shaped_like(register, versions)
+
+
 def merge_folder(
     spark: SparkSession,
     data_dir: str,

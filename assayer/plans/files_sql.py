@@ -68,3 +68,12 @@ WITH {FILE_CELLS}
 SELECT file_name, md5(content) AS dataset_hash, strlen(content) AS size_bytes, row_count,
     len(header)::INT AS column_count
 FROM files"""
+
+IMPORT_FILES = f"""
+WITH {FILE_CELLS},
+ids AS (SELECT dataset_id FROM dataset_versions UNION ALL SELECT dataset_id FROM lab_samples)
+SELECT (SELECT coalesce(max(dataset_id), 0) FROM ids) + row_number() OVER (ORDER BY file_name) AS dataset_id,
+    'incoming' AS dataset_name, file_name AS dataset_version, file_name AS dataset_path,
+    strlen(content) AS dataset_size_bytes, row_count, len(header) AS column_count, md5(content) AS dataset_hash,
+    TIMESTAMP '2025-03-01' AS created_at
+FROM files WHERE len(missing_columns) = 0 AND row_count > 0"""

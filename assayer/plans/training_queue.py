@@ -15,7 +15,8 @@ from assayer.operators import evaluation
 from assayer.operators.history import HEADLINE_METRICS, with_metrics_of_few
 from assayer.operators.quality import complete_rows
 from assayer.operators.split import split_randomly
-from assayer.plans.recording import Changes, as_map, numbered, training_records
+from assayer.plans.common import numbered
+from assayer.plans.recording import Changes, as_map, training_records
 from assayer.plans.requests import decided_triggers
 from assayer.plans.training import FOREST
 from assayer.sources.scratch import materialize

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # What the jobs are written for. All of these can be set on a running session.
-REQUIRED_SETTINGS = {
+JOB_SETTINGS = {
     # Of a repeated JSON key the last counts, instead of the whole body being refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A join splits a hot key even if a later step could have reused its partitioning.
@@ -36,13 +36,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("assayer")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+    return prepare(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Give a session that was started elsewhere those of the job settings that its owner has not chosen."""
+    for name, value in JOB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

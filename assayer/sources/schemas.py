@@ -1,6 +1,15 @@
-"""Declared schemas of the operational tables. The observation table is described by a ``FeatureSpec`` instead."""
+"""Declared schemas of the exported tables."""
+
+from assayer.spec import LAB
+
+SAMPLES = "lab_samples"
+
+_FEATURES = ", ".join(f"{name} double" for name in LAB.feature_names)
 
 SCHEMAS = {
+    SAMPLES: f"""
+        sample_id bigint, dataset_id bigint, loaded_at timestamp_ntz, {_FEATURES}, quality int, site string,
+        organic boolean""",
     "incoming_files": "file_name string, arrived_at timestamp_ntz, content string",
     "api_requests": "request_id bigint, received_at timestamp_ntz, endpoint string, body string",
     "prediction_log": """

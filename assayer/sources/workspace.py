@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from assayer.functions.numeric import all_of
 from assayer.session import prepare
 from assayer.sources.filesystem import Folder
-from assayer.sources.schemas import SCHEMAS
-from assayer.sources.scratch import concurrently, fresh_dir, write_folder
+from assayer.sources.schemas import SAMPLES, SCHEMAS
+from assayer.sources.scratch import concurrently, fresh_dir, literal_table, write_folder
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,10 @@ Change = Replace | Append | Upsert
 
 
 class Workspace:
-    """A consistent view of the tables. Without ``store_dir``, whatever is published goes to scratch space."""
+    """A consistent view of the tables.
+
+    Without ``data_dir`` they all start out empty. Without ``store_dir``, whatever is published goes to scratch space.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, store_dir: str | None = None) -> None:
         self.spark = prepare(spark)
@@ -81,13 +84,17 @@ class Workspace:
         return self.data_dir is not None and Folder(self.spark, self.data_dir).has(f"{name}.parquet")
 
     def table_names(self) -> list[str]:
-        return sorted(filter(self.has, {"lab_samples", *SCHEMAS, *self._manifest["tables"]}))
+        declared = [name for name in SCHEMAS if self.data_dir is None or self.has(name)]
+        return sorted({*declared, *self._manifest["tables"]})
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read
         if stored := self._manifest["tables"].get(name):
             reader = reader.schema(StructType.fromJson(stored["schema"]))
-        elif name in SCHEMAS:
+        elif self.data_dir is None:
+            return literal_table(self.spark, [], SCHEMAS[name])
+        # The samples go by their files' own schema, so that a lacking column is an error rather than all null.
+        elif name in SCHEMAS and name != SAMPLES:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(*self.paths(name))
 

@@ -14,7 +14,8 @@ from tests.support import export
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    jvm = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -15,12 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assayer.sources.schemas import SCHEMAS
-from assayer.spec import LAB
-
-SAMPLE_SCHEMA = f"""
-    sample_id bigint, dataset_id bigint, loaded_at timestamp_ntz,
-    {", ".join(f"{name} double" for name in LAB.feature_names)}, quality int, site string, organic boolean"""
-TABLES = SCHEMAS | {"lab_samples": SAMPLE_SCHEMA}
 
 
 def at(day: int = 1, hours: float = 0) -> datetime:
@@ -33,20 +27,20 @@ def write_part(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) ->
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     if not isinstance(rows, pa.Table):
-        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLES[table])))
+        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
     pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def export(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder of all exported tables; those that are not given are empty."""
-    for table in TABLES:
+    for table in SCHEMAS:
         write_part(folder, table, tables.get(table, []))
     return str(folder)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return pa.table(connection.sql(sql))

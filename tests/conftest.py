@@ -1,35 +1,87 @@
+"""Fixtures, and a hook that lets tests overlap.
+
+On small tables a Spark job mostly waits, so the independent tests of a module are started together, and each then
+reports its own outcome. A test that uses any fixture beyond those listed here runs alone, after the others.
+"""
+
 from __future__ import annotations
 
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from assayer.session import build_session
+from assayer.session import build_session, setting
+from assayer.sources.scratch import shared_dir
 from tests import untidy
 from tests.support import export
 
+READ_ONLY_FIXTURES = {"spark", "exports", "small_dir", "medium_dir", "untidy_dir", "empty_dir", "lab", "train", "test"}
+PRIVATE_FIXTURES = {"tmp_path", "store"}
+TESTS_AT_ONCE = 4
+
+
+def _parameters(item: pytest.Function) -> dict[str, object]:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _can_overlap(item: pytest.Function) -> bool:
+    harmless = {*READ_ONLY_FIXTURES, *PRIVATE_FIXTURES, *_parameters(item), "started", "request", "tmp_path_factory"}
+    return "started" in item.fixturenames and set(item.fixturenames) <= harmless
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=lambda item: (item.path, not _can_overlap(item)))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def started(request, tmp_path_factory) -> Iterator[dict[pytest.Function, Future]]:
+    def arguments(item: pytest.Function) -> dict[str, object]:
+        folder = tmp_path_factory.mktemp("case")
+        given = {"tmp_path": folder, "store": str(folder / "store"), **_parameters(item)}
+        names = inspect.signature(item.function).parameters
+        return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+
+    items = [item for item in request.session.items if item.module is request.module and _can_overlap(item)]
+    with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
+        yield {item: pool.submit(item.function, **arguments(item)) for item in items}
+        pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if not _can_overlap(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["started"][pyfuncitem].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    jvm = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+    jvm = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
     session.sparkContext.setLogLevel("ERROR")
+    shared_dir(session)
     yield session
     session.stop()
 
 
 @pytest.fixture
-def many_slices(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes settings of the session until the test ends."""
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
+
+
+@pytest.fixture
+def many_slices(configure) -> None:
     """Keeps small shuffles in several partitions and joins unbroadcast, as they would be with large tables."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +104,11 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return export(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def exports(medium_dir: str, untidy_dir: str, empty_dir: str) -> dict[str, str]:
+    return {"medium": medium_dir, "untidy": untidy_dir, "empty": empty_dir}
+
+
 @pytest.fixture
 def store(tmp_path: Path) -> str:
     return str(tmp_path / "store")

@@ -116,9 +116,9 @@ def test_estimated_gaps_stay_within_their_error_on_large_sides(spark):
     assert found == pytest.approx(exact, abs=0.01)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "untidy_dir"])
-def test_weekly_estimates_are_close_to_the_exact_distances(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["medium", "untidy"])
+def test_weekly_estimates_are_close_to_the_exact_distances(spark, exports, tables):
+    data_dir = exports[tables]
     samples = run_sql("SELECT *, date_trunc('week', loaded_at)::DATE AS week FROM lab_samples", data_dir).to_pandas()
     expected = {}
     for week, loads in samples[samples.dataset_id != 1].groupby("week"):

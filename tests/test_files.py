@@ -55,13 +55,10 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, store):
     assert refused == [("header.csv", "empty"), ("lacking.csv", "missing_columns"), ("nothing.csv", "empty")]
 
 
-def test_a_file_that_is_split_among_tasks_keeps_its_row_numbers(spark, tmp_path):
+def test_a_file_that_is_split_among_tasks_keeps_its_row_numbers(spark, tmp_path, configure):
     content = "\n" * 3000 + "a;b\n" + "".join(f"{number};x\n" + "\n" * (number % 3) for number in range(1, 2001))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        source = delimited.from_folder(spark, fill(tmp_path, {"long.csv": content}))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    source = delimited.from_folder(spark, fill(tmp_path, {"long.csv": content}))
     expected = [(number, ["a", "b"], [str(number), "x"]) for number in range(1, 2001)]
     assert rows_of(source.rows, "row_no", "names", "cells") == expected
     assert rows_of(source.files, "size_bytes", "row_count") == [(len(content), 2000)]

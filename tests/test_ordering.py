@@ -98,18 +98,12 @@ def test_as_of_join_counts_simultaneous_facts_and_no_later_ones(spark):
     assert rows_of(answers) == [(1, None), (2, 51), (3, 51), (4, 90), (5, None)]
 
 
-def test_lookup_lets_spark_split_a_hot_key_joined_to_its_own_aggregate(spark, capsys):
-    thresholds = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
-    rows = spark.range(60_000, numPartitions=8).select(
-        F.greatest(F.col("id") % 300, F.lit(200)).alias("key"), F.rand(1)
-    )
-    for name in thresholds:
-        spark.conf.set(f"spark.sql.adaptive.{name}", "20k")
-    try:
-        assert "skew=true" in _final_plan(lookup(rows, rows.groupBy("key").count(), "key"), capsys)
-    finally:
-        for name in thresholds:
-            spark.conf.unset(f"spark.sql.adaptive.{name}")
+def test_lookup_lets_spark_split_a_hot_key_joined_to_its_own_aggregate(spark, capsys, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    key = F.greatest(F.col("id") % 300, F.lit(200)).alias("key")
+    rows = spark.range(60_000, numPartitions=8).select(key, F.rand(1))
+    assert "skew=true" in _final_plan(lookup(rows, rows.groupBy("key").count(), "key"), capsys)
 
 
 def test_only_small_tables_are_broadcast(spark, capsys):

@@ -20,9 +20,9 @@ def labelled(spark):
     return spark.range(1599).withColumn("label", F.floor(F.sqrt(F.col("id") % 40)))
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "untidy_dir"])
-def test_fingerprints_are_equal_exactly_for_equal_content(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["medium", "untidy"])
+def test_fingerprints_are_equal_exactly_for_equal_content(spark, exports, tables):
+    data_dir = exports[tables]
     found = samples.dataset_fingerprints(spark, data_dir).toArrow()
     assert_same(found.drop(["fingerprint"]), run_sql(samples_sql.DATASETS_WITH_SAME_CONTENT, data_dir))
     prints, originals = found["fingerprint"].to_pylist(), found["same_as"].to_pylist()
@@ -30,9 +30,9 @@ def test_fingerprints_are_equal_exactly_for_equal_content(spark, request, tables
     assert len(set(prints)) == len(set(originals)) < len(prints)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "untidy_dir"])
-def test_sketched_profiles_stay_within_their_error(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["medium", "untidy"])
+def test_sketched_profiles_stay_within_their_error(spark, exports, tables):
+    data_dir = exports[tables]
     datasets = run_sql("SELECT * FROM lab_samples", data_dir).to_pandas().groupby("dataset_id")
     columns = {(key, name): rows[name][np.isfinite(rows[name])] for key, rows in datasets for name in LAB.measures}
     found = {row[:2]: row[2:] for row in rows_of(samples.feature_statistics_approx(spark, data_dir))}

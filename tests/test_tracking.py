@@ -140,18 +140,18 @@ def test_task_events_carry_their_data_and_queue_a_notice_per_channel(spark, unti
     assert stored == Counter(rows_of(events, "try_number", "duration_seconds"))
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "untidy_dir"])
-def test_registered_datasets(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["medium", "untidy"])
+def test_registered_datasets(spark, exports, tables):
+    data_dir = exports[tables]
     register = tracking.register_datasets(spark, data_dir)
     old_ids = register.withColumn("dataset_id", F.when(F.col("action") != "inserted", F.col("dataset_id")))
     assert_same(old_ids, run_sql(tracking_sql.DATASETS_AFTER_CALLS, data_dir))
     assert register.select("dataset_id").dropna().distinct().count() == register.count()
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "untidy_dir"])
-def test_run_alerts_list_the_current_metrics(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["medium", "untidy"])
+def test_run_alerts_list_the_current_metrics(spark, exports, tables):
+    data_dir = exports[tables]
     alerts = tracking.run_alerts(spark, data_dir)
     assert_same(alerts.drop("message"), run_sql(tracking_sql.RUN_ALERT_SUBJECTS, data_dir))
     current = {row[:2]: row[2] for row in rows_of(history.run_metrics(spark, data_dir))}
@@ -195,9 +195,9 @@ def test_triggers_wait_six_hours_unless_forced(spark, tmp_path):
         assert [decision for _, decision in rows_of(job(spark, data_dir), "request_id", "decision")] == decisions
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "untidy_dir"])
-def test_a_tenth_of_the_clients_get_the_treatment(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["medium", "untidy"])
+def test_a_tenth_of_the_clients_get_the_treatment(spark, exports, tables):
+    data_dir = exports[tables]
     assigned = serving.ab_assign(spark, data_dir)
     assert_same(assigned.drop("arm", "assigned_version"), run_sql(serving_sql.CLIENTS_IN_TESTS, data_dir))
     for _, size, treated in assigned.rollup("model_name").agg(

@@ -18,6 +18,7 @@ from assayer.sources.filesystem import Folder
 from assayer.spec import FeatureSpec
 
 DESCRIPTION = "model.json"
+TRIALS = "grid_index int, fold int, squared_error double, fit_seconds double"
 
 
 class Model(ABC):
@@ -54,7 +55,7 @@ class Learner(ABC):
     @classmethod
     @abstractmethod
     def held_out_errors(cls, candidates: Sequence[Self], rows: DataFrame, spec: FeatureSpec, folds: int) -> DataFrame:
-        """Each candidate's summed ``squared_error`` on each ``fold`` after a fit on the others, by ``grid_index``."""
+        """``TRIALS``: each candidate's summed squared error on each fold, and the time of its fit on the others."""
 
     def varied(self, **settings: object) -> Self:
         return dataclasses.replace(self, **settings)

@@ -6,9 +6,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +21,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPES: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("scratch_scopes", default=())
+
 _WRITE_OPTIONS = {
     # Nothing learns of a path before its write is done.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
@@ -62,7 +68,32 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     path = fresh_dir(spark, "table")
     write_folder(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _PATHS[table] = path
+    for made in _SCOPES.get():
+        made.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned in this run, once nothing reads them any more."""
+    for table in tables:
+        if path := _PATHS.pop(table, None):
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every table materialized inside, for steps that are repeated and leave their results elsewhere."""
+    made: list[DataFrame] = []
+    outer = _SCOPES.set((*_SCOPES.get(), made))
+    try:
+        yield
+    finally:
+        _SCOPES.reset(outer)
+        release(*made)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -71,7 +102,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action() for action in actions]
     shared_dir(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -39,14 +39,14 @@ def scan_version(samples: DataFrame, register: DataFrame, version: str = LATEST)
     return samples.join(broadcast_if_small(chosen), "dataset_id")
 
 
-def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
+def fingerprint(rows: DataFrame, columns: Sequence[str], hashes: int = 3) -> Column:
     """An aggregate that identifies the rows as a multiset.
 
-    Three independent 64-bit row hashes are summed. Sums ignore order and combine in the map tasks.
+    Independent 64-bit row hashes are summed. Sums ignore order and combine in the map tasks.
     """
     # Spark's hash skips nulls, so each cell is preceded by whether it is one.
     cells = [part for cell in comparable(rows, columns) for part in (cell.isNull(), cell)]
-    sums = [F.sum(F.xxhash64(F.lit(salt), *cells).cast("decimal(28, 0)")) for salt in range(3)]
+    sums = [F.sum(F.xxhash64(F.lit(salt), *cells).cast("decimal(28, 0)")) for salt in range(hashes)]
     return F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
 
 

@@ -7,7 +7,9 @@ one running total. The work is that of sorting both sides once, however many dat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from assayer.functions.numeric import or_default
 from assayer.functions.tails import kolmogorov_tail
 from assayer.operators.distributions import value_counts
-from assayer.operators.ordering import in_slices, running_totals
+from assayer.operators.ordering import running_max, running_totals
 from assayer.operators.skew import lookup
 from assayer.sources.scratch import concurrently, materialize
 
@@ -30,7 +32,6 @@ SIDES = ("base", "current")
 _SHARE_FLOOR = 1e-10
 # Stands in for the deviation of a base that is constant, or nearly so.
 _SMALLEST_SCALE = 0.001
-_PAGE_RANKS = 64
 
 
 class Comparison:
@@ -44,7 +45,7 @@ class Comparison:
         self.shared = [column for column in base.columns if column not in ("value", "n")]
         self.keys = [column for column in current.columns if column not in ("value", "n")]
         self.base, self.current = concurrently(
-            base.sparkSession, lambda: materialize(base), lambda: in_slices(current, self.keys, ["value"])
+            base.sparkSession, lambda: materialize(base), lambda: materialize(current)
         )
 
     @classmethod
@@ -65,27 +66,30 @@ class Comparison:
         below = (F.col("base_through") - F.col("n")).alias("base_below")
         return ranked.where(F.col("base_total") > 0).select(*self.shared, "value", below, "base_through", "base_total")
 
-    def kolmogorov_smirnov(self, significance: float = SIGNIFICANCE) -> DataFrame:
-        """The largest gap between the two distribution functions, its p-value and whether that is significant.
+    def _against(self, points: DataFrame, base_figures: Callable[[], DataFrame]) -> DataFrame:
+        """Points of the current side with their running count, beside the base's figures at the same values."""
+        ranked, base = concurrently(
+            points.sparkSession, lambda: running_totals(points, self.keys, ["value", "n"], n="n"), base_figures
+        )
+        return lookup(ranked, base, [*self.shared, "value"])
 
-        The current function is flat between its own values, so the gap peaks at one of them or just before.
-        """
-        ranked = running_totals(self.current, self.keys, ["value"], n="n")
-        both = lookup(ranked, self._base_ranks(self.current), [*self.shared, "value"])
+    def _gaps(self, points: DataFrame, *more: Column) -> DataFrame:
+        """The current function is flat between its own values, so the gap peaks at one of them or just before."""
         n_current, n_base = F.col("n_total"), F.col("base_total")
         at = F.abs(F.col("n_through") / n_current - F.col("base_through") / n_base)
         before = F.abs((F.col("n_through") - F.col("n")) / n_current - F.col("base_below") / n_base)
+        sizes = [F.max(n_base).alias("n_base"), F.max(n_current).alias("n_current")]
         return (
-            both.groupBy(*self.keys)
-            .agg(
-                F.max(n_base).alias("n_base"),
-                F.max(n_current).alias("n_current"),
-                F.max(F.greatest(at, before)).alias("statistic"),
-            )
+            self._against(points, lambda: self._base_ranks(points))
+            .groupBy(*self.keys)
+            .agg(*sizes, F.max(F.when(F.col("n") > 0, F.greatest(at, before))).alias("statistic"), *more)
             .withColumn("p_value", kolmogorov_tail(F.col("statistic"), F.col("n_base"), F.col("n_current")))
-            .withColumn("drift_detected", F.col("p_value") < significance)
         )
 
+    def kolmogorov_smirnov(self, significance: float = SIGNIFICANCE) -> DataFrame:
+        """The largest gap between the two distribution functions, its p-value and whether that is significant."""
+        return self._gaps(self.current).withColumn("drift_detected", F.col("p_value") < significance)
+
     def _combined_ranges(self) -> DataFrame:
         """Per key, the lowest value ``lo`` and the highest value ``hi`` of both sides together."""
         own = self.current.groupBy(*self.keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
@@ -97,13 +101,13 @@ class Comparison:
     def _cumulative_bins(self, bins: int) -> DataFrame:
         """The combined ranges with two arrays, ``base`` and ``current``, of how many values precede each bin."""
         keys, ranges = self.keys, materialize(self._combined_ranges())
-        inner_edges = [_edge(F.lit(number), bins) for number in range(1, bins)]
-        below = [F.sum(F.when(F.col("value") < edge, F.col("n")).otherwise(0)) for edge in inner_edges]
+        edges = inner_edges(bins)
+        below = [F.sum(F.when(F.col("value") < edge, F.col("n")).otherwise(0)) for edge in edges]
         counts = F.array(F.lit(0), *below, F.sum("n")).alias("current")
         bounds = [F.max(bound).alias(bound) for bound in ("lo", "hi")]
         current = self.current.join(ranges, keys).groupBy(*keys).agg(*bounds, counts)
 
-        points = ranges.select(*keys, F.explode(F.array(*inner_edges)).alias("value"))
+        points = ranges.select(*keys, F.explode(F.array(*edges)).alias("value"))
         ranks = F.concat(F.array(F.lit(0)), F.sort_array(F.collect_list("base_below")), F.array(F.max("base_total")))
         base = lookup(points, self._base_ranks(points), [*self.shared, "value"]).groupBy(*keys).agg(ranks.alias("base"))
         return current.join(base, keys)
@@ -122,50 +126,57 @@ class Comparison:
 
     def stability_index(self, bins: int = BINS) -> DataFrame:
         """``psi``, the Population Stability Index over the bins of ``histogram``."""
+        return self._cumulative_bins(bins).select(*self.keys, stability(bins).alias("psi"))
 
-        def add_bin(so_far: Column, number: Column) -> Column:
-            base, current = (_bin_share(side, number) + _SHARE_FLOOR for side in SIDES)
-            return so_far + (current - base) * F.log(current / base)
+    def tests(self, bins: int = BINS) -> DataFrame:
+        """The figures of ``kolmogorov_smirnov`` and ``stability_index`` side by side, for a ``verdict``.
 
-        psi = F.aggregate(F.sequence(F.lit(0), F.lit(bins - 1)), F.lit(0.0), add_bin)
-        return self._cumulative_bins(bins).select(*self.keys, psi.alias("psi"))
+        The bin edges join the current values as points of count 0, so one ranking of each side serves both.
+        """
+        edges = F.posexplode(F.array(*inner_edges(bins))).alias("edge", "value")
+        marks = self._combined_ranges().select(*self.keys, edges, F.lit(0).alias("n"))
+        points = self.current.withColumn("edge", F.lit(bins)).unionByName(materialize(marks))
 
-    def tests(self) -> DataFrame:
-        """The figures of ``kolmogorov_smirnov`` and ``stability_index`` side by side, for a ``verdict``."""
-        gaps, indexes = concurrently(
-            self.base.sparkSession,
-            lambda: materialize(self.kolmogorov_smirnov().drop("drift_detected")),
-            lambda: materialize(self.stability_index()),
-        )
-        return gaps.join(indexes, self.keys)
+        def preceding(side: str, below: str, total: str) -> Column:
+            at_edges = [F.expr(f"max(IF(edge = {edge}, {below}, 0))") for edge in range(bins - 1)]
+            return F.array(F.lit(0), *at_edges, F.max(total)).alias(side)
+
+        counts = [preceding("base", "base_below", "base_total"), preceding("current", "n_through", "n_total")]
+        return self._gaps(points, *counts).withColumn("psi", stability(bins)).drop(*SIDES)
 
     def wasserstein(self, threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
         """The area between the two distribution functions, also in units of the base's deviation.
 
         It equals the area between the quantile functions. A current value covers a stretch of base ranks, and the
         base's quantile function crosses the value at most once in it. So the stretch's area follows from the sums of
-        the base's lowest values up to three ranks: its start, the crossing and its end.
+        the base's lowest values up to three ranks: its start, the crossing and its end. Those at the ends cancel
+        between neighbours on the same side of the base, and the few that remain are read off the sorted base.
         """
-        level, start, end, crossing = F.col("centred"), F.col("start"), F.col("end"), F.col("base_through")
-        base, n_base = materialize(self._base_masses()), F.col("base_total").cast("double")
-        ranked = running_totals(self.current, self.keys, ["value"], n="n")
-        stretches = ranked.join(base.drop("n"), [*self.shared, "value"]).withColumns(
-            {
-                "start": (F.col("n_through") - F.col("n")) * n_base / F.col("n_total"),
-                "end": F.least(n_base, F.col("n_through") * n_base / F.col("n_total")),
-            }
+        start, end, crossing, n_base = F.col("start"), F.col("end"), F.col("base_through"), F.col("base_total")
+        masses = cache(lambda: materialize(self._base_masses()))
+        ranks = {"start": F.col("n_through") - F.col("n"), "end": F.col("n_through")}
+        stretches = self._against(self.current, lambda: masses().drop("n")).withColumns(
+            {name: F.least(n_base, own * n_base.cast("double") / F.col("n_total")) for name, own in ranks.items()}
         )
-        for rank in ("start", "end"):
-            stretches = _with_mass_up_to(stretches, rank, base, self.shared)
-        under = level * (crossing - start) - (F.col("mass_through") - F.col("start_mass"))
-        over = F.col("end_mass") - F.col("mass_through") - level * (end - crossing)
-        one_sided = F.abs(F.col("end_mass") - F.col("start_mass") - level * (end - start))
-        area = F.when(crossing.between(start, end), under + over).otherwise(one_sided)
-        distance = F.greatest(F.lit(0.0), F.sum(area) / F.max(n_base))
-        scale = F.greatest(F.lit(_SMALLEST_SCALE), F.sqrt(F.max("squares_total") / F.max(n_base)))
+        known = F.col("centred") * (2 * F.least(F.greatest(crossing, start), end) - start - end)
+        known -= F.when(crossing.between(start, end), 2 * F.col("mass_through")).otherwise(0)
+        terms = [
+            (F.lit(0.0), F.lit(0), known),
+            (start, F.when(crossing < start, -1).otherwise(1), F.lit(0.0)),
+            (end, F.when(crossing > end, -1).otherwise(1), F.lit(0.0)),
+        ]
+        sizes = ["base_total", "squares_total"]
+        wanted = (
+            stretches.select(*self.keys, *sizes, F.stack(F.lit(3), *chain(*terms)).alias("rank", "times", "known"))
+            .groupBy(*self.keys, "rank")
+            .agg(F.expr("sum(times) AS times"), F.expr("sum(known) AS known"), *[F.max(n).alias(n) for n in sizes])
+            .where("times <> 0 OR rank = 0")
+        )
+        distance = F.greatest(F.lit(0.0), F.sum(F.expr("known + times * mass")) / F.max(n_base))
         return (
-            stretches.groupBy(*self.keys)
-            .agg(distance.alias("distance"), (distance / scale).alias("statistic"))
+            _with_mass_up_to_rank(materialize(wanted), masses(), self.shared)
+            .groupBy(*self.keys)
+            .agg(distance.alias("distance"), in_deviations(distance, F.max("squares_total") / F.max(n_base)))
             .withColumn("drift_detected", F.col("statistic") >= threshold)
         )
 
@@ -182,6 +193,11 @@ def _edge(number: Column, bins: int) -> Column:
     return number * ((F.col("hi") - F.col("lo")) / bins) + F.col("lo")
 
 
+def inner_edges(bins: int) -> list[Column]:
+    """The edges between equal bins from ``lo`` to ``hi``."""
+    return [_edge(F.lit(number), bins) for number in range(1, bins)]
+
+
 def _bin_count(side: str, number: Column) -> Column:
     return F.col(side)[number + 1] - F.col(side)[number]
 
@@ -190,31 +206,31 @@ def _bin_share(side: str, number: Column) -> Column:
     return _bin_count(side, number) / F.element_at(side, -1)
 
 
-def _with_mass_up_to(rows: DataFrame, rank: str, base: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Add ``<rank>_mass``, the sum of the base's lowest values up to a fractional rank.
+def stability(bins: int) -> Column:
+    """The Population Stability Index from two arrays, ``base`` and ``current``, of the values before each edge."""
+
+    def add_bin(so_far: Column, number: Column) -> Column:
+        base, current = (_bin_share(side, number) + _SHARE_FLOOR for side in SIDES)
+        return so_far + (current - base) * F.log(current / base)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(bins - 1)), F.lit(0.0), add_bin)
+
+
+def in_deviations(distance: Column, variance: Column) -> Column:
+    return (distance / F.greatest(F.lit(_SMALLEST_SCALE), F.sqrt(variance))).alias("statistic")
 
-    Finding the value that covers a rank is a range join. Listing each value under the pages of ranks that it touches
-    turns it into an equi-join with at most a page of candidates per row.
+
+def _with_mass_up_to_rank(wanted: DataFrame, base: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """Add ``mass``, the sum of the base's lowest values up to a fractional ``rank``.
+
+    The wanted ranks are sorted in among those at which the base's values begin, and each value is carried forward
+    over the ranks that it covers. A value takes one row, however often it is tied.
     """
-    first, last = F.col("base_through") - F.col("n") + 1, F.col("base_through")
-    pages = base.where(F.col("n") > 0).select(
-        *shared,
-        F.explode(F.sequence(F.floor(first / _PAGE_RANKS), F.floor(last / _PAGE_RANKS))).alias("page"),
-        first.alias("first_rank"),
-        last.alias("last_rank"),
-        F.col("centred").alias("step"),
-        F.col("mass_through").alias("last_mass"),
-    )
-    whole_rank = F.greatest(F.ceil(rank), F.lit(1))
-    return (
-        rows.withColumn("page", F.floor(whole_rank / _PAGE_RANKS))
-        .join(pages, [*shared, "page"])
-        .where(whole_rank.between(F.col("first_rank"), F.col("last_rank")))
-        .select(
-            *rows.columns,
-            (F.col("last_mass") - (F.col("last_rank") - F.col(rank)) * F.col("step")).alias(f"{rank}_mass"),
-        )
-    )
+    rank = (F.col("base_through") - F.col("n")).cast("double").alias("rank")
+    step = F.struct("base_through", "mass_through", "centred").alias("step")
+    merged = wanted.unionByName(base.where("n > 0").select(*shared, rank, step), allowMissingColumns=True)
+    covered = running_max(merged, shared, ["rank", F.isnull("step")], "step", "cover").where("step IS NULL")
+    return covered.withColumn("mass", F.expr("cover.mass_through - (cover.base_through - rank) * cover.centred"))
 
 
 def stability_band(psi: Column) -> Column:
@@ -240,7 +256,7 @@ def verdict(
 
     ``tests`` comes from ``Comparison.tests``. ``cohorts`` lists what was compared, including cohorts without values.
     """
-    group = cohorts.columns
+    group, tests = cohorts.columns, materialize(tests)
     features = tests.select(
         *group,
         "feature",

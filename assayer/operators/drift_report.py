@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from assayer.functions.numeric import finite
+from assayer.functions.tails import kolmogorov_tail
 from assayer.operators.category_drift import CategoryComparison, proportion_test
 from assayer.operators.distributions import category_counts, value_counts
-from assayer.operators.drift import SIDES, Comparison
+from assayer.operators.drift import BINS, DISTANCE_THRESHOLD, SIDES, SIGNIFICANCE, in_deviations, inner_edges, stability
+from assayer.operators.ordering import running_totals
+from assayer.operators.skew import broadcast_if_small, widen
 from assayer.sources.scratch import concurrently, literal_table, materialize
 
 # Significance tests flag every tiny shift on a larger base than this, so distances take their place.
@@ -22,9 +26,10 @@ SMALL_BASE = 1000
 FEW_VALUES = 5
 DRIFTED_SHARE = 0.5
 
-_REPORT = """
-    feature string, n_base bigint, n_current bigint, test string, statistic double, drift_detected boolean,
-    drift_share double, dataset_drift boolean"""
+_OUTCOME = "n_base bigint, n_current bigint, test string, statistic double, drift_detected boolean"
+_OVERALL = "drift_share double, dataset_drift boolean"
+_REPORT = f"feature string, {_OUTCOME}, {_OVERALL}"
+_TABLE_REPORT = f"column_name string, status string, {_OUTCOME}, ks_statistic double, psi double, {_OVERALL}"
 
 
 def choose_test(numeric: bool, distinct_values: int, n_base: int) -> str:
@@ -41,13 +46,51 @@ def column_report(rows: DataFrame, is_base: Column, numerical: Sequence[str], ca
 
     Only one summary row per column is collected.
     """
-    spark, sided = rows.sparkSession, rows.withColumn("is_base", is_base)
+    results, overall = _findings(rows.withColumn("is_base", is_base), numerical, categorical)
+    return literal_table(rows.sparkSession, [result | overall for result in results], _REPORT)
+
+
+def table_report(base: DataFrame, current: DataFrame) -> DataFrame:
+    """Like ``column_report`` for any two tables, with a row for every column name of either and its ``status``.
+
+    Columns are matched by exact name, and tested if both are numeric, both text or both boolean. Numeric ones also
+    get their Kolmogorov-Smirnov statistic and stability index.
+    """
+    kinds = [{field.name: _kind(field.dataType) for field in side.schema} for side in (base, current)]
+    # Under plain names, because a column may be called anything.
+    plain = {name: f"c{place}" for place, name in enumerate(kinds[0] | kinds[1])}
+    shared = {name: kind for name, kind in kinds[0].items() if kind and kind == kinds[1].get(name)}
+    cells = [F.col(plain[name]).cast("double" if kind is NumericType else "string") for name, kind in shared.items()]
+    sides = [
+        side.toDF(*map(plain.get, side.columns)).select(F.lit(is_base).alias("is_base"), *cells)
+        for side, is_base in ((base, True), (current, False))
+    ]
+    numerical = [plain[name] for name, kind in shared.items() if kind is NumericType]
+    categorical = [plain[name] for name, kind in shared.items() if kind is not NumericType]
+    results, overall = _findings(widen(sides[0].union(sides[1])), numerical, categorical)
+    tested = {result["feature"]: result for result in results}
+
+    def status(name: str) -> str:
+        if name not in kinds[0] or name not in kinds[1]:
+            return "base_only" if name in kinds[0] else "current_only"
+        if name not in shared:
+            return "unsupported"
+        return "tested" if plain[name] in tested else "no_values"
+
+    rows = [{"column_name": name, "status": status(name), **tested.get(plain[name], {}), **overall} for name in plain]
+    return literal_table(base.sparkSession, rows, _TABLE_REPORT)
+
+
+def _kind(data_type: DataType) -> type | None:
+    return next((kind for kind in (NumericType, StringType, BooleanType) if isinstance(data_type, kind)), None)
+
+
+def _findings(sided: DataFrame, numerical: Sequence[str], categorical: Sequence[str]) -> tuple[list[dict], dict]:
     counters = [(value_counts, numerical), (category_counts, categorical)]
     parts = [partial(_test_columns, count(sided, ["is_base"], columns)) for count, columns in counters if columns]
-    results = list(chain(*concurrently(spark, *parts)))
+    results = list(chain(*concurrently(sided.sparkSession, *parts)))
     share = sum(result["drift_detected"] for result in results) / max(len(results), 1)
-    overall = {"drift_share": share, "dataset_drift": share >= DRIFTED_SHARE}
-    return literal_table(spark, [result | overall for result in results], _REPORT)
+    return results, {"drift_share": share, "dataset_drift": share >= DRIFTED_SHARE}
 
 
 def _test_columns(counts: DataFrame) -> list[dict]:
@@ -59,23 +102,62 @@ def _test_columns(counts: DataFrame) -> list[dict]:
             F.sum(F.when(~is_base, F.col("n")).otherwise(0)).alias("current"),
         )
     )
-    numeric, by_test = dict(counts.dtypes)["value"] == "double", defaultdict(dict)
-    for tally in _tallies(paired).collect():
-        by_test[choose_test(numeric, tally["values"], tally["n_base"])][tally["feature"]] = tally.asDict()
-
-    def run(test: str, columns: dict[str, dict]) -> list[dict]:
-        outcomes = _apply(test, paired.where(F.col("feature").isin(*columns))).collect()
-        return [columns[outcome["feature"]] | outcome.asDict() | {"test": test} for outcome in outcomes]
-
-    return list(chain(*concurrently(counts.sparkSession, *[partial(run, *choice) for choice in by_test.items()])))
+    numeric, by_test = dict(counts.dtypes)["value"] == "double", defaultdict(list)
+    extent = [F.min("value").alias("lo"), F.max("value").alias("hi"), F.expr("sum(value * base) AS base_sum")]
+    tallies = broadcast_if_small(_tallies(paired, *(extent if numeric else ())))
+    results = {tally["feature"]: tally.asDict() for tally in tallies.collect()}
+    for feature, result in results.items():
+        result["test"] = choose_test(numeric, result["values"], result["n_base"])
+        by_test[result["test"]].append(feature)
+
+    def run(test: str, features: list[str]) -> list[Row]:
+        return _apply(test, paired.where(F.col("feature").isin(*features))).collect()
+
+    actions = [partial(run, test, features) for test, features in by_test.items() if test not in ("ks", "wasserstein")]
+    if numeric:
+        actions.insert(0, lambda: _ordered_figures(paired, tallies).collect())
+    for outcome in chain(*concurrently(counts.sparkSession, *actions)):
+        results[outcome["feature"]] |= outcome.asDict()
+    return list(results.values())
+
+
+def _ordered_figures(paired: DataFrame, tallies: DataFrame) -> DataFrame:
+    """All that depends on the order of the values, from one running sum over both sides.
+
+    ``statistic`` and ``drift_detected`` are those of the test that suits a continuous column. The area between the
+    distribution functions is summed by parts, which spares it the neighbouring value.
+    """
+    steps = running_totals(paired, ["feature"], ["value"], base="base", current="current").join(tallies, "feature")
+    at = F.expr("abs(base_through / n_base - current_through / n_current)")
+    before = F.expr("abs((base_through - base) / n_base - (current_through - current) / n_current)")
+    centred, n_base, gap = F.expr("value - base_sum / n_base"), F.max("n_base"), F.max(at)
+    area = F.greatest(F.sum(centred * (before - at)), F.lit(0.0))
+
+    def preceding(side: str) -> Column:
+        below = [F.sum(F.when(F.col("value") < edge, F.col(side)).otherwise(0)) for edge in inner_edges(BINS)]
+        return F.array(F.lit(0), *below, F.sum(side)).alias(side)
+
+    figures = steps.groupBy("feature", "n_base", "n_current").agg(
+        gap.alias("ks_statistic"),
+        in_deviations(area, F.sum(centred * centred * F.col("base")) / n_base),
+        *map(preceding, SIDES),
+    )
+    gap, distance, large = F.col("ks_statistic"), F.col("statistic"), F.col("n_base") > SMALL_BASE
+    significant = kolmogorov_tail(gap, F.col("n_base"), F.col("n_current")) < SIGNIFICANCE
+    return figures.select(
+        *["feature", gap, stability(BINS).alias("psi")],
+        F.when(large, distance).otherwise(gap).alias("statistic"),
+        F.when(large, distance >= DISTANCE_THRESHOLD).otherwise(significant).alias("drift_detected"),
+    )
 
 
-def _tallies(paired: DataFrame) -> DataFrame:
+def _tallies(paired: DataFrame, *more: Column) -> DataFrame:
     """Per column that both sides have: its distinct values, each side's size and its count of the greatest value."""
     tallies = paired.groupBy("feature").agg(
         F.count("*").alias("values"),
         *[F.sum(side).alias(f"n_{side}") for side in SIDES],
         *[F.max_by(side, "value").alias(f"{side}_hits") for side in SIDES],
+        *more,
     )
     return tallies.where((F.col("n_base") > 0) & (F.col("n_current") > 0))
 
@@ -83,10 +165,6 @@ def _tallies(paired: DataFrame) -> DataFrame:
 def _apply(test: str, paired: DataFrame) -> DataFrame:
     sides = [paired.where(F.col(side) > 0).select("feature", "value", F.col(side).alias("n")) for side in SIDES]
     match test:
-        case "wasserstein":
-            return Comparison(*sides).wasserstein()
-        case "ks":
-            return Comparison(*sides).kolmogorov_smirnov()
         case "jensen_shannon":
             return CategoryComparison(*sides).jensen_shannon()
         case "chi_square":

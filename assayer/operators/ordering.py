@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.functions.numeric import or_default
@@ -74,6 +74,28 @@ def _sums_of_other_slices(rows: DataFrame, group: Sequence[str], amounts: Mappin
     return pieces.select(*group, SLICE, *others, reach.alias("_reach")).where(F.col("_reach") > 1)
 
 
+def running_max(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column | str, name: str
+) -> DataFrame:
+    """Add ``name``, the greatest value among the earlier rows of the group. Group columns must not be null.
+
+    With a struct that begins with the order, this carries the latest non-null value forward: an as-of join.
+    """
+    sliced = in_slices(rows, group, order)
+    piece, slices = [*group, SLICE], max(len(sliced.inputFiles()), 1)
+
+    def before(keys: Sequence[str], ordering: Sequence[Column | str]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+
+    carried = sliced.repartitionById(slices, SLICE).withColumn(name, F.max(value).over(before(piece, order)))
+    if slices > 1:
+        pieces = sliced.groupBy(*piece).agg(F.max(value).alias("_own"))
+        # Only the first group of a slice has rows in earlier ones.
+        earlier = pieces.select(*piece, F.max("_own").over(before(group, [SLICE])).alias("_earlier")).dropna()
+        carried = carried.join(F.broadcast(earlier), piece, "left").withColumn(name, F.greatest(name, "_earlier"))
+    return carried.select(*rows.columns, name)
+
+
 def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add ``lower`` and ``higher``: how many rows of the group have a lower and a higher value, which is not null."""
     ties = running_totals(rows.groupBy(*group, value).count(), group, [value], n="count")

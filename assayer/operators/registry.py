@@ -143,7 +143,8 @@ def replay_promotions(versions: DataFrame, metrics: DataFrame) -> DataFrame:
     champions = successors(scored.select(*key, "r2_score", "rmse"), ["model_name"], ["version"], holds_up)
     judged = versions.select(*key).join(champions.select(*key, F.lit(True).alias("promoted")), key, "left")
     reigns = with_last_marked(judged.fillna(False), ["model_name"], ["version"], "promoted", "version", "champion")
-    is_last = F.col("marked_through") == F.col("marked_total")
+    reigns = lookup(reigns, champions.groupBy("model_name").agg(F.max("version").alias("last")), "model_name", "left")
+    is_last = F.col("version") == F.col("last")
     final_stage = F.when(~F.col("promoted"), UNSTAGED).when(is_last, PRODUCTION).otherwise(ARCHIVED)
     return reigns.select(
         *key, F.col("champion").alias("champion_version"), "promoted", final_stage.alias("final_stage")

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.operators.ordering import running_totals
-from assayer.operators.skew import lookup
-from assayer.sources.scratch import materialize
+from assayer.functions.temporal import moment
+from assayer.operators.ordering import running_max, running_totals
+from assayer.sources.scratch import materialize, release
 
-STRETCH_ROWS = 20_000
+STRETCH_ROWS = 100_000
+
+_CHUNK_ROWS = 256
 
 
 def successors(
@@ -25,59 +27,78 @@ def successors(
     """The candidates that are accepted when each group is walked in order.
 
     The first is accepted, and after it each one for which ``replaces(candidate, holder)`` is true, the holder being
-    the last accepted. The rule must be transitive: whatever replaces a holder would have replaced all earlier ones.
+    the last accepted.
 
-    Each pass walks the next ``stretch_rows`` candidates of every group, so no task holds more than that. All later
-    candidates that cannot replace the holder so far are then discarded in parallel, which usually leaves few.
+    The groups are sorted once and cut into stretches of ``stretch_rows``, the most that a task holds. A pass walks
+    one stretch of every group and hands on only the holders. After a pass that accepts nothing, the next stretch in
+    which a holder can be replaced is searched for in parallel.
     """
     fields = [*order, *[column for column in candidates.columns if column not in (*group, *order)]]
-    waiting = running_totals(candidates, group, order, place=F.lit(1)).select(
-        *group, F.struct(*fields).alias("entry"), F.col("place_through").alias("place")
-    )
-    accepted = []
-    while True:
-        walked = materialize(
-            waiting.where(F.col("place") <= stretch_rows)
-            .groupBy(*group)
-            .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-            .select(*group, _walk(F.col("entries"), replaces).alias("holders"), F.size("entries").alias("walked"))
-        )
-        accepted.append(walked.select(*group, F.inline("holders")))
-        unfinished = walked.where(F.col("walked") == stretch_rows)
-        if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, accepted)
-        holders = unfinished.select(*group, F.element_at("holders", -1).alias("holder"))
-        remaining = (
-            lookup(waiting.where(F.col("place") > stretch_rows), holders, group)
-            .where(replaces(F.col("entry"), F.col("holder")))
-            .select(*group, "entry")
-        )
-        waiting = running_totals(remaining, group, ["entry"], place=F.lit(1)).select(
-            *group, "entry", F.col("place_through").alias("place")
-        )
+    number = F.expr(f"(place_through - 1) DIV {stretch_rows}").alias("stretch")
+    numbered = running_totals(candidates, group, order, place=F.lit(1))
+    waiting = materialize(numbered.select(*group, number, F.struct(*fields).alias("entry")))
+    last, stretch, walks = waiting.agg(F.max("stretch")).first()[0] or 0, 0, []
+    holders = waiting.limit(0).select(*group, F.col("entry").alias("holder"))
+    while stretch is not None and stretch <= last:
+        entries = F.sort_array(F.collect_list("entry")).alias("entries")
+        due = waiting.where(F.col("stretch") == stretch).groupBy(*group).agg(entries).join(holders, list(group), "left")
+        walked = materialize(due.select(*group, "holder", _walk(F.col("entries"), replaces).alias("accepted")))
+        holders = walked.select(*group, _last(F.col("accepted"), F.col("holder")).alias("holder"))
+        walks.append(walked.select(*group, F.inline("accepted")))
+        stretch += 1
+        if stretch <= last and walks[-1].isEmpty():
+            later = waiting.where(F.col("stretch") >= stretch).join(holders, list(group))
+            stretch = later.where(replaces(F.col("entry"), F.col("holder"))).agg(F.min("stretch")).first()[0]
+    return reduce(DataFrame.unionByName, walks)
+
+
+def _last(accepted: Column, holder: Column) -> Column:
+    return F.coalesce(F.try_element_at(accepted, F.lit(-1)), holder)
 
 
 def _walk(entries: Column, replaces: Callable[[Column, Column], Column]) -> Column:
-    return F.aggregate(
-        F.slice(entries, 2, F.size(entries)),
-        F.slice(entries, 1, 1),
-        lambda holders, entry: F.when(
-            replaces(entry, F.element_at(holders, -1)), F.concat(holders, F.array(entry))
-        ).otherwise(holders),
-    )
+    """The accepted entries. An array is copied whenever it grows, so they are gathered a chunk at a time."""
+    nothing = F.slice(entries, 1, 0)
+
+    def add_chunk(earlier: Column, start: Column) -> Column:
+        def add(own: Column, entry: Column) -> Column:
+            holder = _last(own, _last(earlier, F.col("holder")))
+            return F.when(holder.isNull() | replaces(entry, holder), F.concat(own, F.array(entry))).otherwise(own)
+
+        return F.concat(earlier, F.aggregate(F.slice(entries, start, _CHUNK_ROWS), nothing, add))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(entries), F.lit(_CHUNK_ROWS)), nothing, add_chunk)
+
+
+def spaced_out(rows: DataFrame, group: Sequence[str], time: str, gap: Column) -> DataFrame:
+    """The times that a rate limit lets through: each group's first, and then each first a positive ``gap`` later.
+
+    One as-of join links every time to the next that it lets through. The links are then followed by doubling, so n
+    accepted times take log n passes, and no pass walks a group.
+    """
+    key, times = [*group, time], materialize(rows.select(*group, time).distinct())
+    events = times.select(*key, F.posexplode(F.array(F.col(time) + gap, time)).alias("is_own", "at"))
+    # Sorted backwards, so the nearest is the one with the greatest negated time.
+    offer = F.when(F.col("is_own") == 1, F.struct(moment("1970-01-01") - F.col(time), time))
+    linked = running_max(events, group, [F.desc("at"), F.desc("is_own")], offer, "next").where("is_own = 0")
+    jumps = materialize(linked.select(*key, F.col("next")[time].alias("next")).dropna(subset="next"))
+    reached = [materialize(times.groupBy(*group).agg(F.min(time).alias(time)))]
+    while True:
+        known = reduce(DataFrame.unionByName, reached)
+        reached.append(materialize(known.join(jumps, key).select(*group, F.col("next").alias(time))))
+        if reached[-1].isEmpty():
+            return known
+        shorter, onward = jumps, jumps.toDF(*group, "next", "further")
+        jumps = materialize(jumps.join(onward, [*group, "next"]).select(*key, F.col("further").alias("next")))
+        release(shorter)
 
 
 def with_last_marked(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], marked: str, value: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the ``value`` of the nearest earlier row of the group for which column ``marked`` is true.
-
-    Also adds ``marked_through`` and ``marked_total``, the marked rows up to this one and in the whole group.
-    """
-    counted = materialize(running_totals(rows, group, order, marked=F.col(marked).cast("bigint")))
-    marks = counted.where(marked).select(*group, F.col("marked_through").alias("_mark"), F.col(value).alias(name))
-    earlier = counted.withColumn("_mark", F.col("marked_through") - F.col(marked).cast("bigint"))
-    return lookup(earlier, marks, [*group, "_mark"], "left").drop("_mark")
+    """Add ``name``: the ``value`` of the nearest earlier row of the group for which column ``marked`` is true."""
+    mark = F.when(F.col(marked), F.struct(*order, F.col(value).alias("_value")))
+    return running_max(rows, group, order, mark, name).withColumn(name, F.col(name)["_value"])
 
 
 def latest_before(questions: DataFrame, facts: DataFrame, key: str, group: Sequence[str], value: str) -> DataFrame:
@@ -86,7 +107,6 @@ def latest_before(questions: DataFrame, facts: DataFrame, key: str, group: Seque
     Both sides give their time in a column ``at``. Of simultaneous facts the highest value counts.
     """
     known = facts.dropna(subset="at").groupBy(*group, "at").agg(F.max(value).alias("_fact"))
-    asked = questions.select(key, *group, "at", F.lit(False).alias("_known"))
-    timeline = asked.unionByName(known.withColumn("_known", F.lit(True)), allowMissingColumns=True)
-    answered = with_last_marked(timeline, group, ["at", F.desc("_known"), key], "_known", "_fact", value)
+    both = questions.select(key, *group, "at").unionByName(known, allowMissingColumns=True)
+    answered = with_last_marked(both.withColumn("_known", F.isnull(key)), group, ["at", key], "_known", "_fact", value)
     return answered.where(~F.col("_known")).select(key, value)

@@ -12,7 +12,7 @@ from assayer.operators.datasets import LATEST
 from assayer.operators.drift import PSI_SIGNIFICANT
 from assayer.operators.scoring_requests import distinct_requests, set_aside
 from assayer.operators.skew import lookup
-from assayer.operators.succession import latest_before, successors, with_last_marked
+from assayer.operators.succession import latest_before, spaced_out, with_last_marked
 from assayer.sources.scratch import concurrently, materialize
 
 TRAINING_TRIGGER = "/trigger/training"
@@ -123,18 +123,17 @@ def throttle(triggers: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataFrame:
     """Decide a backlog of valid triggers in order, where every one that is granted restarts its model's clock.
 
     A forced trigger is granted whatever came before, so forced triggers cut a model's backlog into stretches that
-    can be decided independently. Only the triggers that come a quiet period after the cut need to be walked.
+    can be decided independently. Only the triggers that come a quiet period after the cut are in question.
     """
     order = ["received_at", "request_id"]
     backlog = materialize(triggers.select("model_name", *order, "force_training"))
     cut = with_last_marked(backlog, ["model_name"], order, "force_training", "received_at", "forced_at")
-    undecided = cut.where(~F.col("force_training") & _is_due(F.col("forced_at"), F.col("received_at"), quiet_hours))
-    granted = successors(
-        undecided.select("model_name", "marked_through", *order),
-        ["model_name", "marked_through"],
-        order,
-        lambda trigger, last: _is_due(last["received_at"], trigger["received_at"], quiet_hours),
-    )
+    due = ~F.col("force_training") & _is_due(F.col("forced_at"), F.col("received_at"), quiet_hours)
+    granted = materialize(cut.where(due).select(F.struct("model_name", "forced_at").alias("stretch"), *order))
+    if quiet_hours > 0:
+        times = spaced_out(granted, ["stretch"], "received_at", span(hours=quiet_hours))
+        firsts = granted.groupBy(*times.columns).agg(F.min("request_id").alias("request_id"))
+        granted = firsts.join(times, times.columns)
     decided = backlog.join(granted.select("request_id", F.lit(True).alias("due")), "request_id", "left").select(
         "model_name", *order, (F.col("force_training") | holds("due")).alias("granted")
     )

@@ -29,6 +29,13 @@ def baseline_and_rest(workspace: Workspace, baseline: DatasetVersion) -> tuple[D
     return samples.where(in_baseline), samples.where(~in_baseline)
 
 
+def given_table(workspace: Workspace, table: DataFrame | str) -> DataFrame:
+    """A table that was passed as a DataFrame, by its name in the workspace, or as the path of Parquet data."""
+    if isinstance(table, DataFrame):
+        return table
+    return workspace.spark.read.parquet(table) if "/" in table else workspace.table(table)
+
+
 def pending_calls(workspace: Workspace, op: str, *arguments: str) -> DataFrame:
     """The distinct calls to one operation that no earlier job has applied."""
     calls = tracking.calls_to(workspace.table("tracker_calls"), op, *arguments)

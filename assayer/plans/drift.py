@@ -9,15 +9,22 @@ from assayer.functions.numeric import holds, or_default
 from assayer.functions.temporal import week_start
 from assayer.operators import drift, triggers
 from assayer.operators.category_drift import CategoryComparison, compare_proportions
-from assayer.operators.datasets import find_dataset, named_versions
+from assayer.operators.datasets import find_dataset, fingerprint, is_dataset, named_versions
 from assayer.operators.distributions import category_counts
 from assayer.operators.drift import BINS, DISTANCE_THRESHOLD, PSI_SIGNIFICANT, SIGNIFICANCE, Comparison
-from assayer.operators.drift_report import column_report, estimate_gaps
+from assayer.operators.drift_report import column_report, estimate_gaps, table_report
 from assayer.operators.registry import PRODUCTION
 from assayer.operators.skew import lookup
 from assayer.operators.split import in_base
-from assayer.plans.common import DatasetVersion, baseline_and_rest, drift_records, rejected_requests, spread
-from assayer.sources.scratch import materialize
+from assayer.plans.common import (
+    DatasetVersion,
+    baseline_and_rest,
+    drift_records,
+    given_table,
+    rejected_requests,
+    spread,
+)
+from assayer.sources.scratch import concurrently, materialize
 from assayer.sources.workspace import Replace, Workspace
 from assayer.spec import BASELINE, LAB
 
@@ -31,6 +38,12 @@ def _categories(base: DataFrame, rest: DataFrame) -> CategoryComparison:
     return CategoryComparison(category_counts(base, [], columns), category_counts(rest, ["dataset_id"], columns))
 
 
+def _contents(samples: DataFrame) -> DataFrame:
+    """Each dataset named together with its ``content``, so that a finding on changed data is logged as a new one."""
+    name = F.format_string("dataset %d (%.16s)", "dataset_id", fingerprint(samples, LAB.measures, hashes=1))
+    return materialize(samples.groupBy("dataset_id").agg(name.alias("content")))
+
+
 def drift_verdict(
     spark: SparkSession,
     data_dir: str,
@@ -47,11 +60,14 @@ def drift_verdict(
     shift is significant; ``min_gap`` then keeps measures whose statistic is below it from being flagged.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    base, rest = baseline_and_rest(workspace, baseline)
-    tests, datasets = _measures(base, rest).tests(), rest.select("dataset_id").distinct()
-    evidence = materialize(drift.verdict(tests, datasets, significance, psi_threshold, min_gap))
-    source = F.format_string("dataset %d against %s %s", "dataset_id", *map(F.lit, baseline))
-    workspace.publish(**drift_records(evidence, source))
+    samples, base_id = workspace.table("lab_samples"), find_dataset(workspace.table("dataset_versions"), *baseline)
+    sides = samples.where(is_dataset(base_id)), samples.where(~is_dataset(base_id))
+    tests, contents = concurrently(spark, lambda: _measures(*sides).tests(), lambda: _contents(samples))
+    datasets = contents.where(~is_dataset(base_id))
+    evidence = materialize(drift.verdict(tests, datasets.select("dataset_id"), significance, psi_threshold, min_gap))
+    against = contents.where(is_dataset(base_id)).agg(or_default(F.max("content"), "no baseline")).scalar()
+    source = F.concat_ws(" against ", "content", against)
+    workspace.publish(**drift_records(evidence.join(datasets, "dataset_id"), source))
     return evidence
 
 
@@ -175,6 +191,24 @@ def dashboard_drift_report(
     return report
 
 
+def table_drift(
+    spark: SparkSession,
+    data_dir: str | None,
+    store_dir: str | None = None,
+    *,
+    base: DataFrame | str,
+    current: DataFrame | str,
+) -> DataFrame:
+    """Compare any two tables over the columns that they share, and list the others.
+
+    Each is a DataFrame, the name of an exported or stored table, or the path of Parquet data.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    report = table_report(given_table(workspace, base), given_table(workspace, current))
+    workspace.publish(table_drift_report=Replace(report))
+    return report
+
+
 def requested_dataset_checks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, baseline: DatasetVersion = BASELINE
 ) -> DataFrame:
@@ -189,9 +223,11 @@ def requested_dataset_checks(
     )
     tests = lookup(found.join(pairs, pair), comparison.tests(), ["larger", "smaller"])
     evidence = materialize(drift.verdict(tests, found, psi_threshold=F.col("threshold")))
-    source = F.format_string("request %d, dataset %d against dataset %d", "request_id", *pair)
+    contents = _contents(workspace.table("lab_samples"))
+    named = evidence.join(contents, "dataset_id", "left").join(contents.toDF("reference_id", "other"), pair[1], "left")
+    source = F.format_string("request %d, %s against %s", "request_id", "content", "other")
     workspace.publish(
-        **drift_records(evidence, source),
+        **drift_records(named, source),
         rejected_requests=rejected_requests(triggers.malformed(requests, triggers.DATASET_CHECK_TRIGGER)),
     )
     answers = drift.verdict_summary(evidence, ["request_id"])

@@ -14,7 +14,7 @@ from assayer.plans import drift
 from assayer.sources.scratch import literal_table
 from assayer.sources.workspace import Workspace
 from assayer.spec import LAB
-from tests.support import export, rows_of, run_sql
+from tests.support import assert_same, at, export, rows_of, run_sql, write_part
 
 RANDOM = np.random.default_rng(7)
 TENTHS = [number / 10 for number in range(11)]
@@ -66,6 +66,55 @@ def test_wasserstein_equals_numpy(comparison):
     assert found["shifted"]["distance"] == pytest.approx(2)
 
 
+def test_wasserstein_with_a_value_tied_a_trillion_times(spark):
+    schema = "feature string, value double, n bigint"
+    base = literal_table(spark, [("f", 5.0, 3 * 10**12), ("f", 7.0, 10**12)], schema)
+    current = literal_table(spark, [("f", 4.0, 1), ("f", 6.0, 1)], schema)
+    assert rows_of(Comparison(base, current).wasserstein()) == [pytest.approx(("f", 1, 1 / math.sqrt(0.75), True))]
+
+
+def test_one_ranking_gives_the_figures_of_both_tests(comparison):
+    apart = comparison.kolmogorov_smirnov().drop("drift_detected").join(comparison.stability_index(), "feature")
+    assert_same(comparison.tests(), apart)
+
+
+def test_any_two_tables_are_compared_over_their_shared_columns(spark, store):
+    base = literal_table(
+        spark,
+        [(n, n % 2, "a", n < 4, None, 1, at(), 0) for n in range(8)],
+        "`x.y` int, `X.Y` int, value string, is_base boolean, blank double, mixed int, day timestamp_ntz, old int",
+    )
+    current = literal_table(
+        spark,
+        [(0, at(), "1", math.nan, True, "b", n % 2, n + 4.0) for n in range(8)],
+        "new int, day timestamp_ntz, mixed string, blank double, is_base boolean, value string, `X.Y` int, `x.y` float",
+    )
+    report = drift.table_drift(spark, None, store, base=base, current=current)
+    assert rows_of(report, "column_name", "status", "test", "drift_detected", "ks_statistic") == [
+        ("X.Y", "tested", "proportion", False, 0),
+        ("blank", "no_values", None, None, None),
+        ("day", "unsupported", None, None, None),
+        ("is_base", "tested", "proportion", True, None),
+        ("mixed", "unsupported", None, None, None),
+        ("new", "current_only", None, None, None),
+        ("old", "base_only", None, None, None),
+        ("value", "tested", "proportion", True, None),
+        ("x.y", "tested", "ks", False, 0.5),
+    ]
+    written = Workspace(spark, None, store).table("table_drift_report")
+    assert set(rows_of(written, "drift_share", "dataset_drift")) == {(0.5, True)}
+    nothing_shared = drift.table_drift(spark, None, base=base.select("old"), current=current.select("new"))
+    assert rows_of(nothing_shared, "drift_share", "dataset_drift") == [(0, False)] * 2
+
+
+def test_two_large_tables_get_the_figures_of_the_single_tests(spark, comparison):
+    base, current = (literal_table(spark, zip(side), "continuous double") for side in SIDES["continuous"])
+    single = comparison.tests().withColumnRenamed("statistic", "ks_statistic").join(comparison.wasserstein(), "feature")
+    figures = ["n_base", "n_current", "statistic", "drift_detected", "ks_statistic", "psi"]
+    report = drift.table_drift(spark, None, base=base, current=current)
+    assert_same(report.select(*figures), single.where("feature = 'continuous'").select(*figures))
+
+
 def test_histograms_equal_numpy(comparison):
     found = rows_of(comparison.histogram(), "feature", "bin", "base_count", "current_count")
     for name, sides in SIDES.items():
@@ -139,6 +188,22 @@ def test_the_verdict_is_logged_once(spark, small_dir, store):
     assert workspace.table("retraining_requests").count() == drifted.count()
 
 
+def test_a_verdict_on_changed_data_is_logged_anew(spark, tmp_path, store):
+    def samples(dataset_id: int, keys: range, alcohol: float) -> list[dict]:
+        return [{"sample_id": key, "dataset_id": dataset_id, "alcohol": alcohol} for key in keys]
+
+    register = [{"dataset_id": 1, "dataset_name": "core", "dataset_version": "v1.0"}]
+    rows = [*samples(1, range(50), 9), *samples(2, range(50, 60), 9)]
+    data_dir = export(tmp_path / "data", lab_samples=rows, dataset_versions=register)
+    drift.drift_verdict(spark, data_dir, store)
+    write_part(tmp_path / "data", "lab_samples", samples(2, range(60, 100), 12))
+    drift.drift_verdict(spark, data_dir, store)
+    workspace = Workspace(spark, data_dir, store)
+    events = workspace.table("data_drift_events").where("feature_name = 'alcohol'")
+    assert rows_of(events, "drift_score", "drift_detected") == [(0, False), (0.8, True)]
+    assert (workspace.table("retraining_requests").count(), workspace.table("alerts").count()) == (1, 2)
+
+
 def test_baseline_and_thresholds_are_arguments(spark, untidy_dir):
     evidence = drift.drift_verdict(spark, untidy_dir, baseline=("core", "v2.0"), significance=0.0, psi_threshold=100)
     datasets = dict(rows_of(evidence, "dataset_id", "retrain"))

@@ -1,3 +1,10 @@
 """Validation, drift detection, training and model tracking for tabular data on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they need, so the package does not have to be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

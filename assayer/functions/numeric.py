@@ -73,11 +73,14 @@ def four_decimals(value: Column) -> Column:
     Spark's formatting looks at the shortest decimal spelling, and so takes 0.35985 up although the double lies just
     below the tie. Splitting the value in two halves (Dekker 1971) gives its exact distance from the tie.
     """
-    size = F.abs(value)
+    whole = F.abs(value) - F.abs(value) % 1
+    size = F.abs(value) - whole
     spread = size * (2**27 + 1)
     upper_half = spread - (spread - size)
     steps = F.floor(size * 1e4)
     past_tie = (upper_half * 1e4 - (steps + 0.5)) + (size - upper_half) * 1e4
     goes_up = (past_tie > 0) | ((past_tie == 0) & (steps % 2 == 1))
-    nearest = F.signum(value) * (steps + goes_up.cast("int")) / 1e4
-    return F.format_string("%.4f", F.when(size < 1e11, nearest).otherwise(value))
+    rounded = steps + goes_up.cast("int")
+    sign = F.when(F.startswith(value.cast("string"), F.lit("-")), "-").otherwise("")
+    exact = F.format_string("%s%d.%04d", sign, whole.try_cast("bigint") + F.floor(rounded / 10_000), rounded % 10_000)
+    return F.when(whole < 2.0**62, exact).otherwise(F.format_string("%.4f", value))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from assayer.functions.numeric import all_finite
 from assayer.sources.filesystem import Folder
+from assayer.sources.scratch import write_folder
 from assayer.spec import FeatureSpec
 
-DESCRIPTION = "model.json"
+DESCRIPTION, TRAINING_KEYS = "model.json", "training_keys"
 TRIALS = "grid_index int, fold int, squared_error double, fit_seconds double"
 
 
@@ -39,8 +40,13 @@ class Model(ABC):
     def read(cls, spark: SparkSession, path: str, description: dict) -> Self:
         """The model that ``write`` left at the path."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model at an unused path. The description comes last, so a half-written model cannot be loaded."""
+    def save(self, spark: SparkSession, path: str, training_keys: DataFrame | None = None) -> None:
+        """Store the model at an unused path, with the keys of its training rows if they are given.
+
+        The description comes last, so a half-written model cannot be loaded.
+        """
+        if training_keys is not None:
+            write_folder(training_keys, f"{path}/{TRAINING_KEYS}")
         description = {"kind": self.kind, **self.write(spark, path)}
         Folder(spark, path).write(DESCRIPTION, json.dumps(description))
 

@@ -17,6 +17,7 @@ ALERT_TYPES = {
     "failed": ("error", "Model Training FAILED: "),
     "deployed": ("info", "New Model Deployed: "),
     "not_improved": ("warning", "Model Did Not Improve: "),
+    "failed_live": ("error", "Model Failed In Production: "),
     "drift": ("warning", "Data Drift Detected: "),
 }
 # An alert is stored once per type, subject and the thing that it is about.
@@ -81,15 +82,26 @@ def deployments(promoted: DataFrame) -> DataFrame:
     return _as_rows(promoted, alert("deployed", F.format_string("version %d", "version"), "model_name", message))
 
 
-def no_improvement(comparisons: DataFrame) -> DataFrame:
-    """A warning for each of the given comparisons, whose candidates stay out of production."""
+def no_improvement(setbacks: DataFrame) -> DataFrame:
+    """A warning for each row of ``registry.comparisons`` whose candidate stays out of production."""
+    return _as_rows(setbacks, not_improved())
+
+
+def not_improved() -> Column:
+    runs = [or_default(run, "(none)") for run in ("new_run_id", "baseline_run_id")]
+    opening = F.format_string("Run %s did not improve on run %s, which stays in production.", *runs)
+    about = F.coalesce("new_run_id", F.format_string("version %d", "candidate_version"))
+    return alert("not_improved", about, "model_name", F.concat_ws("\n", opening, "comparison"))
+
+
+def live_failures(report: DataFrame) -> DataFrame:
+    """An alert for each production version that failed on live traffic."""
     message = F.format_string(
-        "Run %s did not improve on run %s, which stays in production. R²: %s against %s.",
-        "new_run_id",
-        "baseline_run_id",
-        *[or_default(F.format_number(score, 4), "none") for score in ("new_metric_value", "baseline_metric_value")],
+        "Version %d failed with %d errors in %d predictions and an R² of %s. Version %d serves now.",
+        *["version", "error_count", "prediction_count", or_default(F.format_number("r2_score", 4), "none")],
+        "serving_version",
     )
-    return _as_rows(comparisons, alert("not_improved", "new_run_id", "model_name", message))
+    return _as_rows(report, alert("failed_live", F.format_string("version %d", "version"), "model_name", message))
 
 
 def failures(runs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.numeric import holds, or_default
+from assayer.functions.numeric import four_decimals, holds, or_default
 from assayer.operators.history import current_metrics, metrics_by_run
 from assayer.operators.ordering import running_totals
 from assayer.operators.skew import lookup
@@ -132,6 +132,20 @@ def side_by_side(pairs: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def comparisons(pairs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The runs of both sides of each contest, and as ``comparison`` a line for each metric of ``side_by_side``."""
+    values = [four_decimals(F.col(side)) for side in ("new_value", "baseline_value")]
+    line = F.struct("metric_name", F.format_string("%s: New=%s, Baseline=%s", "metric_name", *values).alias("line"))
+    lines = side_by_side(pairs, metrics).groupBy("model_name").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    return pairs.join(lines, "model_name", "left").select(
+        "model_name",
+        F.col("candidate.version").alias("candidate_version"),
+        F.col("candidate.run_id").alias("new_run_id"),
+        F.col("incumbent.run_id").alias("baseline_run_id"),
+        F.coalesce("lines.line", F.array()).alias("comparison"),
+    )
+
+
 def replay_promotions(versions: DataFrame, metrics: DataFrame) -> DataFrame:
     """Pass each model's versions through the gate in rising order, whatever stages they have now."""
 

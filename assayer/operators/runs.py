@@ -47,7 +47,7 @@ def digest(calls: DataFrame) -> DataFrame:
 
 def combine(digests: DataFrame) -> DataFrame:
     """The digest of all calls from digests of some."""
-    latest = [F.max(name).alias(name) for name in digests.columns if name.startswith("last_")]
+    latest = [F.max(name).alias(name) for name in digests.columns if name not in ("run_id", "first_create")]
     return digests.groupBy("run_id").agg(F.min("first_create").alias("first_create"), *latest)
 
 
@@ -59,9 +59,11 @@ def _order(call: Column) -> Column:
 def merge(runs: DataFrame, digests: DataFrame) -> DataFrame:
     """The run table after the calls, with the ``action`` taken on each run.
 
-    Creating a run that exists only restarts it. Updates that come before a run exists are ignored.
+    Creating a run that exists only restarts it. Updates that come before a run exists are ignored. A run that
+    earlier calls have ``inserted``, as its digest says, is worked out again as if it were new.
     """
-    stored, first, restart, update = holds("_stored"), F.col("first_create"), F.col("last_create"), F.col("last_update")
+    stored = holds("_stored") & ~holds("inserted")
+    first, restart, update = F.col("first_create"), F.col("last_create"), F.col("last_update")
 
     def effective(name: str) -> Column:
         return F.when(stored | (_order(F.col(name)) > _order(first)), F.col(name))
@@ -71,7 +73,7 @@ def merge(runs: DataFrame, digests: DataFrame) -> DataFrame:
         "model_type": or_default(first["model_type"], DEFAULT_MODEL_TYPE),
         "training_start_time": first["called_at"],
         "created_at": first["called_at"],
-        "deployed": F.lit(False),
+        "deployed": holds("deployed"),
     }
     updated = {
         "deployed": holds(update["deployed"]),
@@ -84,7 +86,7 @@ def merge(runs: DataFrame, digests: DataFrame) -> DataFrame:
         "training_duration_seconds": F.col("last_duration.duration_seconds"),
         "deployment_stage": F.col("last_stage.stage"),
     }
-    action = F.when(~stored, "inserted").when(touched_at.isNotNull(), "updated").otherwise("unchanged")
+    action = F.when(F.isnull("_stored"), "inserted").when(touched_at.isNotNull(), "updated").otherwise("unchanged")
     return (
         runs.withColumn("_stored", F.lit(True))
         .join(digests, "run_id", "full")

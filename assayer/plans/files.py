@@ -69,12 +69,14 @@ def import_files(
 ) -> DataFrame:
     """Register every loadable file as a version of a dataset, named after the file, and add its rows to the samples.
 
-    Takes the files of a folder, or else the table of incoming files. One that is already registered is passed over.
-    Returns the new versions.
+    Takes the files of a folder, or else the table of incoming files. One that is already registered is passed over,
+    unless it has changed; then it becomes a version of its own. Returns the new versions.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     source = delimited.from_folder(spark, folder) if folder else _incoming(spark, data_dir, store_dir)
     register = workspace.table("dataset_versions")
+    known = register.where(F.col("dataset_name") == dataset_name).select("dataset_version", "dataset_hash")
+    source = delimited.unseen(source, known.toDF("file_name", "md5"))
     offered = files.with_schema_check(source.files, LAB).where("loadable")
     described = offered.withColumnsRenamed({"size_bytes": "dataset_size_bytes", "md5": "dataset_hash"}).withColumns(
         {
@@ -85,9 +87,8 @@ def import_files(
             "created_at": moment(as_of),
         }
     )
-    new = described.join(register.where(F.col("dataset_name") == dataset_name), "dataset_version", "anti")
     ids_in_use = register.select("dataset_id").union(workspace.table("lab_samples").select("dataset_id"))
-    versions = with_fresh_ids(new, ["file_name"], ids_in_use, "dataset_id")
+    versions = with_fresh_ids(described, ["file_name"], ids_in_use, "dataset_id")
     samples = files.loadable_rows(source.rows, LAB).join(versions.select("file_name", "dataset_id"), "file_name")
     loaded = samples.withColumn("loaded_at", moment(as_of))
     workspace.publish(

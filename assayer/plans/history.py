@@ -145,15 +145,23 @@ def recent_events(
     return recent.orderBy(F.desc("created_at"), "event_id")
 
 
+def _folds(workspace: Workspace) -> DataFrame:
+    """The fits that were logged by calls, and those of the training jobs' own searches."""
+    logged = tracking.current_folds(workspace.table("tracker_calls"))
+    if workspace.has("tuning_folds"):
+        return logged.unionByName(workspace.table("tuning_folds"), allowMissingColumns=True)
+    return logged
+
+
 def cv_results(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the tuning table of every past grid search from the folds that it logged."""
-    folds = tracking.current_folds(Workspace(spark, data_dir, store_dir).table("tracker_calls"))
+    folds = _folds(Workspace(spark, data_dir, store_dir))
     return history.ranked_points(history.grid_points(folds))
 
 
 def best_params(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Name the winning parameters of every past grid search, with their mean score."""
-    folds = tracking.current_folds(Workspace(spark, data_dir, store_dir).table("tracker_calls"))
+    folds = _folds(Workspace(spark, data_dir, store_dir))
     return history.best_points(history.grid_points(folds)).select("run_id", "grid_index", "params", "mean_test_score")
 
 

@@ -25,6 +25,10 @@ def artifact_catalog(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Show for every version whether its model was stored, where, and how much space its run's files take."""
     workspace = Workspace(spark, data_dir, store_dir)
     artifacts = tracking.current_artifacts(workspace.table("tracker_calls"))
+    if workspace.has("model_artifacts"):
+        names = {"artifact_path": "path", "artifact_type": "type", "created_at": "called_at"}
+        saved = workspace.table("model_artifacts").withColumnsRenamed(names)
+        artifacts = artifacts.unionByName(saved, allowMissingColumns=True)
     return registry.stored_files(workspace.table("model_versions"), artifacts)
 
 
@@ -50,12 +54,26 @@ def promotion_gate(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def model_comparison(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare every model's newest version with production on R², record the outcome and warn of setbacks."""
     workspace = Workspace(spark, data_dir, store_dir)
-    comparisons = materialize(registry.compare_on_r2(_scored_contests(workspace)))
-    setbacks = comparisons.where(F.col("comparison_result") == "worse")
-    workspace.publish(model_comparisons=comparison_records(comparisons), alerts=raised(alerts.no_improvement(setbacks)))
+    scored = materialize(_scored_contests(workspace))
+    comparisons = registry.compare_on_r2(scored)
+    worse = scored.join(comparisons.where(F.col("comparison_result") == "worse"), "model_name", "semi")
+    warnings = alerts.no_improvement(registry.comparisons(worse, workspace.table("model_metrics")))
+    workspace.publish(model_comparisons=comparison_records(comparisons), alerts=raised(warnings))
     return comparisons
 
 
+def no_improvement_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Warn of every candidate that the promotion gate turns down, with all its metrics beside those of production."""
+    workspace = Workspace(spark, data_dir, store_dir)
+    scored = materialize(_scored_contests(workspace).where(F.isnotnull("incumbent")))
+    refused = scored.join(registry.gate(scored).where("promoted"), "model_name", "anti")
+    setbacks = materialize(registry.comparisons(refused, workspace.table("model_metrics")))
+    workspace.publish(alerts=raised(alerts.no_improvement(setbacks)))
+    return setbacks.withColumn("alert", alerts.not_improved()).select(
+        "model_name", "new_run_id", "baseline_run_id", "alert.level", "alert.subject", "comparison", "alert.message"
+    )
+
+
 def metric_diff(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set all metrics of every model's newest version beside those of its production version."""
     workspace = Workspace(spark, data_dir, store_dir)

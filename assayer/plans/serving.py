@@ -12,7 +12,7 @@ from assayer.operators.ordering import first_rows
 from assayer.operators.registry import STAGING, UNSTAGED
 from assayer.operators.skew import lookup
 from assayer.sources.scratch import materialize
-from assayer.sources.workspace import Append, Replace, Upsert, Workspace
+from assayer.sources.workspace import Replace, Upsert, Workspace
 
 _EXPERIMENT_KEY = ["model_name", "control_version", "treatment_version"]
 
@@ -76,7 +76,10 @@ def ab_results(
 def evaluate_and_stage_job(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_r2: float = 0.0
 ) -> DataFrame:
-    """Judge every newly trained version on its trial traffic, stage those that pass, and set up their A/B tests."""
+    """Judge every newly trained version on its trial traffic and set up its A/B test. Those that pass are staged.
+
+    The test of a version that failed is recorded as stopped, so it gets no traffic.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     versions = workspace.table("model_versions")
     completed = workspace.table("model_runs").where(F.col("training_status") == "completed")
@@ -99,9 +102,10 @@ def evaluate_and_stage_job(
         F.when(passed, STAGING).otherwise(UNSTAGED).alias("new_stage"),
         F.col("control.version").alias("control_version"),
     )
+    states = judged.select("model_name", F.when(passed, "running").otherwise("stopped").alias("status"))
     workspace.publish(
         model_versions=Replace(registry.move(versions, judged.where(passed), STAGING).select(*registry.COLUMNS)),
-        ab_setups=Append(experiments.set_up(judged.where(passed)), _EXPERIMENT_KEY),
+        ab_setups=Upsert(experiments.set_up(judged).join(states, "model_name"), _EXPERIMENT_KEY),
         deployment_reports=Upsert(report, ["model_name", "version"]),
     )
     return report

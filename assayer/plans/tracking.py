@@ -13,7 +13,7 @@ from assayer.operators.ordering import with_fresh_ids
 from assayer.operators.tracking import DATASET_KEY
 from assayer.plans.common import applied, pending_calls, raised, rejected_calls
 from assayer.sources.scratch import materialize
-from assayer.sources.workspace import Append, Replace, Workspace
+from assayer.sources.workspace import Append, Change, Replace, Upsert, Workspace
 
 # Child table, column and parent table of every link that is checked for orphans.
 FOREIGN_KEYS = (
@@ -24,7 +24,7 @@ FOREIGN_KEYS = (
     ("notification_history", "event_id", "workflow_events"),
 )
 # Tables whose rows go with their run, and the columns whose mention of a run keeps it from being purged.
-OWNED_BY_RUN = ("model_runs", "model_metrics", "data_lineage", "model_parameters", "model_artifacts")
+OWNED_BY_RUN = ("model_runs", "model_metrics", "data_lineage", "model_parameters", "model_artifacts", "call_digests")
 CITING_RUNS = {
     "prediction_log": ("run_id",),
     "model_comparisons": ("new_run_id", "baseline_run_id"),
@@ -32,22 +32,35 @@ CITING_RUNS = {
 }
 
 
-def _apply_run_calls(workspace: Workspace, op: str) -> tuple[DataFrame, DataFrame]:
-    """Publish the run table after the pending calls to one operation; returns it with the calls applied."""
-    calls = materialize(pending_calls(workspace, op, "new_run", "run_update"))
-    merged = materialize(runs.merge(workspace.table("model_runs"), runs.digest(calls)))
-    effective = calls.where(runs.defect().isNull()).join(merged, "run_id", "semi")
-    workspace.publish(
-        model_runs=Replace(merged.drop("action")),
-        applied_calls=applied(effective),
-        rejected_calls=rejected_calls(tracking.set_aside(calls, runs.defect())),
-    )
-    return merged, effective
+def run_changes(workspace: Workspace, calls: DataFrame) -> tuple[DataFrame, dict[str, Change]]:
+    """The runs that some create and update calls touch, each with the ``action`` taken, and what to publish.
+
+    The store keeps a digest of the calls so far per run. The touched runs are worked out again from their digests,
+    so a call takes its place in call order however late it comes.
+    """
+    digests = added = materialize(runs.digest(calls).withColumn("inserted", F.lit(False)))
+    if workspace.has("call_digests"):
+        digests = runs.combine(added.unionByName(workspace.table("call_digests").join(added, "run_id", "semi")))
+    touched = materialize(runs.merge(workspace.table("model_runs").join(added, "run_id", "semi"), digests))
+    new = touched.select("run_id", (F.col("action") == "inserted").alias("inserted"))
+    return touched, {
+        "model_runs": Upsert(touched.drop("action"), ["run_id"]),
+        "call_digests": Append(added.drop("inserted").join(new, "run_id", "left")),
+        "rejected_calls": rejected_calls(tracking.set_aside(calls, runs.defect())),
+    }
+
+
+def _apply_run_calls(workspace: Workspace, op: str) -> DataFrame:
+    """Publish the run table after the pending calls to one operation, and return it with each run's ``action``."""
+    before, calls = workspace.table("model_runs"), materialize(pending_calls(workspace, op, "new_run", "run_update"))
+    touched, changes = run_changes(workspace, calls)
+    workspace.publish(**changes, applied_calls=applied(calls))
+    return before.join(touched, "run_id", "anti").withColumn("action", F.lit("unchanged")).unionByName(touched)
 
 
 def upsert_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Insert the runs that were newly created and restart those created again. Returns the whole run table."""
-    merged, _ = _apply_run_calls(Workspace(spark, data_dir, store_dir), runs.CREATE)
+    merged = _apply_run_calls(Workspace(spark, data_dir, store_dir), runs.CREATE)
     return merged.select(
         *["run_id", "dag_id", "task_id", "execution_date", "model_name", "model_type", "training_status"],
         *["training_start_time", "updated_at", "action"],
@@ -56,8 +69,10 @@ def upsert_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 def apply_run_updates(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge status updates into the runs that exist. Returns the whole run table."""
-    merged, updates = _apply_run_calls(Workspace(spark, data_dir, store_dir), runs.UPDATE)
-    counts = updates.groupBy("run_id").agg(F.count("*").alias("update_count"))
+    workspace = Workspace(spark, data_dir, store_dir)
+    merged = _apply_run_calls(workspace, runs.UPDATE)
+    updates = workspace.table("tracker_calls").where((F.col("op") == runs.UPDATE) & runs.defect().isNull())
+    counts = updates.groupBy("run_id").agg(F.count_distinct("call_id").alias("update_count"))
     state = merged.select(
         *["run_id", "training_status", "training_end_time", "training_duration_seconds"],
         *["deployment_stage", "deployed", "updated_at"],

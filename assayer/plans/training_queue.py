@@ -71,9 +71,11 @@ def _train_together(workspace: Workspace, due: DataFrame, samples: DataFrame, as
         F.lit(SEED).alias("seed"),
     )
     forests = fit_each(train, LAB, settings)
-    forests.save(workspace.spark, path)
+    forests.save(workspace.spark, path, train.select("group", LAB.key))
     scored = forests.transform_each(test).withColumnRenamed(LAB.label, "actual")
-    trainings = materialize(due.join(evaluation.metrics(scored, ["group"]), "group")).withColumns(
+    sizes = forests.tables.subtrees.groupBy("group").agg(F.sum(F.length("nodes")).alias("size_bytes"))
+    trainings = materialize(due.join(evaluation.metrics(scored, ["group"]), "group").join(sizes, "group", "left"))
+    trainings = trainings.withColumns(
         {
             "dag_id": F.lit(_WORKFLOW),
             "model_name": F.lit(FOREST.model_name),

@@ -17,6 +17,12 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, which a dozen parsed columns easily generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every id by default, so their state lives on disk and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 DEFAULT_SETTINGS = {

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for the path of a ``Folder``, which itself cannot be used inside a task."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 

@@ -51,4 +51,10 @@ SCHEMAS = {
             dag_id: string, dag_run_id: string, task_id: string, state: string, try_number: int, max_tries: int,
             start_date: timestamp_ntz, end_date: timestamp_ntz, error: string>,
         alert struct<level: string, subject: string, message: string, channels: array<string>>""",
+    "model_files": """
+        file_id bigint, model_name string, version bigint, model_type string, means array<double>,
+        scales array<double>, components array<double>, intercept double, learning_rate double, roots array<int>,
+        nodes array<struct<input_no: int, threshold: double, left_child: int, right_child: int, value: double>>""",
+    "model_requests": f"""
+        request_id bigint, received_at timestamp_ntz, model_name string, records array<struct<{_FEATURES}>>""",
 }

@@ -3,6 +3,9 @@
 Jobs never write over a folder. They write new Parquet folders and then one small numbered manifest that lists the
 folders of every table. Readers go by the newest manifest, so they see all of a job's tables change at once or, if it
 stopped midway, none. A store has one writer at a time; a job that was overtaken fails and can be run again.
+
+A small change costs its own size: upserted rows wait in a patch beside the table until that has grown to a share of
+it, and appended folders are merged once there are many.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from assayer.sources.filesystem import Folder
 from assayer.sources.schemas import SAMPLES, SCHEMAS
 from assayer.sources.scratch import concurrently, fresh_dir, literal_table, write_folder
 
+MOST_FOLDERS = 16
+PATCH_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -74,7 +80,7 @@ class Workspace:
         return bisect_left(range(1, limit), True, key=lambda number: not self._manifests.has(_manifest_name(number)))
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet files or folders that make up a table."""
+        """The Parquet files or folders that make up a table, without its patch."""
         stored = self._manifest["tables"].get(name)
         return stored["paths"] if stored else [f"{self.data_dir}/{name}.parquet"]
 
@@ -96,7 +102,10 @@ class Workspace:
         # The samples go by their files' own schema, so that a lacking column is an error rather than all null.
         elif name in SCHEMAS and name != SAMPLES:
             reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(*self.paths(name))
+        rows = reader.parquet(*self.paths(name))
+        if patch := stored and stored.get("patch"):
+            return _overlaid(rows, reader.parquet(patch["path"]), patch["key"])
+        return rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An exported table as a stream of its files. The braces make the path match a single file or a folder."""
@@ -124,28 +133,45 @@ class Workspace:
         self._version, self._manifest = self._version + 1, manifest
 
     def _write(self, name: str, change: Change) -> dict:
-        rows, kept = change.rows, []
+        rows, kept, patch, path = change.rows, [], None, self.new_path(f"tables/{name}")
         if not isinstance(change, Replace) and self.has(name):
-            stored = self.table(name)
+            stored, entry = self.table(name), self._manifest["tables"].get(name, {})
             if set(rows.columns) != set(stored.columns):
                 raise ValueError(f"Table {name} has the columns {stored.columns}, not {rows.columns}")
-            rows = rows.to(stored.schema)
-            if isinstance(change, Upsert):
-                rows = _without(stored, rows, change.key).unionByName(rows)
-            else:
+            rows, read = rows.to(stored.schema), self.spark.read.schema(stored.schema).parquet
+            kept, patch = entry.get("paths") or [Folder(self.spark, self.paths(name)[0]).path], entry.get("patch")
+            if isinstance(change, Append):
                 rows = _without(rows, stored, change.key) if change.key else rows
-                kept = self.paths(name)
-                if name not in self._manifest["tables"]:
-                    kept = [Folder(self.spark, path).path for path in kept]
-        path = self.new_path(f"tables/{name}")
+                if len(kept) >= MOST_FOLDERS:
+                    kept, small = self._large_and_small(kept)
+                    rows = rows.unionByName(read(*small)).hint("rebalance")
+            elif patch and (patch["key"] != list(change.key) or self._is_outgrown(kept, patch["path"])):
+                rows, kept, patch = _overlaid(stored, rows, change.key), [], None
+            else:
+                write_folder(_overlaid(read(patch["path"]), rows, change.key) if patch else rows, path)
+                patch = {"path": path, "key": list(change.key)}
+                return {"schema": stored.schema.jsonValue(), "paths": kept, "patch": patch}
         write_folder(rows, path)
-        return {"schema": rows.schema.jsonValue(), "paths": [*kept, path]}
+        return {"schema": rows.schema.jsonValue(), "paths": [*kept, path], "patch": patch}
+
+    def _is_outgrown(self, paths: list[str], patch: str) -> bool:
+        return Folder(self.spark, patch).size() > PATCH_SHARE * sum(Folder(self.spark, path).size() for path in paths)
+
+    def _large_and_small(self, paths: list[str]) -> tuple[list[str], list[str]]:
+        """A folder is left alone while it is larger than all after it, so a row is merged only log n times."""
+        sizes = [Folder(self.spark, path).size() for path in paths]
+        cut = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(paths) - 1)
+        return paths[:cut], paths[cut:]
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _overlaid(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _without(rows, newer, key).unionByName(newer)
+
+
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     taken = others.select(*key).toDF(*[f"taken_{column}" for column in key])
     return rows.join(taken, all_of(rows[column].eqNullSafe(taken[f"taken_{column}"]) for column in key), "left_anti")

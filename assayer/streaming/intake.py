@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,9 @@ from assayer.operators.distributions import value_counts
 from assayer.operators.files import DATASET_PATTERN
 from assayer.plans.common import DatasetVersion, baseline_and_rest, drift_records
 from assayer.session import setting
-from assayer.sources import delimited
+from assayer.sources import delimited, folders
 from assayer.sources.delimited import DelimitedFiles
-from assayer.sources.filesystem import Folder
-from assayer.sources.scratch import materialize
+from assayer.sources.scratch import materialize, scratch_scope
 from assayer.sources.workspace import Append, Change, Workspace
 from assayer.spec import BASELINE, LAB
 from assayer.streaming.runner import drain
@@ -26,6 +25,7 @@ FILES_PER_BATCH = 10_000
 OnFiles = Callable[[DelimitedFiles], dict[str, Change]]
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def watch(
@@ -36,48 +36,40 @@ def watch(
     on_files: OnFiles,
     pattern: str = DATASET_PATTERN,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> None:
     """Hand every new matching file of the inbox to ``on_files`` once, then move it to the processed folder.
 
-    The stream only discovers names; the files are then read like any folder, so large ones are split among tasks.
-    Files are moved after their results are published, and a later run moves those that a stop left behind.
+    The stream only discovers names. Tasks read each batch's files, and move them once its results are published. A
+    ledger of names and digests tells what is new, so a file that comes again is taken only if it has changed. Spark's
+    stream passes over empty files and names that it has seen, so what it leaves in the inbox is swept up after it.
+    With ``every``, all this is repeated at an interval of so many seconds until the job is stopped.
     """
     spark, ledger = workspace.spark, f"{name}_files"
-    waiting = materialize(delimited.folder_contents(spark, inbox, pattern))
-    earlier = workspace.table(ledger) if workspace.has(ledger) else delimited.listing(spark, [])
-    taken = _names(waiting.join(earlier, "file_name", "semi"))
-    # The stream passes over files of no bytes, so they go along with its first batch.
-    empty = _names(waiting.where(F.col("size_bytes") == 0).join(earlier, "file_name", "anti"))
-
-    def take(discovered: set[str]) -> dict[str, Change]:
-        new = (discovered | empty) - taken
-        taken.update(new)
-        arrivals = delimited.from_folder(spark, inbox, pattern, only=new)
-        return on_files(arrivals) | {ledger: Append(delimited.listing(spark, new))}
-
-    reader = spark.readStream.format("binaryFile").schema(_LISTING)
-    found = reader.load(inbox, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # Spark would otherwise start one task per file just to look up its size.
-    cores = spark.sparkContext.defaultParallelism
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-        names = found.select(delimited.source_name().alias("file_name"))
-        drain(workspace, name, names, lambda batch, _: take(_names(batch)))
-    if empty - taken:
-        workspace.publish(**take(set()))
-    _archive(Folder(spark, inbox), Folder(spark, processed), taken)
-
 
-def _archive(inbox: Folder, processed: Folder, names: set[str]) -> None:
-    """A file that was sent again under a name already archived stays in the inbox."""
-    processed.create()
-    for name in names:
-        with suppress(FileExistsError):
-            inbox.move(name, processed, name)
+    def take(listed: DataFrame, _: int = 0) -> dict[str, Change]:
+        arrivals = delimited.from_listing(listed.distinct(), inbox)
+        if workspace.has(ledger):
+            arrivals = delimited.unseen(arrivals, workspace.table(ledger))
+        return on_files(arrivals) | {ledger: Append(arrivals.files.select("file_name", "md5"))}
 
+    def put_away(listed: DataFrame) -> None:
+        folders.archive(listed, inbox, processed)
 
-def _names(listing: DataFrame) -> set[str]:
-    """File names, never more than are in the inbox at once."""
-    return set(listing.toArrow()["file_name"].to_pylist())
+    reader = spark.readStream.format("binaryFile").schema(_LISTING).option("ignoreMissingFiles", True)
+    found = reader.load(inbox, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    names = found.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("size_bytes"))
+    while True:
+        # Spark would otherwise start one task per file just to look up its size.
+        with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+            drain(workspace, name, names, take, afterwards=put_away)
+        with scratch_scope():
+            if not (left := materialize(folders.listing(spark, inbox, pattern))).isEmpty():
+                workspace.publish(**take(left))
+                put_away(left)
+        if every is None:
+            return
+        time.sleep(every)
 
 
 def store_rows(arrivals: DelimitedFiles) -> dict[str, Change]:
@@ -109,10 +101,11 @@ def ingest_folder(
     processed: str,
     pattern: str = DATASET_PATTERN,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
     """Append the rows of every new dataset file to a table and archive the file. Returns what each file gave."""
     workspace = Workspace(spark, data_dir, store_dir)
-    watch(workspace, "ingested", inbox, processed, store_rows, pattern, files_per_batch)
+    watch(workspace, "ingested", inbox, processed, store_rows, pattern, files_per_batch, every)
     return files.ingest_summary(workspace.table("ingested_samples"), LAB)
 
 
@@ -126,9 +119,11 @@ def intake_folder(
     baseline: DatasetVersion = BASELINE,
     pattern: str = DATASET_PATTERN,
     files_per_batch: int = FILES_PER_BATCH,
+    every: float | None = None,
 ) -> DataFrame:
     """Validate every new dataset file, test it for drift, ask for retraining if it has drifted, and archive it."""
     workspace = Workspace(spark, data_dir, store_dir)
-    watch(workspace, "checked", inbox, processed, checks_against(workspace, baseline), pattern, files_per_batch)
+    check = checks_against(workspace, baseline)
+    watch(workspace, "checked", inbox, processed, check, pattern, files_per_batch, every)
     reports = workspace.table("file_reports").select("file_name", "row_count", "is_valid")
     return reports.join(workspace.table("file_verdicts"), "file_name")

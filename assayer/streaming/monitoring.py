@@ -15,8 +15,8 @@ from assayer.spec import BASELINE, LAB
 from assayer.streaming.runner import current, drain, once_each, revisions
 
 
-def _keep_current(workspace: Workspace, table: str, aggregates: DataFrame, key: list[str]) -> DataFrame:
-    drain(workspace, table, aggregates, lambda changed, number: {table: revisions(changed, number)}, "update")
+def _keep_current(workspace: Workspace, table: str, sums: DataFrame, key: list[str], every: float | None) -> DataFrame:
+    drain(workspace, table, sums, lambda changed, number: {table: revisions(changed, number)}, "update", every)
     return current(workspace.table(table), key)
 
 
@@ -27,20 +27,27 @@ def stream_model_monitoring(
     *,
     horizon: str | None = None,
     files_per_batch: int | None = None,
+    every: float | None = None,
 ) -> DataFrame:
     """Keep the hourly volume, latency, failures and error of every serving run current from the prediction log."""
     workspace = Workspace(spark, data_dir, store_dir)
     log = once_each(workspace.stream("prediction_log", files_per_batch), "prediction_id", "served_at", horizon)
-    return _keep_current(workspace, "model_monitoring", evaluation.hourly_service(log), ["run_id", "window_start"])
+    hours = evaluation.hourly_service(log)
+    return _keep_current(workspace, "model_monitoring", hours, ["run_id", "window_start"], every)
 
 
 def stream_workflow_health(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: float | None = None,
 ) -> DataFrame:
     """Keep every workflow's health over the past hour current, for each quarter of an hour."""
     workspace = Workspace(spark, data_dir, store_dir)
     windows = health.sliding_health(workspace.stream("model_runs", files_per_batch))
-    return _keep_current(workspace, "workflow_health", windows, ["dag_id", "window_start"])
+    return _keep_current(workspace, "workflow_health", windows, ["dag_id", "window_start"], every)
 
 
 def stream_request_drift(
@@ -52,6 +59,7 @@ def stream_request_drift(
     psi_threshold: float = PSI_SIGNIFICANT,
     horizon: str | None = None,
     files_per_batch: int | None = None,
+    every: float | None = None,
 ) -> DataFrame:
     """Keep the daily drift of the features in live scoring requests from the baseline current.
 
@@ -78,5 +86,5 @@ def stream_request_drift(
         return {"request_values": Append(added), "request_drift": revisions(flagged, number)}
 
     requests = workspace.stream("api_requests", files_per_batch).where(F.col("endpoint").isin(*endpoints))
-    drain(workspace, "request_drift", once_each(requests, "request_id", "received_at", horizon), on_batch)
+    drain(workspace, "request_drift", once_each(requests, "request_id", "received_at", horizon), on_batch, every=every)
     return current(workspace.table("request_drift"), key)

@@ -6,39 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.operators import runs, tracking
-from assayer.plans.common import rejected_calls
-from assayer.sources.scratch import materialize
-from assayer.sources.workspace import Append, Change, Upsert, Workspace
+from assayer.plans.tracking import run_changes
+from assayer.sources.workspace import Workspace
 from assayer.streaming.runner import drain
 
 
 def stream_tracking_store(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: float | None = None,
 ) -> DataFrame:
-    """Apply create and update calls to the run table as if they had come in order, however they really arrive.
-
-    The store keeps a digest of each batch's calls per run. The runs that a batch touches are worked out again from
-    their digests, so a late create can still move a run's start or bring earlier updates into effect.
-    """
+    """Apply create and update calls to the run table as if they had come in order, however they really arrive."""
     workspace = Workspace(spark, data_dir, store_dir)
-
-    def on_batch(calls: DataFrame, _: int) -> dict[str, Change]:
-        digests = added = materialize(runs.digest(calls))
-        before = workspace.table("model_runs").join(added, "run_id", "semi")
-        if workspace.has("call_digests"):
-            digests = runs.combine(added.unionByName(workspace.table("call_digests").join(added, "run_id", "semi")))
-            before = before.join(workspace.table("streamed_runs"), "run_id", "anti")
-        after = materialize(runs.merge(before, digests))
-        return {
-            "model_runs": Upsert(after.drop("action"), ["run_id"]),
-            "call_digests": Append(added),
-            "streamed_runs": Append(after.where(F.col("action") == "inserted").select("run_id"), ["run_id"]),
-            "rejected_calls": rejected_calls(tracking.set_aside(calls, runs.defect())),
-        }
-
     calls = workspace.stream("tracker_calls", files_per_batch).where(F.col("op").isin(runs.CREATE, runs.UPDATE))
     arguments = calls.select(*tracking.CALL_ORDER, "op", "run_id", "new_run", "run_update")
-    drain(workspace, "model_runs", arguments, on_batch)
+    drain(workspace, "model_runs", arguments, lambda batch, _: run_changes(workspace, batch)[1], every=every)
     return workspace.table("model_runs").select(
         *["run_id", "model_name", "training_status", "training_start_time", "training_end_time"],
         *["training_duration_seconds", "deployment_stage", "deployed", "updated_at"],

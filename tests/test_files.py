@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from assayer.plans import files
 from assayer.sources import delimited
@@ -55,9 +56,30 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, store):
     assert refused == [("header.csv", "empty"), ("lacking.csv", "missing_columns"), ("nothing.csv", "empty")]
 
 
-def test_a_file_that_is_split_among_tasks_keeps_its_row_numbers(spark, tmp_path, configure):
+def test_no_name_hides_a_file_and_no_byte_is_dropped(spark, tmp_path, store):
+    names, content = [".c.csv", "_b.csv", "old.csv.gz", "x.csv._COPYING_", "{a}:*.csv"], "top speed,pH,grade\n1,2,3"
+    folder = fill(tmp_path / "in", dict.fromkeys(names, content) | {"marked.csv": "\ufeff" + content})
+    (tmp_path / "in" / "binary").write_bytes(b"\xff\xfe\x00\n\x80")
+    assert rows_of(files.load_folder(spark, None, store, folder=folder, spec=SPEC), "file_name") == list(zip(names))
+    refused = rows_of(Workspace(spark, None, store).table("refused_files"), "file_name", "missing_columns")
+    assert refused == [("binary", ["grade", "pH", "top speed"]), ("marked.csv", ["top speed"])]
+
+
+def test_a_changed_file_under_a_used_name_is_taken_and_an_unchanged_one_is_not(spark, tmp_path, store, folders):
+    for rows in (1, 1, 2, 2):
+        fill(tmp_path / "inbox", {"samples-1.csv": HEADER + f"\n{ROW}" * rows})
+        files.import_files(spark, None, store, folder=folders["inbox"])
+        summary = intake.ingest_folder(spark, None, store, **folders)
+    digest = hashlib.md5((HEADER + f"\n{ROW}" * 2).encode()).hexdigest()
+    expected = [("samples-1.csv", 1), (f"samples-1.csv@{digest[:12]}", 2)]
+    assert rows_of(summary, "file_name", "row_count") == expected
+    assert rows_of(Workspace(spark, None, store).table("dataset_versions"), "dataset_version", "row_count") == expected
+    assert not names_in(folders["inbox"]) and len(names_in(folders["processed"])) == 4
+
+
+def test_a_file_that_is_split_among_tasks_keeps_its_row_numbers(spark, tmp_path, monkeypatch):
     content = "\n" * 3000 + "a;b\n" + "".join(f"{number};x\n" + "\n" * (number % 3) for number in range(1, 2001))
-    configure("spark.sql.files.maxPartitionBytes", "2000")
+    monkeypatch.setattr("assayer.sources.folders.PIECE_BYTES", 2000)
     source = delimited.from_folder(spark, fill(tmp_path, {"long.csv": content}))
     expected = [(number, ["a", "b"], [str(number), "x"]) for number in range(1, 2001)]
     assert rows_of(source.rows, "row_no", "names", "cells") == expected
@@ -65,7 +87,7 @@ def test_a_file_that_is_split_among_tasks_keeps_its_row_numbers(spark, tmp_path,
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no folder"):
         files.load_folder(spark, None, folder=str(tmp_path / "nowhere"))
 
 

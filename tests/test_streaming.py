@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from threading import Semaphore
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -72,3 +74,28 @@ def test_a_horizon_drops_rows_that_come_later_than_it(spark, tmp_path, store):
     write_part(tmp_path / "data", "prediction_log", [served(1, 20), served(2, 15), served(3, 1)])
     hours = monitoring.stream_model_monitoring(spark, data_dir, store, horizon="7 days")
     assert set(rows_of(hours, "window_start", "prediction_count")) == {(at(15), 1), (at(20), 1)}
+
+
+def test_a_stream_with_an_interval_keeps_running_with_its_state_on_disk(spark, tmp_path, store, monkeypatch):
+    def served(number: int) -> dict:
+        return {"prediction_id": number, "run_id": "r", "served_at": at(), "status": "ok"}
+
+    def publish_and_tell(*arguments, **changes):
+        publish(*arguments, **changes)
+        published.release()
+
+    data_dir = export(tmp_path / "data", prediction_log=[served(1)])
+    publish, published = Workspace.publish, Semaphore(0)
+    monkeypatch.setattr(Workspace, "publish", publish_and_tell)
+    with ThreadPoolExecutor(1) as pool:
+        hours = pool.submit(monitoring.stream_model_monitoring, spark, data_dir, store, every=0.5)
+        try:
+            assert published.acquire(timeout=120)
+            write_part(tmp_path / "later", "prediction_log", [served(1), served(2)])
+            next(tmp_path.glob("later/*/*")).rename(tmp_path / "data/prediction_log.parquet/later.parquet")
+            assert published.acquire(timeout=120)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(hours.result(), "prediction_count") == [(2,)]
+    assert any(tmp_path.glob("store/streams/*/state/**/*.changelog"))

@@ -115,6 +115,45 @@ def tables(seed: int) -> dict[str, list[dict]]:
             | dict.fromkeys(["channel", "recipient", "message", "status"], "x")
             for number in range(80)
         ],
+        "model_files": [_model_file(dice, number) for number in range(400)],
+        "model_requests": dice.with_copies([_model_request(dice, number) for number in range(300)]),
+    }
+
+
+def _model_file(dice: _Dice, number: int) -> dict:
+    def rarely(usual, *odd):
+        return dice.mostly(usual, None, *odd, chance=0.02)
+
+    def numbers(count: int) -> list[float] | None:
+        return rarely([dice.pick(0.5, 1.0, 2.0) for _ in range(count - 1)] + [rarely(1.0, 0.0, *NOT_FINITE)], [], [1.0])
+
+    def split(place: int) -> dict | None:
+        children = {"left_child": rarely(place + 1, place), "right_child": rarely(4, 5)}
+        return rarely({"input_no": rarely(place, -1, 2, 11), "threshold": rarely(dice.pick(1.0, 300.0)), **children})
+
+    return {
+        "file_id": number,
+        "model_name": dice.choice(MODELS),
+        "version": dice.randint(-2, 13),
+        "model_type": rarely(dice.pick("rf", "gb"), "RF"),
+        **{"means": numbers(11), "scales": numbers(11), "components": numbers(22)},
+        **{"intercept": rarely(5.0, math.nan), "learning_rate": rarely(0.1, math.inf)},
+        "roots": rarely([0, 1, rarely(3, 5, -1)], []),
+        "nodes": rarely([split(0), split(1), *({"value": rarely(dice.random(), math.nan)} for _ in range(3))], []),
+    }
+
+
+def _model_request(dice: _Dice, number: int) -> dict:
+    def record() -> dict | None:
+        odd = (None, 1e3, *NOT_FINITE)
+        values = {feature.name: dice.mostly(_value(dice, feature), *odd, chance=0.005) for feature in LAB.features}
+        return dice.mostly(values, chance=0.03)
+
+    return {
+        "request_id": number,
+        "received_at": dice.time(),
+        "model_name": dice.mostly(dice.choice(MODELS), chance=0.05),
+        "records": dice.mostly([record() for _ in range(dice.randint(0, 4))], chance=0.05),
     }
 
 

@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayer.operators import experiments
-from assayer.plans import history, registry, requests, serving, serving_sql, tracking, tracking_sql
+from assayer.plans import history, production, registry, requests, serving, serving_sql, tracking, tracking_sql
+from assayer.plans.registry_sql import METRIC_DIFF, PROMOTION_GATE
 from assayer.sources.workspace import Workspace
-from tests.support import assert_same, at, export, rows_of, run_sql
+from tests import untidy
+from tests.support import assert_same, at, export, rows_of, run_sql, write_part
 
 
 def stored_tables(spark, data_dir: str, store: str) -> dict:
@@ -51,6 +53,9 @@ def registry_of(tmp_path, **scores: tuple[str, float | None, float | None]) -> s
         (registry.register_versions, {"model_versions"}),
         (registry.promotion_gate, {"model_versions"}),
         (registry.model_comparison, {"model_comparisons"}),
+        (registry.no_improvement_alerts, {"alerts"}),
+        (production.production_scoring_job, {"production_predictions", "rejected_model_requests"}),
+        (production.rollback_job, {"model_versions", "alerts"}),
         (registry.stage_latest, {"model_versions"}),
         (requests.request_records, {"rejected_requests"}),
         (requests.requested_evaluations, {"rejected_requests"}),
@@ -90,6 +95,44 @@ def test_the_two_gates(spark, tmp_path, store, candidate, promoted, improvement)
     assert workspace.table("alerts").count() == (improvement < 0)
 
 
+def test_a_candidate_turned_down_on_rmse_alone_shows_both_values(spark, tmp_path, store):
+    data_dir = registry_of(tmp_path, live=("production", -0.00001, 0.03125), new=("none", 0.35986, 1e15 + 0.125))
+    (row,) = registry.no_improvement_alerts(spark, data_dir, store).collect()
+    lines = ["r2_score: New=0.3599, Baseline=-0.0000", "rmse: New=1000000000000000.1250, Baseline=0.0312"]
+    assert row[:6] == ("m", "new", "live", "warning", "Model Did Not Improve: m", lines)
+    assert row.message.splitlines()[1:] == lines
+    assert rows_of(Workspace(spark, data_dir, store).table("alerts"), "message") == [(row.message,)]
+
+
+@pytest.mark.parametrize("tables", ["medium", "untidy"])
+def test_setback_alerts_follow_the_gate_and_the_metric_diff(spark, exports, tables):
+    gated, differences = (run_sql(sql, exports[tables]).to_pylist() for sql in (PROMOTION_GATE, METRIC_DIFF))
+    expected = {row["model_name"]: [] for row in gated if not row["promoted"] and row["production_version"] is not None}
+    for row in sorted(differences, key=lambda row: row["metric_name"]):
+        line = "{metric_name}: New={new_value:.4f}, Baseline={baseline_value:.4f}".format(**row)
+        expected.get(row["model_name"], []).append(line)
+    assert dict(rows_of(registry.no_improvement_alerts(spark, exports[tables]), "model_name", "comparison")) == expected
+
+
+def test_every_candidate_with_a_control_gets_a_set_up(spark, medium_dir, store):
+    report = serving.evaluate_and_stage_job(spark, medium_dir, store, min_r2=0.3).dropna(subset="control_version")
+    expected = rows_of(report.selectExpr("model_name", "IF(new_stage = 'staging', 'running', 'stopped')", "0.1D"))
+    set_ups = Workspace(spark, medium_dir, store).table("ab_setups")
+    assert rows_of(set_ups, "model_name", "status", "traffic_split") == expected
+    assert {status for _, status, _ in expected} == {"running", "stopped"}
+
+
+def test_late_calls_end_in_the_state_of_one_run_on_all(spark, tmp_path, store):
+    tables, folder = untidy.tables(seed=4), tmp_path / "data"
+    data_dir = export(folder, model_runs=tables["model_runs"])
+    for share in range(3):
+        write_part(folder, "tracker_calls", tables["tracker_calls"][share::3])
+        for place in [store, str(tmp_path / "once")][: 1 + (share == 2)]:
+            tracking.upsert_runs(spark, data_dir, place)
+            tracking.apply_run_updates(spark, data_dir, place)
+    assert_same(*[Workspace(spark, data_dir, place).table("model_runs") for place in (store, str(tmp_path / "once"))])
+
+
 def test_a_release_marks_runs_and_raises_alerts(spark, untidy_dir, store):
     moved = registry.promote_staged_versions(spark, untidy_dir, store)
     promoted = moved.where("previous_stage = 'staging' AND stage = 'production'")

@@ -1,8 +1 @@
 """Operators that turn a crawl into training data for language models. Nothing else in the library depends on them."""
-
-from pyspark import cloudpickle
-
-import assayer
-
-# Tasks carry the code that they need, so the package does not have to be installed on the executors.
-cloudpickle.register_pickle_by_value(assayer)

@@ -32,7 +32,6 @@ from assayer.llm.texts import (
     whole_text,
     wrap,
 )
-from assayer.operators.skew import widen
 from assayer.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -134,7 +133,7 @@ class LanguageIdentifier:
         """
         named = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
         aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-        labelled = widen(named.where("lang IS NOT NULL")).withColumn("aside", aside)
+        labelled = named.where("lang IS NOT NULL").withColumn("aside", aside)
         shares = materialize(_kneser_ney(_count_grams(labelled, order), order, max_grams))
         trial = cls(_collect_models(shares.where("NOT final"), order), order)
         calibrated = trial._calibrated(labelled.where("aside"), reject_rate)

@@ -27,6 +27,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The documents' ids and texts, spread over all cores if their files are too few for that."""
+    return widen(table(spark, data_dir, "documents").select("doc_id", "text", *more))
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
@@ -44,8 +49,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the decoded text."""
-    ranks, docs = vocabulary(tokenizer_dir), table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(widen(docs), ranks), ranks).select(
+    ranks = vocabulary(tokenizer_dir)
+    return bpe.decode(bpe.encode(_texts(spark, data_dir), ranks), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(bpe.packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
@@ -55,7 +60,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of four-word shingles, and the first document linked to it within four bits."""
-    groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"), shingle=4, distance=4)
+    groups = simhash.near_duplicate_groups(_texts(spark, data_dir), shingle=4, distance=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -67,13 +72,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: i
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by models learnt from four fifths of the documents."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", _in_fold(5, 0).alias("held_out"))
+    docs = _texts(spark, data_dir, "lang").withColumn("held_out", _in_fold(5, 0))
     return LanguageIdentifier.fit(docs.where("NOT held_out")).identify(docs).drop("text", "lang")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether it is high enough to reject the document."""
-    scored = toxicity_model(spark, data_dir).score(table(spark, data_dir, "documents").select("doc_id", "text"))
+    scored = toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
     return scored.select(
         "doc_id",
         _in_fold(3, 1).alias("held_out"),
@@ -127,7 +132,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of benchmark items, and of which items."""
     benchmark = Benchmark(table(spark, data_dir, "benchmark"), window=10)
-    return benchmark.overlaps(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return benchmark.overlaps(_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -139,11 +144,16 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines and passages that have occurred before, and where those stood."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("before"))
+    docs = _texts(spark, data_dir).withColumn("before", F.length("text"))
     lost = F.coalesce(F.col("before") - F.length("text"), F.lit(0)).cast("bigint")
     return remove_repeats(docs).select("doc_id", "text", lost.alias("removed_chars"), "removed")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as segments with loss flags, and whether its turns are in order."""
+    return chat.format_conversations(table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame, template: chat.Template = chat.INSTRUCT) -> DataFrame:
     """Format the conversations, and digest the turns and the learnt text as they are read back from the result.
 

@@ -12,7 +12,7 @@ from assayer.llm.components import connected_components
 from assayer.llm.pigeonring import spanning_links
 from assayer.llm.texts import Words, ascii_folding, folded_bytes, per_chunk, ranges, sums_between, whole_text
 from assayer.operators.ordering import first_rows
-from assayer.operators.skew import broadcast_if_small, lookup, widen
+from assayer.operators.skew import broadcast_if_small, lookup
 from assayer.session import prepare
 from assayer.sources.scratch import materialize
 
@@ -82,8 +82,7 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, key: str, text: str, shingle: int, distance: int) -> DataFrame:
     """Each row's ``key``, its fingerprint as ``node``, and its group's smallest fingerprint and key."""
     prepare(docs.sparkSession)
-    spread = widen(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
-    prints = materialize(spread.select("key", fingerprint("text", shingle).alias("node")))
+    prints = materialize(docs.select(F.col(key).alias("key"), fingerprint(text, shingle).alias("node")))
     classes = materialize(prints.groupBy("node").agg(F.min("key").alias("key")))
     roots = connected_components(spanning_links(classes.select("node"), distance))
     rooted = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

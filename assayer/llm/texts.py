@@ -16,8 +16,6 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.operators.skew import widen
-
 CHUNK_SIZE = 1 << 20
 SPACE = ord(" ")
 
@@ -29,7 +27,7 @@ def whole_text(column: Column | str) -> Column:
 
 def wrap(docs: DataFrame, text: str) -> DataFrame:
     """The whole ``text`` beside all columns in one struct ``row``, so that no name of theirs clashes with another."""
-    return widen(docs).select(F.struct("*").alias("row"), whole_text(text).alias("text"))
+    return docs.select(F.struct("*").alias("row"), whole_text(text).alias("text"))
 
 
 def unwrap(rows: DataFrame, /, *names: str, **values: Column) -> DataFrame:

@@ -20,7 +20,6 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +29,9 @@ from pyspark.sql.types import StructType
 from assayer.llm.spans import let
 from assayer.llm.texts import whole_text
 from assayer.llm.warc_records import LONGEST_HEADER, ByteRange, pack, unpack
-from assayer.operators.skew import broadcast_if_small, widen
+from assayer.operators.skew import broadcast_if_small
 from assayer.session import prepare
-from assayer.sources.filesystem import Folder
+from assayer.sources.filesystem import Folder, locate
 from assayer.sources.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -81,7 +80,7 @@ def write_pages(
         raise FileExistsError(target.path)
     payload = whole_text(html).cast("binary")
     rows = pages.select(F.col(key).cast("bigint").alias("key"), F.col(url).alias("url"), payload.alias("payload"))
-    rows = widen(rows).withColumn("digest", payload_digest(F.col("payload")))
+    rows = rows.withColumn("digest", payload_digest(F.col("payload")))
     payloads = rows.where(F.length("payload") >= revisit_bytes).groupBy("digest")
     repeated = materialize(payloads.agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1"))
     marked = rows.join(broadcast_if_small(repeated), "digest", "left")
@@ -91,7 +90,7 @@ def write_pages(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
-            system, path = _locate(location)
+            system, path = locate(location)
             draft = f"{path}/_draft-{uuid.uuid4().hex}"
             with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as archive:
                 for batch in chain([first], batches):
@@ -145,10 +144,6 @@ def read_records(spark: SparkSession, folder: str, range_bytes: int = 1 << 22) -
     return _map_ranges(entered.repartition(tasks), _read_range, _RECORDS)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-
-
 def _map_ranges(spans: DataFrame, work: Callable[[dict, ByteRange], Iterator[dict]], schema: str) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -156,7 +151,7 @@ def _map_ranges(spans: DataFrame, work: Callable[[dict, ByteRange], Iterator[dic
         for batch in batches:
             for number in range(len(batch)):
                 (span,) = batch.slice(number, 1).to_pylist()
-                system, path = _locate(span["path"])
+                system, path = locate(span["path"])
                 with system.open_input_file(path) as file:
                     for rows in batched(work(span, ByteRange(file, span["start"], span["stop"])), 256):
                         yield pa.RecordBatch.from_pylist(rows, fields)

@@ -7,23 +7,10 @@ import pytest
 
 import corpus_pipeline
 from assayer.llm import bpe, queries
+from assayer.llm.__main__ import QUERIES, main
 from assayer.sources.scratch import literal_table, materialize
 from tests.llm.support import clashes_survive, in_order, prose, stored, with_clashes
 
-QUERIES = [
-    queries.token_digests,
-    queries.near_duplicate_groups,
-    queries.nearest_embeddings,
-    queries.document_languages,
-    queries.toxicity_scores,
-    queries.secret_findings,
-    queries.archived_pages,
-    queries.benchmark_overlaps,
-    queries.documents_without_repeats,
-    lambda spark, folder: queries.chat_digests(queries.table(spark, folder, "conversations")),
-    corpus_pipeline.run,
-]
-
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, medium_dir):
     item = max((item["text"] for item in stored(medium_dir, "benchmark")), key=len).strip(".")
@@ -62,8 +49,13 @@ def test_the_run_keeps_most_stored_documents_and_no_copies(spark, medium_dir):
     assert all(row.round_trip for row in rows)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, small_dir, tmp_path, query):
     for table in ("documents", "embeddings", "pages", "benchmark", "labels", "conversations"):
         pq.write_table(pq.read_schema(f"{small_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, small_dir, store):
+    main(["secret_findings", "--data", small_dir, "--output", store])
+    assert spark.read.parquet(store).count() == len(stored(small_dir, "documents"))

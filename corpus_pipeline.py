@@ -22,7 +22,7 @@ from assayer.sources.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model learnt from the stored labels rejects."""
-    return queries.toxicity_model(spark, sf_dir).keep_clean(docs, queries.TOXIC_FROM)
+    return queries.toxicity_model(spark, sf_dir).keep_clean(widen(docs), queries.TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

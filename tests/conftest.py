@@ -48,8 +48,10 @@ def started(request, tmp_path_factory) -> Iterator[dict[pytest.Function, Future]
         return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
 
     items = [item for item in request.session.items if item.module is request.module and _can_overlap(item)]
+    # All fixtures come first: starting the JVM forks, which can deadlock a test that is inside a matrix product.
+    prepared = {item: arguments(item) for item in items}
     with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
-        yield {item: pool.submit(item.function, **arguments(item)) for item in items}
+        yield {item: pool.submit(item.function, **given) for item, given in prepared.items()}
         pool.shutdown(cancel_futures=True)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.operators.skew import lookup
-from assayer.sources.scratch import materialize
+from assayer.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass is stored, so a lost executor costs at most one.
     """
     ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
-    while not _are_stars(edges := materialize(edges.distinct())):
-        edges = _small_star(_large_star(edges))
+    pointers = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
+    edges = materialize(pointers.distinct())
+    while not _are_stars(edges):
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)).distinct())
+        release(earlier)
     return edges
 
 

@@ -32,7 +32,7 @@ from assayer.llm.texts import (
 )
 from assayer.operators.skew import lookup
 from assayer.session import prepare
-from assayer.sources.scratch import materialize
+from assayer.sources.scratch import materialize, release
 
 _UNITS = "array<struct<start: int, end: int, digest: bigint, check: int>>"
 _ODD = 0x9E3779B97F4A7C15
@@ -113,15 +113,23 @@ def remove_repeats(
     """
     spark = prepare(docs.sparkSession)
     order = [F.col("row")[name].alias(part) for part, name in (("rank", rank), ("key", key)) if name]
-    identity = F.struct(*order, F.xxhash64("text").alias("text"))
-    rows = wrap(docs, text).withColumn("doc", identity)
-    listed = materialize(rows.select("doc", units.column(spark, F.col("text")).alias("units")))
-    found = listed.select("doc", F.inline("units"))
-    place = F.struct("doc", "start", "end")
-    firsts = found.groupBy("digest", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = lookup(found, firsts, ["digest", "check"]).where("doc <> first.doc OR start >= first.end")
-    cut = span(F.col("start"), F.col("end"), kept_in=F.col("first.doc.key"), kept_at=F.col("first.start"))
-    cuts = later.groupBy("doc").agg(F.sort_array(F.collect_set(cut)).alias("removed"))
+    rows = wrap(docs, text).withColumn("doc", F.struct(*order, F.hash("text").alias("text")))
+    cuts = _later_occurrences(rows.select("doc", units.column(spark, F.col("text")).alias("units")))
     shortened = F.when(F.col("removed").isNotNull(), replace_spans(F.col("text"), F.col("removed")))
     changes = {text: F.coalesce(shortened, F.col("row")[text]), "removed": F.coalesce("removed", F.array())}
-    return unwrap(lookup(rows, cuts, "doc", "left"), **changes)
+    return unwrap(rows.join(cuts, "doc", "left"), **changes)
+
+
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """Each document's ``removed`` units. Most units occur once, so their bare digests are counted first."""
+    listed, same = materialize(units), ["digest", "check"]
+    counts = listed.select(F.explode("units.digest").alias("digest")).groupBy("digest").count()
+    repeated = counts.where("count > 1").drop("count")
+    found = materialize(lookup(listed.select("doc", F.inline("units")), repeated, "digest"))
+    release(listed)
+    firsts = found.groupBy(*same).agg(F.min(F.struct("doc", "start", "end")).alias("first"))
+    later = lookup(found, firsts, same).where("doc <> first.doc OR start >= first.end")
+    cut = span(F.col("start"), F.col("end"), kept_in=F.col("first.doc.key"), kept_at=F.col("first.start"))
+    cuts = materialize(later.groupBy("doc").agg(F.sort_array(F.collect_set(cut)).alias("removed")))
+    release(found)
+    return cuts

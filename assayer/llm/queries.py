@@ -146,7 +146,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines and passages that have occurred before, and where those stood."""
     docs = _texts(spark, data_dir).withColumn("before", F.length("text"))
     lost = F.coalesce(F.col("before") - F.length("text"), F.lit(0)).cast("bigint")
-    return remove_repeats(docs).select("doc_id", "text", lost.alias("removed_chars"), "removed")
+    passage = F.array_contains("removed.whole_line", False).alias("repeats_a_passage")
+    return remove_repeats(docs).select("doc_id", "text", passage, lost.alias("removed_chars"), "removed")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from assayer.llm.spans import replace_spans, span
+from assayer.llm.spans import replace_spans
 from assayer.llm.texts import (
     Words,
     code_points,
@@ -34,7 +34,7 @@ from assayer.operators.skew import lookup
 from assayer.session import prepare
 from assayer.sources.scratch import materialize, release
 
-_UNITS = "array<struct<start: int, end: int, digest: bigint, check: int>>"
+_UNITS = "array<struct<start: int, end: int, whole_line: boolean, digest: bigint, check: int>>"
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -58,7 +58,8 @@ class Units:
         points, offsets = code_points(texts)
         words = Words(folding[points], offsets)
         content, bounds = words.joined()
-        spans = np.hstack([self._lines(points, offsets), *([self._runs(words)] if self.passage_words else [])])
+        lines = self._lines(points, offsets)
+        spans = np.hstack([lines, self._runs(words)]) if self.passage_words else lines
         cuts = bounds[np.searchsorted(words.starts, spans)]
         kept = np.flatnonzero(cuts[1] - cuts[0] > self.shortest * words.symbols.itemsize)
         kept = kept[np.argsort(spans[0, kept], kind="stable")]
@@ -66,7 +67,8 @@ class Units:
         digest, check = np.frombuffer(digests, np.int64).reshape(-1, 2).T
         between = np.searchsorted(spans[0], offsets)
         start, end = (spans - np.repeat(offsets[:-1], np.diff(between))).astype(np.int32)
-        return lists_of(struct_of(start=start, end=end, digest=digest, check=check.astype(np.int32)), between)
+        places = {"start": start, "end": end, "whole_line": kept < lines.shape[1]}
+        return lists_of(struct_of(**places, digest=digest, check=check.astype(np.int32)), between)
 
     def _lines(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The start and end of each line or paragraph, with the line break that ends it."""
@@ -108,8 +110,9 @@ def remove_repeats(
 
     Earliest means by the ``rank`` column if one is named, then by the key, with nulls first in both, and then by
     offset. ``removed`` lists the units cut, which may overlap: their ``start`` and ``end`` in code points of the
-    original text, and the key and start of the occurrence that stays. Every row is returned, also if nothing is left
-    of it, and a null text stays null. Rows that are equal in key, rank and text are one document and end up alike.
+    original text, the key and start of the occurrence that stays, and whether each is a ``whole_line`` or paragraph.
+    Every row is returned, also if nothing is left of it, and a null text stays null. Rows that are equal in key, rank
+    and text are one document and end up alike.
     """
     spark = prepare(docs.sparkSession)
     order = [F.col("row")[name].alias(part) for part, name in (("rank", rank), ("key", key)) if name]
@@ -129,7 +132,7 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     release(listed)
     firsts = found.groupBy(*same).agg(F.min(F.struct("doc", "start", "end")).alias("first"))
     later = lookup(found, firsts, same).where("doc <> first.doc OR start >= first.end")
-    cut = span(F.col("start"), F.col("end"), kept_in=F.col("first.doc.key"), kept_at=F.col("first.start"))
+    cut = F.expr("struct(start, end, first.doc.key AS kept_in, first.start AS kept_at, whole_line)")
     cuts = materialize(later.groupBy("doc").agg(F.sort_array(F.collect_set(cut)).alias("removed")))
     release(found)
     return cuts

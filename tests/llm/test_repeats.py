@@ -22,7 +22,7 @@ def test_lines_go_as_in_a_plain_walk(spark, medium_dir):
             if len(unit) < 20 or seen.setdefault(unit, place) == place:
                 kept += line[0]
             else:
-                removed.append((*line.span(), *seen[unit]))
+                removed.append((*line.span(), *seen[unit], True))
         expected.append((doc["doc_id"], kept, removed))
     cleaned = remove_repeats(queries.table(spark, medium_dir, "documents"), units=Units(passage_words=None))
     assert in_order(cleaned.select("doc_id", "text", "removed")) == expected
@@ -31,7 +31,7 @@ def test_lines_go_as_in_a_plain_walk(spark, medium_dir):
 def test_units_are_normalised_and_offsets_are_the_original_ones(spark):
     rows = in_order(remove_repeats(corpus(spark, [f"🙂\n{OTHER}\nok\n{OTHER}", f"ok\n  {OTHER.upper()}!\r\nend"])))
     assert [row.text for row in rows] == [f"🙂\n{OTHER}\nok\n", "ok\nend"]
-    assert [row.removed for row in rows] == [[(35, 64, 0, 2)], [(3, 37, 0, 2)]]
+    assert [row.removed for row in rows] == [[(35, 64, 0, 2, True)], [(3, 37, 0, 2, True)]]
 
 
 def test_paragraphs_and_a_rank_column(spark):
@@ -66,4 +66,5 @@ def test_no_long_passage_is_left_in_two_stored_documents(spark, medium_dir):
         words = list(re.finditer(r"[^\W_]+", texts[row.doc_id]))
         for first, last in zip(words, words[49:], strict=False):
             if holders.setdefault(texts[row.doc_id][first.start() : last.end()], row.doc_id) != row.doc_id:
+                assert row.repeats_a_passage
                 assert any(first.start() <= cut.start and cut.end <= last.end() for cut in row.removed)

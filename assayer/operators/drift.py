@@ -7,6 +7,7 @@ one running total. The work is that of sorting both sides once, however many dat
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import cache
 from itertools import chain
@@ -34,7 +35,58 @@ _SHARE_FLOOR = 1e-10
 _SMALLEST_SCALE = 0.001
 
 
-class Comparison:
+class DriftTests(ABC):
+    """Tests of current distributions, each against its base, with one row for each value of the ``keys``."""
+
+    keys: list[str]
+
+    @abstractmethod
+    def gaps(self, bins: int | None = None) -> DataFrame:
+        """``n_base``, ``n_current`` and the largest gap as ``statistic``; with bins, the arrays of their counts too."""
+
+    @abstractmethod
+    def cumulative_bins(self, bins: int) -> DataFrame:
+        """The range from ``lo`` to ``hi``, and arrays ``base`` and ``current`` of how many values precede each bin."""
+
+    @abstractmethod
+    def areas(self) -> DataFrame:
+        """The area between the distribution functions as ``distance``, and the base's ``variance``."""
+
+    def kolmogorov_smirnov(self, significance: float = SIGNIFICANCE) -> DataFrame:
+        """The largest gap between the two distribution functions, its p-value and whether that is significant."""
+        return _with_p_value(self.gaps()).withColumn("drift_detected", F.col("p_value") < significance)
+
+    def histogram(self, bins: int = BINS) -> DataFrame:
+        """Both sides' counts and shares in equal-width bins over their combined range; the last bin is closed."""
+        number = F.col("bin")
+        binned = self.cumulative_bins(bins).withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        return binned.select(
+            *self.keys,
+            number,
+            _edge(number, bins).alias("lower_edge"),
+            *[_bin_count(side, number).alias(f"{side}_count") for side in SIDES],
+            *[_bin_share(side, number).alias(f"{side}_share") for side in SIDES],
+        )
+
+    def stability_index(self, bins: int = BINS) -> DataFrame:
+        """``psi``, the Population Stability Index over the bins of ``histogram``."""
+        return self.cumulative_bins(bins).select(*self.keys, stability(bins).alias("psi"))
+
+    def tests(self, bins: int = BINS) -> DataFrame:
+        """The figures of ``kolmogorov_smirnov`` and ``stability_index`` side by side, for a ``verdict``."""
+        return _with_p_value(self.gaps(bins)).withColumn("psi", stability(bins)).drop(*SIDES)
+
+    def wasserstein(self, threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
+        """The area between the two distribution functions, also in units of the base's deviation."""
+        scaled = self.areas().select(*self.keys, "distance", in_deviations(F.col("distance"), F.col("variance")))
+        return scaled.withColumn("drift_detected", F.col("statistic") >= threshold)
+
+
+def _with_p_value(gaps: DataFrame) -> DataFrame:
+    return gaps.withColumn("p_value", kolmogorov_tail(F.col("statistic"), F.col("n_base"), F.col("n_current")))
+
+
+class Comparison(DriftTests):
     """Current distributions, each against its base.
 
     Both sides are tables of ``value`` and ``n`` under key columns. The base's keys, such as ``feature``, must be among
@@ -83,13 +135,8 @@ class Comparison:
             self._against(points, lambda: self._base_ranks(points))
             .groupBy(*self.keys)
             .agg(*sizes, F.max(F.when(F.col("n") > 0, F.greatest(at, before))).alias("statistic"), *more)
-            .withColumn("p_value", kolmogorov_tail(F.col("statistic"), F.col("n_base"), F.col("n_current")))
         )
 
-    def kolmogorov_smirnov(self, significance: float = SIGNIFICANCE) -> DataFrame:
-        """The largest gap between the two distribution functions, its p-value and whether that is significant."""
-        return self._gaps(self.current).withColumn("drift_detected", F.col("p_value") < significance)
-
     def _combined_ranges(self) -> DataFrame:
         """Per key, the lowest value ``lo`` and the highest value ``hi`` of both sides together."""
         own = self.current.groupBy(*self.keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
@@ -98,8 +145,7 @@ class Comparison:
             *self.keys, F.least("lo", "base_lo").alias("lo"), F.greatest("hi", "base_hi").alias("hi")
         )
 
-    def _cumulative_bins(self, bins: int) -> DataFrame:
-        """The combined ranges with two arrays, ``base`` and ``current``, of how many values precede each bin."""
+    def cumulative_bins(self, bins: int) -> DataFrame:
         keys, ranges = self.keys, materialize(self._combined_ranges())
         edges = inner_edges(bins)
         below = [F.sum(F.when(F.col("value") < edge, F.col("n")).otherwise(0)) for edge in edges]
@@ -112,27 +158,10 @@ class Comparison:
         base = lookup(points, self._base_ranks(points), [*self.shared, "value"]).groupBy(*keys).agg(ranks.alias("base"))
         return current.join(base, keys)
 
-    def histogram(self, bins: int = BINS) -> DataFrame:
-        """Both sides' counts and shares in equal-width bins over their combined range; the last bin is closed."""
-        number = F.col("bin")
-        binned = self._cumulative_bins(bins).withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        return binned.select(
-            *self.keys,
-            number,
-            _edge(number, bins).alias("lower_edge"),
-            *[_bin_count(side, number).alias(f"{side}_count") for side in SIDES],
-            *[_bin_share(side, number).alias(f"{side}_share") for side in SIDES],
-        )
-
-    def stability_index(self, bins: int = BINS) -> DataFrame:
-        """``psi``, the Population Stability Index over the bins of ``histogram``."""
-        return self._cumulative_bins(bins).select(*self.keys, stability(bins).alias("psi"))
-
-    def tests(self, bins: int = BINS) -> DataFrame:
-        """The figures of ``kolmogorov_smirnov`` and ``stability_index`` side by side, for a ``verdict``.
-
-        The bin edges join the current values as points of count 0, so one ranking of each side serves both.
-        """
+    def gaps(self, bins: int | None = None) -> DataFrame:
+        """The bin edges join the current values as points of count 0, so one ranking of each side serves both."""
+        if bins is None:
+            return self._gaps(self.current)
         edges = F.posexplode(F.array(*inner_edges(bins))).alias("edge", "value")
         marks = self._combined_ranges().select(*self.keys, edges, F.lit(0).alias("n"))
         points = self.current.withColumn("edge", F.lit(bins)).unionByName(materialize(marks))
@@ -142,15 +171,15 @@ class Comparison:
             return F.array(F.lit(0), *at_edges, F.max(total)).alias(side)
 
         counts = [preceding("base", "base_below", "base_total"), preceding("current", "n_through", "n_total")]
-        return self._gaps(points, *counts).withColumn("psi", stability(bins)).drop(*SIDES)
+        return self._gaps(points, *counts)
 
-    def wasserstein(self, threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
-        """The area between the two distribution functions, also in units of the base's deviation.
+    def areas(self) -> DataFrame:
+        """The area between the distribution functions equals that between the quantile functions.
 
-        It equals the area between the quantile functions. A current value covers a stretch of base ranks, and the
-        base's quantile function crosses the value at most once in it. So the stretch's area follows from the sums of
-        the base's lowest values up to three ranks: its start, the crossing and its end. Those at the ends cancel
-        between neighbours on the same side of the base, and the few that remain are read off the sorted base.
+        A current value covers a stretch of base ranks, and the base's quantile function crosses the value at most
+        once in it. So the stretch's area follows from the sums of the base's lowest values up to three ranks: its
+        start, the crossing and its end. Those at the ends cancel between neighbours on the same side of the base,
+        and the few that remain are read off the sorted base.
         """
         start, end, crossing, n_base = F.col("start"), F.col("end"), F.col("base_through"), F.col("base_total")
         masses = cache(lambda: materialize(self._base_masses()))
@@ -173,12 +202,8 @@ class Comparison:
             .where("times <> 0 OR rank = 0")
         )
         distance = F.greatest(F.lit(0.0), F.sum(F.expr("known + times * mass")) / F.max(n_base))
-        return (
-            _with_mass_up_to_rank(materialize(wanted), masses(), self.shared)
-            .groupBy(*self.keys)
-            .agg(distance.alias("distance"), in_deviations(distance, F.max("squares_total") / F.max(n_base)))
-            .withColumn("drift_detected", F.col("statistic") >= threshold)
-        )
+        read = _with_mass_up_to_rank(materialize(wanted), masses(), self.shared).groupBy(*self.keys)
+        return read.agg(distance.alias("distance"), (F.max("squares_total") / F.max(n_base)).alias("variance"))
 
     def _base_masses(self) -> DataFrame:
         """Running count, ``mass`` and ``squares`` of the base's values, ``centred`` on their mean to keep precision."""

@@ -16,7 +16,8 @@ from assayer.functions.tails import kolmogorov_tail
 from assayer.operators.category_drift import CategoryComparison, proportion_test
 from assayer.operators.distributions import category_counts, value_counts
 from assayer.operators.drift import BINS, DISTANCE_THRESHOLD, SIDES, SIGNIFICANCE, in_deviations, inner_edges, stability
-from assayer.operators.ordering import running_totals
+from assayer.operators.group_drift import GROUP_ROWS
+from assayer.operators.ordering import running_totals, running_totals_of_small_groups
 from assayer.operators.skew import broadcast_if_small, widen
 from assayer.sources.scratch import concurrently, literal_table, materialize
 
@@ -115,19 +116,21 @@ def _test_columns(counts: DataFrame) -> list[dict]:
 
     actions = [partial(run, test, features) for test, features in by_test.items() if test not in ("ks", "wasserstein")]
     if numeric:
-        actions.insert(0, lambda: _ordered_figures(paired, tallies).collect())
+        longest = max((result["values"] for result in results.values()), default=0)
+        actions.insert(0, lambda: _ordered_figures(paired, tallies, longest).collect())
     for outcome in chain(*concurrently(counts.sparkSession, *actions)):
         results[outcome["feature"]] |= outcome.asDict()
     return list(results.values())
 
 
-def _ordered_figures(paired: DataFrame, tallies: DataFrame) -> DataFrame:
+def _ordered_figures(paired: DataFrame, tallies: DataFrame, longest: int) -> DataFrame:
     """All that depends on the order of the values, from one running sum over both sides.
 
     ``statistic`` and ``drift_detected`` are those of the test that suits a continuous column. The area between the
     distribution functions is summed by parts, which spares it the neighbouring value.
     """
-    steps = running_totals(paired, ["feature"], ["value"], base="base", current="current").join(tallies, "feature")
+    totals = running_totals if longest > GROUP_ROWS else running_totals_of_small_groups
+    steps = totals(paired, ["feature"], ["value"], base="base", current="current").join(tallies, "feature")
     at = F.expr("abs(base_through / n_base - current_through / n_current)")
     before = F.expr("abs((base_through - base) / n_base - (current_through - current) / n_current)")
     centred, n_base, gap = F.expr("value - base_sum / n_base"), F.max("n_base"), F.max(at)

@@ -48,6 +48,13 @@ def running_totals(
     return totals.drop(SLICE)
 
 
+def running_totals_of_small_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], /, **amounts: Column | str
+) -> DataFrame:
+    """``running_totals`` by a plain window, for groups that are known to fit a task."""
+    return rows.withColumns(_window_sums(group, order, amounts))
+
+
 def _window_sums(
     group: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column | str]
 ) -> dict[str, Column]:

@@ -11,8 +11,9 @@ from assayer.operators import drift, triggers
 from assayer.operators.category_drift import CategoryComparison, compare_proportions
 from assayer.operators.datasets import find_dataset, fingerprint, is_dataset, named_versions
 from assayer.operators.distributions import category_counts
-from assayer.operators.drift import BINS, DISTANCE_THRESHOLD, PSI_SIGNIFICANT, SIGNIFICANCE, Comparison
+from assayer.operators.drift import BINS, DISTANCE_THRESHOLD, PSI_SIGNIFICANT, SIGNIFICANCE, DriftTests
 from assayer.operators.drift_report import column_report, estimate_gaps, table_report
+from assayer.operators.group_drift import compare_groups
 from assayer.operators.registry import PRODUCTION
 from assayer.operators.skew import lookup
 from assayer.operators.split import in_base
@@ -29,8 +30,8 @@ from assayer.sources.workspace import Replace, Workspace
 from assayer.spec import BASELINE, LAB
 
 
-def _measures(base: DataFrame, rest: DataFrame) -> Comparison:
-    return Comparison.of_tables(base, spread(rest), LAB.measures, ["dataset_id"])
+def _measures(base: DataFrame, rest: DataFrame) -> DriftTests:
+    return compare_groups(base, rest, LAB.measures, "dataset_id")
 
 
 def _categories(base: DataFrame, rest: DataFrame) -> CategoryComparison:

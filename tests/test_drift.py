@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from assayer.operators import group_drift
 from assayer.operators.category_drift import CategoryComparison
 from assayer.operators.distributions import count_values
 from assayer.operators.drift import Comparison
@@ -78,6 +79,20 @@ def test_one_ranking_gives_the_figures_of_both_tests(comparison):
     assert_same(comparison.tests(), apart)
 
 
+@pytest.mark.parametrize(("group_rows", "base_values"), [(10_000, 10_000), (600, 10_000), (10_000, 5)])
+def test_small_groups_get_the_figures_of_the_sorted_plan(spark, monkeypatch, configure, group_rows, base_values):
+    monkeypatch.setattr(group_drift, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(group_drift, "BASE_VALUES", base_values)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    cells = [(name, value, round(value), None) for name, sides in SIDES.items() for value in map(float, sides[1])]
+    current = literal_table(spark, [*cells, ("odd", math.inf, None, 1)], "g string, x double, tied bigint, lone int")
+    base = current.where("g IN ('continuous', 'tenths')").withColumn("x", F.col("x") + 0.1)
+    sides = base, current, ["x", "tied", "lone"]
+    plans = Comparison.of_tables(*sides, ["g"]), group_drift.compare_groups(*sides, "g")
+    for figures in ("tests", "wasserstein", "histogram")[: 3 if base_values > 5 else 1]:
+        assert_same(*[getattr(plan, figures)() for plan in plans])
+
+
 def test_any_two_tables_are_compared_over_their_shared_columns(spark, store):
     base = literal_table(
         spark,

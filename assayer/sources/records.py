@@ -1,12 +1,15 @@
-"""Handing rows to Python as dictionaries, for rows that each stand for a lot of work."""
+"""Handing things to Python tasks: rows that each stand for a lot of work, and models."""
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,3 +35,16 @@ def map_records(rows: DataFrame, function: Callable[[Iterator[Record]], Iterable
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return rows.mapInArrow(run, fields)
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    value: object
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size with its code. A Python worker unpacks it once for all its tasks."""
+    return spark.sparkContext.broadcast(_WithCode(model))

@@ -65,7 +65,9 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     jvm = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
+    # As on a cluster, the workers do not find the package in their working folder.
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.executorEnv.PYTHONSAFEPATH": "1"}
+    session = build_session("local[*]", settings | jvm)
     session.sparkContext.setLogLevel("ERROR")
     shared_dir(session)
     yield session

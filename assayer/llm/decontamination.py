@@ -6,6 +6,8 @@ automaton, which is broadcast; the documents' words stream through it where they
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -21,7 +23,7 @@ from assayer.operators.ordering import running_totals
 from assayer.sources.scratch import materialize
 
 _FOLDING = ascii_folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
-_OVERLAP = """struct<n_words: bigint, longest_match: int, items: array<string>,
+_OVERLAP = """struct<n_words: bigint, longest_match: int, items: array<string>, rejoins: boolean,
     spans: array<struct<start: int, end: int, first_word: int, end_word: int>>>"""
 _PAIR_BITS = 24
 
@@ -76,11 +78,21 @@ class _Matcher:
             origin, start, stop = offsets - np.searchsorted(inner_bytes, offsets)
             return start - origin, stop - origin, begin - words.first[text], end - words.first[text]
 
+        def spans(text: int) -> list[tuple[int, ...]]:
+            return [located(text, *hit) for hit in hits[text]]
+
         def names(text: int) -> list[str]:
             return sorted({self._names[number] for number in self._automaton.items(windows[text])} - {None})
 
+        def rejoins(text: int) -> bool:
+            """Whether the words that are left without the hits form a window."""
+            edges = [words.first[text], *chain(*hits[text]), words.first[text + 1]]
+            rest = np.concatenate([codes[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True)])
+            walks = (self._automaton.walk(rest[start:stop].tolist()) for start, stop in self._stretches(rest, [0]))
+            return any(any(self._automaton.windows(*match)) for match in chain(*walks))
+
         return [
-            (count, longest[text], names(text), [located(text, *hit) for hit in hits[text]])
+            (count, longest[text], names(text), bool(hits[text]) and rejoins(text), spans(text))
             for text, count in enumerate(words.counts.tolist())
         ]
 
@@ -120,7 +132,10 @@ class Benchmark:
         """
         matched = self._matched(wrap(docs, text)).where(F.col("n_hit") <= max_coverage * F.col("n_words"))
         cut = F.when(F.col("n_hit") > 0, replace_spans(F.col("text"), F.col("spans")))
-        checked = self._matched(matched.select("row", cut.alias("text"))).where("n_hit = 0")
+        checked = matched.where("NOT rejoins").select("row", cut.alias("text"))
+        if self._shards > 1:
+            # No single shard knows all the cuts, so the cut texts take another turn.
+            checked = self._matched(checked).where("n_hit = 0")
         return unwrap(checked, **{text: F.coalesce("text", F.col("row")[text])})
 
     def _matched(self, rows: DataFrame) -> DataFrame:
@@ -149,6 +164,7 @@ def _combined(found: Column, more: Column) -> Column:
         found["n_words"].alias("n_words"),
         F.greatest(found["longest_match"], more["longest_match"]).alias("longest_match"),
         F.sort_array(F.array_union(found["items"], more["items"])).alias("items"),
+        F.lit(False).alias("rejoins"),
         F.sort_array(F.concat(found["spans"], more["spans"])).alias("spans"),
     )
 

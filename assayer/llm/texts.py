@@ -43,7 +43,8 @@ def unwrap(rows: DataFrame, /, *names: str, **values: Column) -> DataFrame:
 def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
     """Slices of about ``size`` bytes of text or elements of lists. A value is never cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    filled = np.cumsum(lengths.fill_null(0).to_numpy()) // size
+    sizes = lengths.fill_null(0).to_numpy()
+    filled = (np.cumsum(sizes) - sizes) // size
     cuts = np.flatnonzero(np.diff(filled, prepend=-1))
     return (values[start:stop] for start, stop in pairwise([*cuts, len(values)]))
 

@@ -147,7 +147,7 @@ class ToxicityModel:
             model, folding = shared.value
             return model._scan(Reading(texts, folding))
 
-        return per_chunk(work, text, _SCAN, 1 << 22)
+        return per_chunk(work, text, _SCAN, 1 << 21)
 
     def _scan(self, reading: Reading) -> pa.Array:
         words, found = reading.words, self.lexicon.closest(reading.vocabulary)

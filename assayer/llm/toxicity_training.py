@@ -93,7 +93,7 @@ def _word_uses(examples: DataFrame) -> DataFrame:
         for batch in batches:
             for toxic in (False, True):
                 texts = batch["text"].filter(pc.equal(batch["toxic"], toxic))
-                yield from (tally(chunk, toxic) for chunk in chunks(texts, 1 << 22))
+                yield from (tally(chunk, toxic) for chunk in chunks(texts, 1 << 21))
 
     tallies = widen(examples).mapInArrow(count, "word string, setting int, clean bigint")
     words = tallies.where(F.length("word") <= LONGEST_TERM).groupBy("word")

@@ -61,12 +61,13 @@ def test_random_overlaps_are_those_of_the_plain_search(spark, seed, shard_bytes)
     assert [(row.n_words, row.n_hit, row["items"]) for row in in_order(found)] == plain_overlaps(texts, items, 4)
 
 
-def test_spans_are_cut_and_mostly_copied_documents_go(spark):
+@pytest.mark.parametrize("shard_bytes", [60, 1 << 20])
+def test_spans_are_cut_and_mostly_copied_documents_go(spark, shard_bytes):
     item, before, after = prose(1, 14), f"é🙂 {prose(2, 200_000)}", prose(3, 40)
     halves = " ".join(item.split()[:7]), " ".join(item.split()[7:])
     nested = f"{after} {halves[0]} {item} {halves[1]}"
     texts = [f"{before}. {item.upper()}! {after}", f"{item} and more", nested, " ".join(item.split()[:9]), *ODD_TEXTS]
-    benchmark, docs = benchmark_of(spark, [(None, item)]), with_clashes(corpus(spark, texts))
+    benchmark, docs = benchmark_of(spark, [(None, item)], shard_bytes=shard_bytes), with_clashes(corpus(spark, texts))
     rows = in_order(benchmark.decontaminate(docs))
     assert [row.text for row in rows] == [f"{before}. ! {after}", *texts[3:]]
     assert clashes_survive(rows)

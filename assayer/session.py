@@ -17,6 +17,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, which a dozen parsed columns easily generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Ten thousand long texts at a time would take much memory outside the heap, on both sides of the pipe to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams remember every id by default, so their state lives on disk and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

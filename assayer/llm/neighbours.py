@@ -87,11 +87,21 @@ class VectorIndex:
         """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of the k nearest found; ties go to the smaller id.
 
         A query never finds the row with its own id, and gets k rows unless the index has fewer. A task holds about
-        ``tile_rows`` queries and as many vectors: a crowded partition is cut into tiles on both sides.
+        ``tile_rows`` queries and as many vectors: a crowded partition is cut into tiles on both sides. The most
+        probable few partitions are searched first, and the others report only rows that reach the k-th score there.
         """
         probes = int(np.searchsorted(self.recall_curve(queries, k), recall)) + 1
         routed = materialize(queries.select("id", "vector", self._routes(probes, k).alias("parts")))
-        visits = routed.select("id", "vector", F.explode("parts").alias("part"))
+        lead = math.ceil(math.sqrt(probes) / 2)
+        leading = routed.withColumns({"parts": F.slice("parts", 1, lead), "floor": F.lit(-math.inf)})
+        first = materialize(_ranked(self._visit(leading, k, tile_rows), k))
+        floors = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        others = routed.join(floors, "id", "left").withColumn("parts", F.slice("parts", lead + 1, len(self.sizes)))
+        return _ranked(first.drop("rank").unionByName(self._visit(others, k, tile_rows)), k).drop("part")
+
+    def _visit(self, queries: DataFrame, k: int, tile_rows: int) -> DataFrame:
+        """Each query's best rows above its ``floor`` in every tile of its ``parts``."""
+        visits = queries.select("id", "vector", "floor", F.explode("parts").alias("part"))
         cuts = [
             (part, math.ceil(self.sizes[part] / tile_rows), math.ceil(visitors / tile_rows))
             for part, visitors in visits.groupBy("part").count().collect()
@@ -104,8 +114,7 @@ class VectorIndex:
             return copied.toDF(*copied.columns).groupBy("part", "shards", "waves")
 
         meetings = tiled(visits, "waves", "shards").cogroup(tiled(self.rows, "shards", "waves"))
-        found = meetings.applyInArrow(lambda asking, stored: _nearest(asking, stored, k), _FOUND)
-        return _ranked(found, k).drop("part")
+        return meetings.applyInArrow(lambda asking, stored: _nearest(asking, stored, k), _FOUND)
 
     def _routes(self, probes: int, k: int) -> Column:
         """The most probable partitions that hold anything, and further ones until they hold over k rows."""
@@ -139,7 +148,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:
 
 
 def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """Each query's k best of the rows.
+    """Each query's k best of the rows, as far as they come near its ``floor``, if it has one.
 
     A matrix product makes the shortlist. Its rounding depends on a row's place, so the scores on the list are summed
     again in the order of the components, which gives equal vectors equal scores in every task.
@@ -148,11 +157,12 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     asking, stored = asking[:, : stored.shape[1]], stored[:, : asking.shape[1]].T.copy()
     query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     slack = np.abs(asking) @ np.abs(stored).max(axis=1, initial=0) * len(stored) * 2.0**-50
+    floors = queries["floor"].to_numpy() if "floor" in queries.column_names else np.full(len(asking), np.nan)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for start in range(0, len(asking) if len(ids) else 0, _QUERY_BLOCK):
         block = slice(start, start + _QUERY_BLOCK)
         rough, place = asking[block] @ stored, -min(k + 1, len(ids))
-        floor = np.partition(rough, place, axis=1)[:, place] - slack[block]
+        floor = np.fmax(np.partition(rough, place, axis=1)[:, place], floors[block]) - slack[block]
         query, row = np.nonzero(~(rough < floor[:, None]) & (query_ids[block, None] != ids))
         score = np.zeros(len(row))
         for left, right in zip(asking[block].T, stored, strict=True):

@@ -18,16 +18,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.texts import lists_of, per_chunk, share, whole_text
+from assayer.llm.texts import lists_of, per_chunk, share, struct_of, unwrap, wrap
 from assayer.llm.utf8 import Utf8Stream
 
 # The pieces that are encoded separately: English endings, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+END = 256
+STRIDE = 4096
+
+_FEWEST_TOGETHER = 32
 _ID = np.dtype("<i4")
 _BYTES = [bytes([value]) for value in range(256)]
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -52,62 +57,65 @@ class _Lazy(dict):
         return value
 
 
-class State(dict):
-    """The bytes held back. Maps the next byte to the ids that become certain with it, and to the next state."""
-
-    __slots__ = ("held", "machine")
-
-    def __init__(self, machine: Transducer, held: bytes) -> None:
-        self.machine, self.held = machine, held
-
-    def __missing__(self, byte: int) -> tuple[bytes, State]:
-        move = self[byte] = self.machine.move(self.held + _BYTES[byte])
-        return move
-
-
 class Transducer:
-    """Turns text into packed token ids. It remembers at most ``capacity`` moves, which affects only the speed."""
+    """Turns texts into token ids. No table holds over ``capacity`` entries, which affects only the speed."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, capacity: int = 400_000) -> None:
         if not all(byte in ranks for byte in _BYTES):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes")
-        self._ranks, self._pattern, self._capacity = dict(ranks), regex.compile(pattern), capacity
+        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
         self._ids = {token: rank.to_bytes(_ID.itemsize, "little") for token, rank in ranks.items()}
         self._tokens = {packed: token for token, packed in self._ids.items()}
+        self._vocabulary = pa.record_batch({"token": list(self._ids), "ids": list(self._ids.values())})
         self._unfinished = {token[:length] for token in ranks for length in range(len(token))}
-        self._states, self._moves = {}, 0
         self._pairs = _Lazy(self._stay_apart, capacity // 2)
         self._endings = _Lazy(self._ending, capacity)
-        self._pieces = _Lazy(self._run, capacity // 2)
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
-
-    def state(self, held: bytes = b"") -> State:
-        if held not in self._states:
-            self._states[held] = State(self, held)
-        return self._states[held]
-
-    def move(self, held: bytes) -> tuple[bytes, State]:
+        self._moves = _Lazy(self._move, capacity)
+
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """Each distinct piece of the texts is run once. One that is itself a token is just that token."""
+        pieces = pa.array([self._pattern.findall(text, concurrent=False) for text in texts], pa.list_(pa.binary()))
+        coded = pieces.values.dictionary_encode()
+        token = pc.index_in(coded.dictionary, self._vocabulary["token"]).fill_null(-1).to_numpy()
+        source = np.where(token < 0, len(self._vocabulary) + np.arange(len(token)), token)
+        packed = pa.concat_arrays([self._vocabulary["ids"], self._run(coded.dictionary)]).take(source[coded.indices])
+        content, offsets = _flat(packed)
+        return lists_of(content.view(_ID), offsets[pieces.offsets] // _ID.itemsize)
+
+    def step(self, state: bytes, symbol: int) -> tuple[bytes, bytes]:
+        """The packed ids that become certain with a byte or the END of a piece, and the next state, at first empty."""
+        return (self._endings[state], b"") if symbol == END else self._moves[state + _BYTES[symbol]]
+
+    def _run(self, pieces: pa.Array) -> pa.Array:
+        """Step all pieces together; those in one state that read the same symbol share the step."""
+        content, offsets = _flat(pieces)
+        symbols, bounds = np.insert(content.astype(np.int64), offsets[1:], END), offsets + np.arange(len(offsets))
+        outputs, output_at = [], np.empty(len(symbols), np.int64)
+        places, states, state = bounds[:-1], [b""], np.zeros(len(pieces), np.int64)
+        while len(places) > _FEWEST_TOGETHER:
+            moves, move = np.unique(state << 9 | symbols[places], return_inverse=True)
+            steps = [self.step(states[each >> 9], each & 511) for each in moves.tolist()]
+            output_at[places] = len(outputs) + move
+            outputs += [emitted for emitted, _ in steps]
+            reached, going_on = pa.array([held for _, held in steps]).dictionary_encode(), symbols[places] != END
+            states, state = reached.dictionary.to_numpy(False).tolist(), np.int64(reached.indices)[move[going_on]]
+            places = places[going_on] + 1
+        for start, held in zip(places, [states[number] for number in state], strict=True):
+            rest = symbols[start : bounds[np.searchsorted(bounds, start, "right")]].tolist()
+            output_at[start : start + len(rest)] = len(outputs) + np.arange(len(rest))
+            for symbol in rest:
+                emitted, held = self.step(held, symbol)
+                outputs.append(emitted)
+        emitted, ends = _flat(pa.array(outputs, pa.binary()).take(output_at))
+        return _strings(emitted, ends[bounds])
+
+    def _move(self, held: bytes) -> tuple[bytes, bytes]:
         """Each place where an unfinished token may have begun is a guess. Emit the ids that all guesses start with."""
-        self._moves += 1
-        while self._moves % self._capacity == 0 and self._states:
-            self._states.popitem()[1].clear()
         guesses = [self._endings[held[:cut]] for cut in range(len(held) + 1) if held[cut:] in self._unfinished]
         low, high, agreed = min(guesses), max(guesses), 0
         while (packed := low[agreed : agreed + _ID.itemsize]) and high.startswith(packed, agreed):
             agreed, held = agreed + _ID.itemsize, held[len(self._tokens[packed]) :]
-        return low[:agreed], self.state(held)
-
-    def _run(self, piece: str) -> bytes:
-        content = piece.encode()
-        if content in self._ids:
-            return self._ids[content]
-        state, output = self.state(), []
-        for byte in content:
-            emitted, state = state[byte]
-            output.append(emitted)
-        return b"".join(output) + self._endings[state.held]
+        return low[:agreed], held
 
     def _ending(self, held: bytes) -> bytes:
         """The ids of the bytes held back if the piece ends here. Only one last token fits those before it."""
@@ -140,43 +148,56 @@ class Decoder:
         characters, unknown = Utf8Stream(), len(self._tokens) - 1
         for ids in arrivals:
             known = np.minimum(np.asarray(ids, np.int64).view(np.uint64), unknown)
-            yield characters.feed(self._tokens.take(known).buffers()[2].to_pybytes())
+            yield characters.feed(_flat(self._tokens.take(known))[0].tobytes())
         yield characters.close()
 
-
-def encode(rows: DataFrame, ranks: Mapping[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add or replace ``token_ids``. Null and empty texts have none, and no text is taken for a special token."""
-    transducer = share(rows.sparkSession, Transducer(ranks, pattern))
+    def decode(self, lists: pa.Array, stride: int) -> pa.Array:
+        """The text of each list of ids, which is streamed ``stride`` ids at a time."""
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        rows = np.split(lists.flatten().fill_null(-1).to_numpy(), ends[:-1])
+        arrivals = ([row[start : start + stride] for start in range(0, len(row), stride)] for row in rows)
+        return pa.array(["".join(self.stream(each)) for each in arrivals], pa.string())
+
+
+def encode(
+    rows: DataFrame,
+    ranks: Mapping[bytes, int],
+    text: str = "text",
+    pattern: str = SPLIT_PATTERN,
+    packed: bool = False,
+    round_trip: bool = False,
+) -> DataFrame:
+    """Add or replace ``token_ids``. Null and empty texts have none, and no text is taken for a special token.
+
+    They are an array, or ``packed`` as little-endian 32-bit integers, the form that training shards have. With
+    ``round_trip``, the same worker also turns them back into the text ``decoded``.
+    """
+    shared = share(rows.sparkSession, (Transducer(ranks, pattern), Decoder(ranks)))
 
     def work(texts: pa.Array) -> pa.Array:
-        packed = [transducer.value.encode(each) for each in texts.to_pylist()]
-        return lists_of(np.frombuffer(b"".join(packed), _ID), np.cumsum([0, *map(len, packed)]) // _ID.itemsize)
+        transducer, decoder = shared.value
+        ids = transducer.encode(texts.to_pylist())
+        decoded = decoder.decode(ids, STRIDE) if round_trip else pa.nulls(len(ids), pa.string())
+        if packed:
+            ids = _strings(ids.values.to_numpy().astype(_ID), ids.offsets.to_numpy() * _ID.itemsize)
+        return struct_of(ids=ids, decoded=decoded)
 
-    return rows.withColumn("token_ids", per_chunk(work, whole_text(text), "array<int>"))
+    returns = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: string>"
+    coded = wrap(rows, text).withColumn("coded", per_chunk(work, F.col("text"), returns, 1 << 21))
+    return unwrap(coded, token_ids=F.col("coded.ids"), **({"decoded": F.col("coded.decoded")} if round_trip else {}))
 
 
-def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids", stride: int = 4096) -> DataFrame:
-    """Add or replace ``decoded``, the text of the ids, which are streamed ``stride`` at a time. Null gives ''."""
+def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids", stride: int = STRIDE) -> DataFrame:
+    """Add or replace ``decoded``, the text of an array of ids, streamed ``stride`` at a time. Null gives ''."""
     decoder = share(rows.sparkSession, Decoder(ranks))
+    return rows.withColumn("decoded", per_chunk(lambda some: decoder.value.decode(some, stride), F.col(ids), "string"))
 
-    def text_of(row: np.ndarray) -> str:
-        return "".join(decoder.value.stream(row[start : start + stride] for start in range(0, len(row), stride)))
-
-    def work(lists: pa.Array) -> pa.Array:
-        return pa.array(map(text_of, _id_rows(lists)), pa.string())
-
-    return rows.withColumn("decoded", per_chunk(work, F.col(ids), "string"))
-
-
-def packed_ids(ids: Column) -> Column:
-    """The ids as little-endian 32-bit integers, the form in which training shards hold them."""
-
-    def work(lists: pa.Array) -> pa.Array:
-        return pa.array([row.astype(_ID).tobytes() for row in _id_rows(lists)], pa.binary())
 
-    return per_chunk(work, ids, "binary")
+def _strings(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
-def _id_rows(lists: pa.Array) -> list[np.ndarray]:
-    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-    return np.split(lists.flatten().fill_null(-1).to_numpy(), ends[:-1])
+def _flat(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array that is not a slice of another, and the offsets between its values."""
+    offsets = np.frombuffer(strings.buffers()[1], np.int32, len(strings) + 1)
+    return np.frombuffer(strings.buffers()[2] or b"", np.uint8, offsets[-1]), offsets

@@ -49,11 +49,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the decoded text."""
-    ranks = vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), ranks), ranks).select(
+    return bpe.encode(_texts(spark, data_dir), vocabulary(tokenizer_dir), packed=True, round_trip=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -21,17 +21,13 @@ def plain_encoder(vocabulary: dict[bytes, int]):
     return encoding.encode_ordinary
 
 
-def ids_of(transducer: bpe.Transducer, text: str) -> list[int]:
-    return np.frombuffer(transducer.encode(text), "<i4").tolist()
-
-
 @pytest.mark.parametrize("capacity", [2000, 400_000])
 def test_random_texts_encode_as_in_tiktoken(capacity):
     draw, transducer, expected = random.Random(1), bpe.Transducer(ranks(), capacity=capacity), plain_encoder(ranks())
     pieces = [*"aeinrst \n\t\r='0é中🙂\x1c\x85\xa0\u2028", "'s", "'LL", "tion", "  ", "<|endoftext|>", "-" * 70, "ÃÂ" * 9]
-    for _ in range(1500):
-        text = "".join(draw.choices(pieces, k=draw.randrange(40)))
-        assert ids_of(transducer, text) == expected(text)
+    for count in (0, 1, 1, 5, 1500):
+        texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(count)]
+        assert transducer.encode(texts).to_pylist() == list(map(expected, texts))
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -40,17 +36,16 @@ def test_vocabularies_with_ranks_in_any_order_encode_as_in_tiktoken(seed):
     merged = dict.fromkeys("".join(draw.choices("ab", k=draw.randint(2, 5))).encode() for _ in range(25))
     vocabulary = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *merged])}
     transducer, expected = bpe.Transducer(vocabulary), plain_encoder(vocabulary)
-    for _ in range(400):
-        text = "".join(draw.choices("ab", k=draw.randrange(30)))
-        assert ids_of(transducer, text) == expected(text)
+    texts = ["".join(draw.choices("ab", k=draw.randrange(30))) for _ in range(400)]
+    assert transducer.encode(texts).to_pylist() == list(map(expected, texts))
 
 
 @pytest.mark.parametrize("piece", [b"a" * 9000, b"=" * 9000, b"thetion" * 900])
 def test_the_lookahead_does_not_grow_with_the_piece(piece):
-    state, longest = bpe.Transducer(ranks()).state(), max(map(len, ranks()))
+    transducer, state, longest = bpe.Transducer(ranks()), b"", max(map(len, ranks()))
     for byte in piece:
-        _, state = state[byte]
-        assert len(state.held) <= 2 * longest
+        _, state = transducer.step(state, byte)
+        assert len(state) <= 2 * longest
 
 
 def test_a_vocabulary_without_all_bytes_is_refused():

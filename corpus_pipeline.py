@@ -42,13 +42,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether decoding them gives the text back."""
-    ranks = queries.vocabulary()
-    texts = widen(docs.select("doc_id", "text")).withColumn("text_sha256", F.sha2(whole_text("text"), 256))
-    return bpe.decode(bpe.encode(texts, ranks), ranks).select(
+    return bpe.encode(widen(docs.select("doc_id", "text")), queries.vocabulary(), round_trip=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip"),
+        (F.col("decoded") == whole_text("text")).alias("round_trip"),
     )
 
 

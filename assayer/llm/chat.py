@@ -143,7 +143,7 @@ def format_conversations(
     text: str = "text",
     part_turns: int = 1024,
 ) -> DataFrame:
-    """One row for each conversation and ``part``, which is the turn number divided by ``part_turns``.
+    """One row for each of a conversation's ``n_parts``. The ``part`` is the turn number divided by ``part_turns``.
 
     A row has the ``segments`` with their loss flags, and their concatenation as ``formatted``. ``in_order`` says that
     the machine allows every turn of the whole conversation, and ``complete`` that it also ends in an accepting state.
@@ -160,7 +160,9 @@ def format_conversations(
     segments = F.flatten(F.transform("turns", lambda each: template.segments(each["role"], each["text"])))
     laid_out = parts.join(_verdicts(rows, template), "place").withColumn("segments", segments)
     formatted = F.array_join("segments.text", "").alias("formatted")
-    return laid_out.select(F.col("place.key").alias(key), "place.part", "segments", formatted, "in_order", "complete")
+    return laid_out.select(
+        F.col("place.key").alias(key), "place.part", "n_parts", "segments", formatted, "in_order", "complete"
+    )
 
 
 def in_part_order(*values: Column | str) -> Column:
@@ -178,6 +180,7 @@ def _verdicts(rows: DataFrame, template: Template) -> DataFrame:
     accepting = [number for number, state in enumerate(template.moves) if state in template.accepting]
     return conversations.withColumn("final", final).select(
         F.explode("parts.place").alias("place"),
+        F.size("parts").alias("n_parts"),
         (F.col("final") != _REJECTED).alias("in_order"),
         F.col("final").isin(accepting).alias("complete"),
     )

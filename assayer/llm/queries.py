@@ -157,25 +157,25 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame, template: chat.Template = chat.INSTRUCT) -> DataFrame:
     """Format the conversations, and digest the turns and the learnt text as they are read back from the result.
 
-    SHA-256 cannot be pieced together from parts, so this report, unlike the formatting, holds a conversation in a row.
+    A conversation of one part is digested where it was formatted. SHA-256 cannot be pieced together, so for any other
+    this report, unlike the formatting, joins the parts in one row.
     """
     read = chat.format_conversations(turns, template).withColumn("turns", template.parse(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     learnt = F.transform(F.filter("segments", lambda each: each["loss"]), lambda each: template.unescape(each["text"]))
     joined = read.withColumns({"lines": F.array_join(lines, ""), "learnt": F.array_join(learnt, "")})
-    conversations = joined.groupBy("conv_id").agg(
+    early = {name: F.expr(f"IF(n_parts = 1, sha2({name}, 256), {name})") for name in ("lines", "learnt")}
+    parts = joined.withColumn("loss_chars", F.length("learnt")).withColumns(early)
+
+    def digest(name: str) -> Column:
+        whole = F.array_join(chat.in_part_order(name)[name], "")
+        return F.when(F.count("*") > 1, F.sha2(whole, 256)).otherwise(whole)
+
+    return parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        chat.in_part_order("lines", "learnt").alias("of"),
+        digest("lines").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("learnt").alias("loss_sha256"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
         *[F.bool_and(name).alias(name) for name in ("in_order", "complete")],
     )
-    return conversations.withColumn("learnt", F.array_join("of.learnt", "")).select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("of.lines", ""), 256).alias("turns_sha256"),
-        F.length("learnt").cast("bigint").alias("loss_chars"),
-        F.sha2("learnt", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "in_order",
-        "complete",
-    )

@@ -23,7 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.texts import lists_of, per_chunk, share, struct_of, unwrap, wrap
+from assayer.llm.texts import lists_of, per_chunk, struct_of, unwrap, wrap
+from assayer.sources.records import share
 from assayer.llm.utf8 import Utf8Stream
 
 # The pieces that are encoded separately: English endings, words, numbers, other signs and white space.

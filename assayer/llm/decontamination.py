@@ -18,8 +18,9 @@ from pyspark.sql.types import DataType
 
 from assayer.llm.spans import replace_spans
 from assayer.llm.suffix_automaton import SuffixAutomaton
-from assayer.llm.texts import Words, ascii_folding, folded_bytes, per_chunk, share, unwrap, whole_text, wrap
+from assayer.llm.texts import Words, ascii_folding, folded_bytes, per_chunk, unwrap, whole_text, wrap
 from assayer.operators.ordering import running_totals
+from assayer.sources.records import share
 from assayer.sources.scratch import materialize
 
 _FOLDING = ascii_folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))

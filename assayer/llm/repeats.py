@@ -19,19 +19,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from assayer.llm.spans import replace_spans
-from assayer.llm.texts import (
-    Words,
-    code_points,
-    letter_folding,
-    lists_of,
-    per_chunk,
-    share,
-    struct_of,
-    unwrap,
-    wrap,
-)
+from assayer.llm.texts import Words, code_points, letter_folding, lists_of, per_chunk, struct_of, unwrap, wrap
 from assayer.operators.skew import lookup
 from assayer.session import prepare
+from assayer.sources.records import share
 from assayer.sources.scratch import materialize, release
 
 _UNITS = "array<struct<start: int, end: int, whole_line: boolean, digest: bigint, check: int>>"

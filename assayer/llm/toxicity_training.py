@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from assayer.llm.lexicon import LONGEST_TERM, Lexicon
-from assayer.llm.texts import chunks, share, whole_text
+from assayer.llm.texts import chunks, whole_text
 from assayer.llm.toxicity import PRIOR_COEFFICIENTS, Reading, ToxicityModel, features, word_folding
 from assayer.operators.ordering import first_rows
 from assayer.operators.skew import widen
+from assayer.sources.records import share
 from assayer.sources.scratch import materialize
 
 # A term's uses must lie at least this far on the way from the base rate to being all toxic.

@@ -1,8 +1,12 @@
 """Removing text that has occurred before, by hashing normalised units and keeping the earliest of each.
 
-The units are lines or paragraphs. Since a passage may also be pasted into the middle of a line, runs of words are
-units too. Which runs is decided by winnowing (Schleimer, Wilkerson and Aiken, 2003), so two copies of a long enough
-passage always share some, wherever they stand. Units are compared by their letters and digits alone, in lower case.
+The units are lines or paragraphs. Since a passage may also be pasted into the middle of a line, every window of so many
+words is a unit too. Units are compared by their letters and digits alone, in lower case.
+
+A digest for every window would outweigh the corpus. So each window chooses a core, by winnowing (Schleimer, Wilkerson
+and Aiken, 2003), and neighbouring windows with one core are hashed together as a stretch. Equal windows choose equal
+cores. A stretch thus stays if its core is unique, and goes if all of it has occurred before. Only where different
+stretches share a core, which is at the edges of repeated passages, are the windows hashed one by one.
 
 Only digests and offsets are grouped, with the earliest occurrence found before the shuffle, so a line that a third of
 all documents share costs no more than any other.
@@ -10,22 +14,25 @@ all documents share costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
-from assayer.llm.spans import replace_spans
+from assayer.llm.spans import excerpts, merge_spans, replace_spans
 from assayer.llm.texts import Words, code_points, letter_folding, lists_of, per_chunk, struct_of, unwrap, wrap
-from assayer.operators.skew import lookup
+from assayer.operators.skew import broadcast_if_small, lookup
 from assayer.session import prepare
 from assayer.sources.records import share
 from assayer.sources.scratch import materialize, release
 
-_UNITS = "array<struct<start: int, end: int, whole_line: boolean, digest: bigint, check: int>>"
+_UNITS = "array<struct<start: int, end: int, whole_line: boolean, core: bigint, digest: bigint>>"
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -33,50 +40,46 @@ _ODD = 0x9E3779B97F4A7C15
 class Units:
     """Lines, or ``paragraphs`` between blank lines, of at least ``shortest`` normalised characters.
 
-    Any passage of ``passage_words`` also holds a unit of just over half as many words; None turns these off. Of a
-    repeated passage, fewer than half of ``passage_words`` may stay at either end.
+    Any ``passage_words`` consecutive words are a unit as well, within a line or across lines; None turns these off.
     """
 
     paragraphs: bool = False
     shortest: int = 20
     passage_words: int | None = 50
 
-    def column(self, spark: SparkSession, text: Column) -> Column:
-        folding = share(spark, letter_folding("LMN"))
-        return per_chunk(lambda texts: self._cut(texts, folding.value), text, _UNITS)
+    def lines_and_stretches(self, texts: pa.Array, folding: np.ndarray) -> pa.Array:
+        points, offsets = code_points(texts)
+        words = Words(folding[points], offsets)
+        lines = self._lines(points, words)
+        stretches, cores = self._stretches(words)
+        return _hashed(words, np.hstack([lines, stretches]), np.hstack([lines, cores]), lines.shape[1])
 
-    def _cut(self, texts: pa.Array, folding: np.ndarray) -> pa.Array:
+    def windows(self, texts: pa.Array, folding: np.ndarray) -> pa.Array:
         points, offsets = code_points(texts)
         words = Words(folding[points], offsets)
-        content, bounds = words.joined()
-        lines = self._lines(points, offsets)
-        spans = np.hstack([lines, self._runs(words)]) if self.passage_words else lines
-        cuts = bounds[np.searchsorted(words.starts, spans)]
-        kept = np.flatnonzero(cuts[1] - cuts[0] > self.shortest * words.symbols.itemsize)
-        kept = kept[np.argsort(spans[0, kept], kind="stable")]
-        spans, digests = spans[:, kept], b"".join(xxh3_128_digest(content[a:b]) for a, b in cuts[:, kept].T.tolist())
-        digest, check = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        between = np.searchsorted(spans[0], offsets)
-        start, end = (spans - np.repeat(offsets[:-1], np.diff(between))).astype(np.int32)
-        places = {"start": start, "end": end, "whole_line": kept < lines.shape[1]}
-        return lists_of(struct_of(**places, digest=digest, check=check.astype(np.int32)), between)
-
-    def _lines(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The start and end of each line or paragraph, with the line break that ends it."""
-        breaks = np.flatnonzero(points == ord("\n"))
+        heads = self._window_heads(words)
+        spans = np.stack([words.starts[heads], words.ends[heads + self.passage_words - 1]])
+        return _hashed(words, spans, spans, 0)
+
+    def _lines(self, points: np.ndarray, words: Words) -> np.ndarray:
+        """The start and end of each line or paragraph that is long enough, with the line break that ends it."""
+        breaks, offsets = np.flatnonzero(points == ord("\n")), words.offsets
         if self.paragraphs:
             printed = np.cumsum(points > ord(" "))[breaks] + np.searchsorted(offsets, breaks, side="right")
             breaks = breaks[1:][np.diff(printed) == 0]
         cuts = np.union1d(breaks + 1, offsets)
-        return np.stack([cuts[:-1], cuts[1:] - np.isin(cuts[1:], offsets)])
+        spelt = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])[np.searchsorted(words.starts, cuts)]
+        return np.stack([cuts[:-1], cuts[1:] - np.isin(cuts[1:], offsets)])[:, np.diff(spelt) > self.shortest]
 
-    def _runs(self, words: Words) -> np.ndarray:
-        """The start and end of the run with the lowest hash in each passage."""
+    def _window_heads(self, words: Words) -> np.ndarray:
+        heads = np.arange(len(words.starts))
+        return heads[heads + self.passage_words <= np.repeat(words.first[1:], words.counts)]
+
+    def _stretches(self, words: Words) -> np.ndarray:
+        """The starts and ends of the stretches and of their cores: in each window the half with the lowest hash."""
+        if not self.passage_words or not len(heads := self._window_heads(words)):
+            return np.empty((2, 2, 0), np.int64)
         length = self.passage_words // 2 + 1
-        passages = np.arange(len(words.starts))
-        passages = passages[passages + self.passage_words <= np.repeat(words.first[1:], words.counts)]
-        if not len(passages):
-            return np.empty((2, 0), np.int64)
         letters = np.add.reduceat(words.symbols**3, np.column_stack([words.starts, words.ends]).ravel())[::2]
         before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_scrambled(letters))])
         lowest = _scrambled(before[length:] - before[:-length]) << 32
@@ -84,9 +87,10 @@ class Units:
         covered, choices = 1, self.passage_words - length + 1
         while step := min(covered, choices - covered):
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        chosen = lowest[passages].astype(np.uint32).astype(np.int64)
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-        return np.stack([words.starts[chosen], words.ends[chosen + length - 1]])
+        chosen = lowest[heads].astype(np.uint32).astype(np.int64)
+        first, last = np.diff(chosen, prepend=-1) != 0, np.diff(chosen, append=-1) != 0
+        stretches = words.starts[heads[first]], words.ends[heads[last] + self.passage_words - 1]
+        return np.array([stretches, (words.starts[chosen[first]], words.ends[chosen[first] + length - 1])])
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
@@ -94,36 +98,79 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> 32) * _ODD >> 32
 
 
+def _hashed(words: Words, spans: np.ndarray, cores: np.ndarray, lines: int) -> pa.Array:
+    """Each text's units with the digests of their cores and of all their words. The first spans are the ``lines``."""
+    content, bounds = words.joined()
+    order = np.argsort(spans[0], kind="stable")
+
+    def digests(places: np.ndarray, seed: int) -> np.ndarray:
+        cuts = zip(*bounds[np.searchsorted(words.starts, places[:, order])].tolist(), strict=True)
+        return np.array([xxh3_64_intdigest(content[start:end], seed) for start, end in cuts], np.uint64).view(np.int64)
+
+    between = np.searchsorted(spans[0, order], words.offsets)
+    start, end = (spans[:, order] - np.repeat(words.offsets[:-1], np.diff(between))).astype(np.int32)
+    units = struct_of(start=start, end=end, whole_line=order < lines, core=digests(cores, 0), digest=digests(spans, 1))
+    return lists_of(units, between)
+
+
 def remove_repeats(
     docs: DataFrame, key: str = "doc_id", text: str = "text", rank: str | None = None, units: Units = Units()
 ) -> DataFrame:
     """Cut every unit but its earliest occurrence out of the texts, and add or replace ``removed``.
 
     Earliest means by the ``rank`` column if one is named, then by the key, with nulls first in both, and then by
-    offset. ``removed`` lists the units cut, which may overlap: their ``start`` and ``end`` in code points of the
-    original text, the key and start of the occurrence that stays, and whether each is a ``whole_line`` or paragraph.
+    offset. A window that overlaps its own earliest occurrence stays. ``removed`` lists the lines cut and the passages,
+    which are overlapping windows taken together: their ``start`` and ``end`` in code points of the original text, the
+    key and offset of an earlier occurrence of their beginning, and whether each is a ``whole_line`` or paragraph.
     Every row is returned, also if nothing is left of it, and a null text stays null. Rows that are equal in key, rank
     and text are one document and end up alike.
     """
-    spark = prepare(docs.sparkSession)
+    folding = share(prepare(docs.sparkSession), letter_folding("LMN"))
     order = [F.col("row")[name].alias(part) for part, name in (("rank", rank), ("key", key)) if name]
     rows = wrap(docs, text).withColumn("doc", F.struct(*order, F.hash("text").alias("text")))
-    cuts = _later_occurrences(rows.select("doc", units.column(spark, F.col("text")).alias("units")))
+    found = [_occurrences(rows.withColumn("offset", F.lit(0)), units.lines_and_stretches, folding)]
+    if units.passage_words:
+        found.append(_occurrences(_edges(rows, found[0]), units.windows, folding))
+    cuts = materialize(_cuts(reduce(DataFrame.unionByName, found).where("earlier IS NOT NULL")))
+    release(*found)
     shortened = F.when(F.col("removed").isNotNull(), replace_spans(F.col("text"), F.col("removed")))
     changes = {text: F.coalesce(shortened, F.col("row")[text]), "removed": F.coalesce("removed", F.array())}
     return unwrap(rows.join(cuts, "doc", "left"), **changes)
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Each document's ``removed`` units. Most units occur once, so their bare digests are counted first."""
-    listed, same = materialize(units), ["digest", "check"]
-    counts = listed.select(F.explode("units.digest").alias("digest")).groupBy("digest").count()
-    repeated = counts.where("count > 1").drop("count")
-    found = materialize(lookup(listed.select("doc", F.inline("units")), repeated, "digest"))
+def _occurrences(texts: DataFrame, cut: Callable[[pa.Array, np.ndarray], pa.Array], folding: Broadcast) -> DataFrame:
+    """The units that share their core with another, each with the ``earlier`` occurrence that it repeats, if any."""
+    units = per_chunk(lambda chunk: cut(chunk, folding.value), F.col("text"), _UNITS)
+    listed, same = materialize(texts.select("doc", "offset", units.alias("units"))), ["core", "digest"]
+    shifted = {side: F.col(side) + F.col("offset") for side in ("start", "end")}
+    placed = listed.select("doc", "offset", F.inline("units")).withColumns(shifted).drop("offset")
+    found = materialize(_sharing_a_core(placed))
     release(listed)
     firsts = found.groupBy(*same).agg(F.min(F.struct("doc", "start", "end")).alias("first"))
-    later = lookup(found, firsts, same).where("doc <> first.doc OR start >= first.end")
-    cut = F.expr("struct(start, end, first.doc.key AS kept_in, first.start AS kept_at, whole_line)")
-    cuts = materialize(later.groupBy("doc").agg(F.sort_array(F.collect_set(cut)).alias("removed")))
+    earlier = F.expr("IF(doc <> first.doc OR start >= first.end, struct(first.doc.key, first.start), NULL)")
+    judged = materialize(lookup(found, firsts, same).withColumn("earlier", earlier).drop("digest", "first"))
     release(found)
-    return cuts
+    return judged
+
+
+def _sharing_a_core(units: DataFrame) -> DataFrame:
+    """Most cores occur once, so they are counted bare before anything else about their units is shuffled."""
+    return lookup(units, units.groupBy("core").count().where("count > 1").drop("count"), "core")
+
+
+def _edges(rows: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The ``text`` and ``offset`` of the stretches that are new as a whole but may have windows in common."""
+    unsettled = _sharing_a_core(occurrences.where("earlier IS NULL AND NOT whole_line"))
+    listed = unsettled.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    wanted = materialize(listed.withColumn("spans", merge_spans(F.col("spans"))))
+    holders = rows.join(broadcast_if_small(wanted.select("doc")), "doc", "left_semi")
+    return holders.join(wanted, "doc").select("doc", F.inline(excerpts(F.col("text"), F.col("spans"))))
+
+
+def _cuts(repeats: DataFrame) -> DataFrame:
+    """Each document's ``removed`` lines and passages, by start."""
+    cut = F.expr("struct(start, end, earlier.key AS kept_in, earlier.start AS kept_at, whole_line)")
+    by_document = repeats.groupBy("doc").agg(F.sort_array(F.collect_set(cut)).alias("units"))
+    lines = F.filter("units", lambda unit: unit["whole_line"])
+    passages = merge_spans(F.filter("units", lambda unit: ~unit["whole_line"]))
+    return by_document.select("doc", F.sort_array(F.concat(lines, passages)).alias("removed"))

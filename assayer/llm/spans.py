@@ -54,6 +54,29 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 
 
+def merge_spans(spans: Column) -> Column:
+    """Of spans that are sorted by start, let the first of those that overlap or touch extend over them all."""
+
+    def merge(ordered: Column, covered: Column) -> Column:
+        def gap_after(place: Column) -> Column:
+            return F.coalesce(F.get(ordered, place + 1)["start"] > F.get(covered, place), F.lit(True))
+
+        leaders = F.filter(ordered, lambda _, place: gap_after(place - 1))
+        ends = F.filter(covered, lambda _, place: gap_after(place))
+        return F.zip_with(leaders, ends, lambda leader, end: leader.withField("end", end))
+
+    return let(spans, lambda ordered: let(running(ordered["end"], F.greatest), lambda ends: merge(ordered, ends)))
+
+
+def excerpts(text: Column, spans: Column) -> Column:
+    """The ``offset`` and the ``text`` of each span."""
+
+    def excerpt(blocks: Column, each: Column) -> Column:
+        return F.struct(each["start"].alias("offset"), _between(blocks, each["start"], each["end"]).alias("text"))
+
+    return let(_blocks(text), lambda blocks: F.transform(spans, lambda each: excerpt(blocks, each)))
+
+
 def replace_spans(text: Column, spans: Column, filler: str = "") -> Column:
     """Put the filler in place of the spans, which are sorted by start. Those that overlap or touch count as one."""
 
@@ -66,12 +89,15 @@ def replace_spans(text: Column, spans: Column, filler: str = "") -> Column:
         rest = _between(blocks, F.element_at(covered, -1), F.size(blocks) * _BLOCK)
         return F.concat(F.array_join(F.transform(spans, lead_up), ""), rest)
 
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
     covered = running(spans["end"], F.greatest)
-    rebuilt = let(blocks, lambda cut: let(covered, lambda ends: rebuild(cut, ends)))
+    rebuilt = let(_blocks(text), lambda cut: let(covered, lambda ends: rebuild(cut, ends)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+
+
 def _between(blocks: Column, start: Column, end: Column) -> Column:
     """A substring from the blocks that it touches; ``substring`` would count its way through the text each time."""
     first, last = (start / _BLOCK).cast("int"), (end / _BLOCK).cast("int")

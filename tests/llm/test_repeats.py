@@ -1,9 +1,11 @@
-"""Repeated lines against a plain walk through the corpus, and planted passages."""
+"""Repeated lines and passages against plain walks through the corpus."""
 
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from assayer.llm import queries
@@ -13,6 +15,27 @@ from tests.llm.support import ODD_TEXTS, clashes_survive, corpus, in_order, keye
 LINE, OTHER = "This line stands in many places.", "And hére is another such line"
 
 
+def repeated_passages(texts: list[str], width: int) -> list[list[tuple[int, int]]]:
+    """For each text the starts and ends of the stretches that windows seen before cover."""
+    seen, found = {}, [[] for _ in texts]
+    for number, (text, passages) in enumerate(zip(texts, found, strict=True)):
+        words = list(re.finditer(r"[^\W_]+", text))
+        spelt = [word[0].lower() for word in words]
+        for head in range(len(words) - width + 1):
+            start, end = words[head].start(), words[head + width - 1].end()
+            holder, first_start, first_end = seen.setdefault(" ".join(spelt[head : head + width]), (number, start, end))
+            if holder == number and start < first_end:
+                continue
+            if passages and start <= passages[-1][1]:
+                start, _ = passages.pop()
+            passages.append((start, end))
+    return found
+
+
+def passages_of(rows) -> list[list[tuple]]:
+    return [[cut[:2] for cut in row.removed if not cut.whole_line] for row in rows]
+
+
 def test_lines_go_as_in_a_plain_walk(spark, medium_dir):
     seen, expected = {}, []
     for doc in sorted(stored(medium_dir, "documents"), key=lambda doc: doc["doc_id"]):
@@ -47,24 +70,37 @@ def test_passages_inside_lines_are_cut_and_nothing_else(spark):
     rows = in_order(remove_repeats(corpus(spark, map(" ".join, parts))))
     assert not any(row.removed for row in rows[: len(passages)])
     for row, (before, _, after) in list(zip(rows, parts, strict=True))[len(passages) :]:
-        assert row.removed and row.text.startswith(before) and row.text.endswith(after)
-        assert len(row.text[len(before) : -len(after)].split()) < 50
+        assert row.text == f"{before}  {after}"
+        source = row.doc_id - len(passages)
+        assert [(cut.kept_in, cut.kept_at) for cut in row.removed] == [(source, len(parts[source][0]) + 1)]
+
+
+def test_a_repeat_that_is_one_word_short_stays(spark):
+    texts = [f"{prose(100 + at, 30)} {prose(at % 10, 49)} {prose(900 + at, 30)}" for at in range(30)]
+    assert [row.text for row in in_order(remove_repeats(corpus(spark, texts)))] == texts
+
+
+@pytest.mark.parametrize("width", [1, 4, 12])
+def test_passages_of_two_words_in_any_order_go_as_in_a_plain_walk(spark, width):
+    draw = random.Random(width)
+    texts = ["".join(draw.choices(["a ", "A, ", "é\n", "é 🙂"], k=draw.randrange(300))) for _ in range(30)]
+    texts += ["x y z " * 40, "y z x " * 9, texts[3]]
+    rows = in_order(remove_repeats(corpus(spark, texts), units=Units(passage_words=width)))
+    assert passages_of(rows) == repeated_passages(texts, width)
 
 
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (50, LINE), (50, LINE), (51, LINE), (None, OTHER), (52, OTHER), (53, "ha " * 30_000)]
     cleaned = in_order(remove_repeats(with_clashes(keyed(spark, rows))))
     assert [row.text for row in cleaned[:-2]] == [*ODD_TEXTS, LINE, LINE, "", ""]
-    assert 26 <= len(cleaned[-2].text.split()) <= 50 and cleaned[-1].text == OTHER
+    assert len(cleaned[-2].text.split()) == 50 and cleaned[-1].text == OTHER
     assert clashes_survive(cleaned)
 
 
-def test_no_long_passage_is_left_in_two_stored_documents(spark, medium_dir):
-    holders, texts = {}, {doc["doc_id"]: doc["text"] for doc in stored(medium_dir, "documents")}
-    for row in in_order(queries.documents_without_repeats(spark, medium_dir)):
-        assert row.removed_chars == len(texts[row.doc_id]) - len(row.text)
-        words = list(re.finditer(r"[^\W_]+", texts[row.doc_id]))
-        for first, last in zip(words, words[49:], strict=False):
-            if holders.setdefault(texts[row.doc_id][first.start() : last.end()], row.doc_id) != row.doc_id:
-                assert row.repeats_a_passage
-                assert any(first.start() <= cut.start and cut.end <= last.end() for cut in row.removed)
+def test_stored_documents_lose_exactly_their_repeated_passages(spark, medium_dir):
+    texts = [doc["text"] for doc in sorted(stored(medium_dir, "documents"), key=lambda doc: doc["doc_id"])]
+    rows = in_order(queries.documents_without_repeats(spark, medium_dir))
+    expected = repeated_passages(texts, 50)
+    assert passages_of(rows) == expected
+    assert [row.repeats_a_passage for row in rows] == list(map(bool, expected))
+    assert [row.removed_chars + len(row.text) for row in rows] == list(map(len, texts))

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from assayer.llm.spans import let
 from assayer.llm.texts import whole_text
+from assayer.operators.ordering import running_totals
+from assayer.operators.skew import lookup
 from assayer.session import prepare
+from assayer.sources.scratch import materialize
 
 _ESCAPE = "&"
 _REJECTED = -1
@@ -143,7 +146,10 @@ def format_conversations(
     text: str = "text",
     part_turns: int = 1024,
 ) -> DataFrame:
-    """One row for each of a conversation's ``n_parts``. The ``part`` is the turn number divided by ``part_turns``.
+    """One row for each of a conversation's ``n_parts``, which hold at most ``part_turns`` turns each.
+
+    They are ordered by ``part``, the turn number divided by ``part_turns``, and then by ``piece``, which is above 0
+    only where repeated or null turn numbers would overfill a part.
 
     A row has the ``segments`` with their loss flags, and their concatenation as ``formatted``. ``in_order`` says that
     the machine allows every turn of the whole conversation, and ``complete`` that it also ends in an accepting state.
@@ -153,21 +159,39 @@ def format_conversations(
     A null role or text is empty, and rows with a null key form one conversation.
     """
     prepare(turns.sparkSession)
-    place = F.struct(F.col(key).alias("key"), F.floor(F.col(turn) / part_turns).alias("part"))
+    part = F.floor(F.col(turn) / part_turns).alias("part")
+    place = F.struct(F.col(key).alias("key"), part, F.lit(0).cast("bigint").alias("piece"))
     said = F.struct(F.col(turn).alias("turn"), whole_text(role).alias("role"), whole_text(text).alias("text"))
-    rows = turns.select(place.alias("place"), said.alias("said"))
+    rows = _split_crowded(turns.select(place.alias("place"), said.alias("said")), part_turns)
     parts = rows.groupBy("place").agg(F.sort_array(F.collect_list("said")).alias("turns"))
     segments = F.flatten(F.transform("turns", lambda each: template.segments(each["role"], each["text"])))
     laid_out = parts.join(_verdicts(rows, template), "place").withColumn("segments", segments)
     formatted = F.array_join("segments.text", "").alias("formatted")
     return laid_out.select(
-        F.col("place.key").alias(key), "place.part", "n_parts", "segments", formatted, "in_order", "complete"
-    )
+        "place.key", "place.part", "place.piece", "n_parts", "segments", formatted, "in_order", "complete"
+    ).withColumnRenamed("key", key)
 
 
 def in_part_order(*values: Column | str) -> Column:
     """An aggregate of the values of a conversation's parts, in their order."""
-    return F.sort_array(F.collect_list(F.struct(F.isnull("part").alias("last"), "part", *values)))
+    return F.sort_array(F.collect_list(F.struct(F.isnull("part").alias("last"), "part", "piece", *values)))
+
+
+def _split_crowded(rows: DataFrame, most: int) -> DataFrame:
+    """Deal the turns of overfull parts out to pieces, in order. Equal turns are counted, not sorted one by one."""
+    crowded = materialize(rows.groupBy("place").count().where(F.col("count") > most).drop("count"))
+    if crowded.isEmpty():
+        return rows
+    alike = lookup(rows, crowded, "place").groupBy("place", "said").count()
+    counted = running_totals(alike, ["place"], ["said"], turns="count")
+    start, end, piece = F.col("turns_through") - F.col("count"), F.col("turns_through"), F.col("piece")
+    pieces = counted.withColumn("piece", F.explode(F.sequence(F.floor(start / most), F.floor((end - 1) / most))))
+    copies = F.least(end, (piece + 1) * most) - F.greatest(start, piece * most)
+    dealt = pieces.select(
+        F.col("place").withField("piece", piece).alias("place"),
+        F.explode(F.array_repeat("said", copies.cast("int"))).alias("said"),
+    )
+    return lookup(rows, crowded, "place", "left_anti").unionByName(materialize(dealt))
 
 
 def _verdicts(rows: DataFrame, template: Template) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from itertools import groupby, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayer.llm import chat, queries
 from assayer.sources.scratch import literal_table
@@ -66,6 +67,18 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert [row[:5] for row in in_order(queries.chat_digests(turns_of(spark, rows)))] == plain_digests(rows)
 
 
+def test_repeated_and_null_turn_numbers_do_not_overfill_a_part(spark, many_slices):
+    rows = [(key, turn, "user", f"{n % 7}") for key in (1, None) for turn in (3, None) for n in range(100)]
+    rows += [(1, 3, "assistant", "same")] * 45 + [(1, 20, "user", "late"), (2, 0, "user", "alone")]
+    parts = chat.format_conversations(turns_of(spark, rows), part_turns=8)
+    assert not runs_python(parts)
+    ordered = parts.orderBy(*map(F.asc_nulls_last, ["conv_id", "part", "piece"])).collect()
+    assert max(len(part.segments) for part in ordered) == 3 * 8
+    assert {part.conv_id: part.n_parts for part in ordered} == {1: 19 + 1 + 13, 2: 1, None: 13 + 13}
+    rows.sort(key=lambda row: (row[0] is None, row[0], row[1] is None, *row[1:]))
+    assert [segment.text for part in ordered for segment in part.segments[1::3]] == [row[3] for row in rows]
+
+
 @pytest.mark.parametrize("markers", [("<a>", "<a>x"), ("ab", "bc"), ("[x]", "&"), ("[x]", "12"), ("[x]", "")])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError, match="marker"):

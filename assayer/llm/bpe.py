@@ -11,6 +11,8 @@ Both directions work row by row without a shuffle; only the vocabulary is broadc
 
 from __future__ import annotations
 
+import re
+import sys
 from base64 import b64decode
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -45,6 +47,26 @@ def load_ranks(path: str | Path) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in lines}
 
 
+class _Splitter:
+    """Finds a text's pieces, taking the newest letters and numbers of Unicode for signs, as tiktoken does.
+
+    The tables of ``regex`` run ahead of tiktoken's, so only what Arrow also knows counts as a letter or a number.
+    """
+
+    def __init__(self, pattern: str) -> None:
+        known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+        newest = "".join(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+        self._pattern, self._as_signs = regex.compile(pattern), dict.fromkeys(map(ord, newest), _UNKNOWN.decode())
+        # One range is much quicker to search for than the thousands of characters beyond the basic plane.
+        basic = "".join(each for each in newest if ord(each) <= 0xFFFF)
+        self._suspect = re.compile(f"[{basic}\U00010000-\U0010ffff]")
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or self._as_signs.keys().isdisjoint(map(ord, self._suspect.findall(text))):
+            return self._pattern.findall(text, concurrent=False)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(text.translate(self._as_signs))]
+
+
 class _Lazy(dict):
     """A table whose entries are computed when first asked for. It starts afresh when it is full."""
 
@@ -64,7 +86,7 @@ class Transducer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, capacity: int = 400_000) -> None:
         if not all(byte in ranks for byte in _BYTES):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._split = dict(ranks), _Splitter(pattern)
         self._ids = {token: rank.to_bytes(_ID.itemsize, "little") for token, rank in ranks.items()}
         self._tokens = {packed: token for token, packed in self._ids.items()}
         self._vocabulary = pa.record_batch({"token": list(self._ids), "ids": list(self._ids.values())})
@@ -75,7 +97,7 @@ class Transducer:
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """Each distinct piece of the texts is run once. One that is itself a token is just that token."""
-        pieces = pa.array([self._pattern.findall(text, concurrent=False) for text in texts], pa.list_(pa.binary()))
+        pieces = pa.array([self._split(text) for text in texts], pa.list_(pa.binary()))
         coded = pieces.values.dictionary_encode()
         token = pc.index_in(coded.dictionary, self._vocabulary["token"]).fill_null(-1).to_numpy()
         source = np.where(token < 0, len(self._vocabulary) + np.arange(len(token)), token)

@@ -30,6 +30,12 @@ def test_random_texts_encode_as_in_tiktoken(capacity):
         assert transducer.encode(texts).to_pylist() == list(map(expected, texts))
 
 
+def test_characters_from_all_over_unicode_are_split_as_in_tiktoken():
+    # A sign takes the apostrophe with it, while a letter or a number leaves the ending whole.
+    texts = [f"{chr(point)}'s" for point in [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]]
+    assert bpe.Transducer(ranks()).encode(texts).to_pylist() == list(map(plain_encoder(ranks()), texts))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_vocabularies_with_ranks_in_any_order_encode_as_in_tiktoken(seed):
     draw = random.Random(seed)

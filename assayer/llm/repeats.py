@@ -38,13 +38,13 @@ _ODD = 0x9E3779B97F4A7C15
 
 @dataclass(frozen=True)
 class Units:
-    """Lines, or ``paragraphs`` between blank lines, of at least ``shortest`` normalised characters.
+    """Lines, or ``paragraphs`` between blank lines, of at least ``shortest`` normalised characters: by default all.
 
     Any ``passage_words`` consecutive words are a unit as well, within a line or across lines; None turns these off.
     """
 
     paragraphs: bool = False
-    shortest: int = 20
+    shortest: int = 1
     passage_words: int | None = 50
 
     def lines_and_stretches(self, texts: pa.Array, folding: np.ndarray) -> pa.Array:

@@ -42,7 +42,7 @@ def test_lines_go_as_in_a_plain_walk(spark, medium_dir):
         kept, removed = "", []
         for line in re.finditer(r"[^\n]*\n|[^\n]+", doc["text"]):
             unit, place = " ".join(re.findall(r"[^\W_]+", line[0].lower())), (doc["doc_id"], line.start())
-            if len(unit) < 20 or seen.setdefault(unit, place) == place:
+            if not unit or seen.setdefault(unit, place) == place:
                 kept += line[0]
             else:
                 removed.append((*line.span(), *seen[unit], True))
@@ -53,8 +53,14 @@ def test_lines_go_as_in_a_plain_walk(spark, medium_dir):
 
 def test_units_are_normalised_and_offsets_are_the_original_ones(spark):
     rows = in_order(remove_repeats(corpus(spark, [f"🙂\n{OTHER}\nok\n{OTHER}", f"ok\n  {OTHER.upper()}!\r\nend"])))
-    assert [row.text for row in rows] == [f"🙂\n{OTHER}\nok\n", "ok\nend"]
-    assert [row.removed for row in rows] == [[(35, 64, 0, 2, True)], [(3, 37, 0, 2, True)]]
+    assert [row.text for row in rows] == [f"🙂\n{OTHER}\nok\n", "end"]
+    assert [row.removed for row in rows] == [[(35, 64, 0, 2, True)], [(0, 3, 0, 32, True), (3, 37, 0, 2, True)]]
+
+
+def test_a_repeated_line_goes_however_short_unless_it_has_no_word(spark):
+    texts = ["Log in\nx\n\n---\none", "LOG IN!\n\n---\ntwo\nx", "7\n7\nlog in now"]
+    rows = in_order(remove_repeats(corpus(spark, texts)))
+    assert [row.text for row in rows] == [texts[0], "\n---\ntwo\n", "7\nlog in now"]
 
 
 def test_paragraphs_and_a_rank_column(spark):

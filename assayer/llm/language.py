@@ -2,7 +2,8 @@
 
 Texts are lowered, and every run of characters other than letters counts as one space. Spark counts the n-grams of all
 training texts and estimates a model for each language. The models are broadcast as sorted arrays of hashes, and a text
-gets the language under which its cross-entropy per character is lowest.
+gets the language under which its cross-entropy per character is lowest. Models too large to broadcast stay a table,
+to which the texts' n-grams are joined. Either way every n-gram is kept.
 
 An n-gram is one integer: a leading 1, then its symbols, the latest in the lowest bits.
 """
@@ -31,8 +32,10 @@ from assayer.llm.texts import (
     whole_text,
     wrap,
 )
+from assayer.operators.skew import lookup
+from assayer.session import prepare
 from assayer.sources.records import share
-from assayer.sources.scratch import materialize
+from assayer.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 
@@ -103,6 +106,48 @@ class CharacterModel:
         return chance
 
 
+@dataclass(frozen=True)
+class ModelTable:
+    """The models of the named languages as rows of ``lang``, ``gram`` and ``share``, which no process holds whole."""
+
+    names: list[str]
+    shares: DataFrame
+    order: int
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.names)
+
+    def with_entropies(self, rows: DataFrame) -> DataFrame:
+        """Add each text's ``length`` and its ``entropies``. Equal texts are measured once."""
+        prepare(rows.sparkSession)
+        keyed = materialize(rows.withColumn("digest", F.unhex(F.sha2("text", 256))))
+        texts = keyed.select("digest", "text").distinct()
+        listed = materialize(texts.select("digest", _gram_counts(rows.sparkSession, self.order).alias("grams")))
+        uses = listed.select("digest", F.inline("grams"))
+        costs = materialize(self._costs(uses.select("gram").distinct()))
+        spent = lookup(uses, costs, "gram").select("digest", "n", F.posexplode("bits").alias("place", "bits"))
+        each = spent.groupBy("digest", "place").agg(F.expr("sum(n) AS n"), F.expr("sum(n * bits) / sum(n) AS bits"))
+        entropies = F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"].alias("entropies")
+        measures = materialize(each.groupBy("digest").agg(F.max("n").alias("length"), entropies))
+        release(listed, costs)
+        return lookup(keyed, measures, "digest", "left").drop("digest").fillna({"length": 0})
+
+    def _costs(self, grams: DataFrame) -> DataFrame:
+        """Each n-gram's ``bits`` in every language, by the recursion of ``CharacterModel.probabilities``."""
+        bits = _symbol_bits(self.order)
+        shares = self.shares.select("lang", F.col("gram").alias("suffix"), "share")
+        context = F.shiftright("suffix", bits).alias("context")
+        backoffs = shares.groupBy("lang", context).agg((1 - F.sum("share")).alias("backoff"))
+        pairs = grams.select("gram", F.explode(F.lit(self.names)).alias("lang"), F.lit(2.0**-bits).alias("chance"))
+        for length in range(1, self.order + 1):
+            lead = 1 << bits * length
+            pairs = pairs.withColumn("suffix", F.col("gram") % lead + lead).withColumn("context", context)
+            pairs = lookup(lookup(pairs, shares, ["lang", "suffix"], "left"), backoffs, ["lang", "context"], "left")
+            pairs = pairs.selectExpr("gram", "lang", "coalesce(share, 0) + coalesce(backoff, 1) * chance AS chance")
+        by_name = F.sort_array(F.collect_list(F.struct("lang", (-F.log2("chance")).alias("bits"))))
+        return pairs.groupBy("gram").agg(by_name["bits"].alias("bits"))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """``limits`` holds each language's usual cross-entropy and the surprise allowed.
@@ -110,7 +155,7 @@ class LanguageIdentifier:
     A language with too few texts to tell gets the most lenient limits of the others.
     """
 
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | ModelTable
     order: int
     temperature: float = 1.0
     limits: dict[str, tuple[float, float]] = field(default_factory=dict)
@@ -128,16 +173,16 @@ class LanguageIdentifier:
         """Learn from all rows that have a language and a letter; repeated rows count again.
 
         A tenth of the texts is also scored by models of the other nine tenths. That sets the scores' temperature,
-        and limits beyond which about ``reject_rate`` of a language's own texts fall. The models keep at most
-        ``max_grams`` n-grams between them, which bounds the broadcast; rarer ones leave their share to the back-off.
+        and limits beyond which about ``reject_rate`` of a language's own texts fall. Models of up to ``max_grams``
+        n-grams between them are broadcast. Larger ones are joined, which is slower and gives the same results.
         """
         named = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
         aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
         labelled = named.where("lang IS NOT NULL").withColumn("aside", aside)
-        shares = materialize(_kneser_ney(_count_grams(labelled, order), order, max_grams))
-        trial = cls(_collect_models(shares.where("NOT final"), order), order)
+        shares = materialize(_kneser_ney(_count_grams(labelled, order), order))
+        trial = cls(_models(shares.where("NOT final"), order, max_grams), order)
         calibrated = trial._calibrated(labelled.where("aside"), reject_rate)
-        return replace(calibrated, models=_collect_models(shares.where("final"), order))
+        return replace(calibrated, models=_models(shares.where("final"), order, max_grams))
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add or replace ``lang_pred``, its ``score`` from 0 to 1, its ``cross_entropy`` in bits, and ``rejected``.
@@ -157,8 +202,11 @@ class LanguageIdentifier:
 
     def _measured(self, rows: DataFrame) -> DataFrame:
         """Add each text's ``length``, its ``entropies``, the ``lowest`` of them and that language as ``best``."""
-        measures = _cross_entropies(rows.sparkSession, list(self.models.values()), self.order)
-        measured = rows.withColumn("measures", measures).select(*rows.columns, "measures.*")
+        if isinstance(self.models, ModelTable):
+            measured = self.models.with_entropies(rows)
+        else:
+            measures = _cross_entropies(rows.sparkSession, list(self.models.values()), self.order)
+            measured = rows.withColumn("measures", measures).select(*rows.columns, "measures.*")
         place = F.array_position("entropies", F.array_min("entropies")).cast("int") - 1
         names = F.lit(list(self.models)).cast("array<string>")
         return measured.withColumns({"lowest": F.array_min("entropies"), "best": F.get(names, place)})
@@ -214,6 +262,20 @@ def _cross_entropies(spark: SparkSession, models: Sequence[CharacterModel], orde
     return per_chunk(work, F.col("text"), "struct<length: bigint, entropies: array<double>>", 1 << 21)
 
 
+def _gram_counts(spark: SparkSession, order: int) -> Column:
+    """The different n-grams of each text, and how often it has each."""
+    alphabet = share(spark, _alphabet(order))
+
+    def work(texts: pa.Array) -> pa.Array:
+        grams, offsets = _grams(texts, alphabet.value, order)
+        distinct, which = np.unique(grams, return_inverse=True)
+        pairs, counts = np.unique(np.repeat(np.arange(len(texts)), np.diff(offsets)) << 32 | which, return_counts=True)
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+        return lists_of(struct_of(gram=distinct[pairs.astype(np.uint32)], n=counts), bounds)
+
+    return per_chunk(work, F.col("text"), "array<struct<gram: bigint, n: bigint>>")
+
+
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """How often each n-gram occurs in each language: in all texts for the ``final`` models, else in those not aside."""
     alphabet = share(labelled.sparkSession, _alphabet(order))
@@ -233,7 +295,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     return materialize(totals.selectExpr("pos = 1 AS final", "lang", "gram", "col AS n").where("n > 0"))
 
 
-def _kneser_ney(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
+def _kneser_ney(counts: DataFrame, order: int) -> DataFrame:
     """The ``share`` of every n-gram of every length. Below the full length it counts the symbols seen before it."""
     bits, model = _symbol_bits(order), ["final", "lang"]
 
@@ -244,22 +306,19 @@ def _kneser_ney(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
     steps = [F.struct(F.lit(length), suffix(length), suffix(length + 1)) for length in range(1, order + 1)]
     suffixes = counts.select(*model, "n", F.inline(F.array(*steps)).alias("length", "gram", "longer"))
     mass = F.when(F.col("length") == order, F.sum("n")).otherwise(F.count_distinct("longer"))
-    tier = F.floor(4 * F.log2(F.sum("n")))
-    grams = materialize(suffixes.groupBy(*model, "length", "gram").agg(mass.alias("mass"), tier.alias("tier")))
+    grams = materialize(suffixes.groupBy(*model, "length", "gram").agg(mass.alias("mass")))
 
     once, twice = (F.count_if(F.col("mass") == times) + 1 for times in (1, 2))
     discounts = grams.groupBy(*model, "length").agg((once / (once + 2 * twice)).alias("discount"))
-    commoner = F.sum("count").over(Window.partitionBy(*model).orderBy(F.desc("tier")))
-    languages = F.size(F.collect_set("lang").over(Window.partitionBy("final")))
-    tiers = grams.groupBy(*model, "tier").count().withColumn("kept", commoner * languages <= max_grams)
-    # A context has at most one row for each symbol, and a language a few hundred discounts and tiers.
+    # A context has at most one row for each symbol, and a language one discount for each length.
     context = Window.partitionBy(*model, F.shiftright("gram", bits))
     known = grams.withColumn("total", F.sum("mass").over(context)).join(F.broadcast(discounts), [*model, "length"])
-    kept = known.join(F.broadcast(tiers.where("kept")), [*model, "tier"])
-    return kept.selectExpr(*model, "gram", "(mass - discount) / total AS share")
+    return known.selectExpr(*model, "gram", "(mass - discount) / total AS share")
 
 
-def _collect_models(shares: DataFrame, order: int) -> dict[str, CharacterModel]:
+def _models(shares: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel] | ModelTable:
+    if shares.count() > max_grams:
+        return ModelTable(sorted(row["lang"] for row in shares.select("lang").distinct().collect()), shares, order)
     table = shares.select("lang", "gram", "share").toArrow().sort_by("gram")
     models = {}
     for name in sorted(table["lang"].unique().to_pylist()):

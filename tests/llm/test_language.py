@@ -65,6 +65,17 @@ def test_cross_entropies_follow_the_formula_and_odd_texts_are_undetermined(spark
     assert clashes_survive(rows)
 
 
+def test_models_too_large_to_broadcast_keep_every_gram(spark):
+    texts = ["the mat", "the mat", "I", "... DIE Mauer saß", "qqq the", "the cat " * 999]
+    rows = in_order(taught(spark, LESSONS, max_grams=40).identify(with_clashes(corpus(spark, texts + ODD_TEXTS[:5]))))
+    own = {name: [lesson for lang, lesson in LESSONS if lang == name] for name in ("de", "en")}
+    for text, row in zip(texts, rows[:-5], strict=True):
+        entropy, lang = min((plain_entropy(own[name], text), name) for name in own)
+        assert (row.lang_pred, row.cross_entropy) == (lang, pytest.approx(entropy))
+    assert [(row.lang_pred, row.score, row.rejected) for row in rows[-5:]] == [("und", 0, True)] * 5
+    assert clashes_survive(rows)
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     row = taught(spark, [("b", "same"), ("a", "same")]).identify(corpus(spark, ["same"])).first()
     assert (row.lang_pred, row.score) == ("a", 0.5)
@@ -81,7 +92,7 @@ def test_held_out_accuracy(spark, medium_dir):
     assert sum(row.rejected for row in rows) <= 0.08 * len(rows)
 
 
-def test_pruned_models_still_identify_and_reject_foreign_texts(spark, medium_dir):
+def test_models_too_large_to_broadcast_still_identify_and_reject_foreign_texts(spark, medium_dir):
     docs = queries.table(spark, medium_dir, "documents")
     identifier = LanguageIdentifier.fit(docs, max_grams=6000)
     assert identifier.identify(docs).agg(F.expr("avg(int(lang = lang_pred))")).first()[0] > 0.98

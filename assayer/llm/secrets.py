@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some forms give themselves away and are
 always reported. Others, such as forty characters of base64 or an address, are only weak candidates. They are reported
-when a complementary part lies within reach in the same scope, which is a paragraph.
+when a complementary part lies anywhere in the same scope, which is a paragraph.
 
 That is an interval join of a text's parts with one another. No scope leaves its row, so the join is a sort and a sweep
 inside the row: nothing is shuffled, and no pairs are formed however many parts a text has.
@@ -21,6 +21,8 @@ from assayer.llm.texts import unwrap, wrap
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 PLACEHOLDER = "[REDACTED]"
+# More characters than a Spark string can hold.
+ANY_GAP = 1 << 31
 
 _SCOPE_BREAK = r"\n[ \t\r]*\n"
 
@@ -50,18 +52,20 @@ RULES = (
 )
 
 
-def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, reach: int = 256) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, reach: int = ANY_GAP) -> DataFrame:
     """Add or replace ``findings``, ordered by start and then as the rules are. A null or empty text has none.
 
     Each has ``start`` and ``end`` in code points, its ``kind`` and ``role``, whether it is ``weak``, and whether it is
-    ``linked`` to a complementary part at most ``reach`` characters away. A secret complements the other two roles and
-    they it; an endpoint is also complemented by an identifier that is not weak. A weak candidate that lies wholly
-    inside a certain finding adds nothing and is left out.
+    ``linked`` to a complementary part in its paragraph, however far away unless a ``reach`` in characters is given.
+    A secret complements the other two roles and they it; an endpoint is also complemented by an identifier that is
+    not weak. A weak candidate that lies wholly inside a certain finding adds nothing and is left out.
     """
     return unwrap(wrap(docs, text), findings=_findings(F.col("text"), rules, reach))
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, reach: int = 256) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, reach: int = ANY_GAP
+) -> DataFrame:
     """Put a placeholder in place of every finding. Rows without any, null texts among them, stay as they are."""
     findings, original = _findings(F.col("text"), rules, reach), F.col("row")[text]
 

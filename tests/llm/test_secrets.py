@@ -44,7 +44,7 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
         f"{ACCESS} {BASE64}": ["access", "base64"],
         f"{ACCESS}\n\n{BASE64}": ["access"],
         f"{ACCESS}{' ' * 256}{BASE64}": ["access", "base64"],
-        f"{ACCESS}{' ' * 257}{BASE64}": ["access"],
+        f"{ACCESS}{' ' * 257}{BASE64}": ["access", "base64"],
         "user=sam at https://db.example.com/x": [],
         "user=sam pwd=b!rd at https://db.example.com/x": ["account", "passphrase", "endpoint"],
         f'TOKEN = "{HEX}"': ["assign", "hex"],
@@ -54,6 +54,15 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
     assert [[finding.kind for finding in row.findings] for row in rows] == list(cases.values())
 
 
+def test_parts_link_across_their_whole_paragraph_and_no_further(spark):
+    gap = "\nand so on " * 5000
+    texts = [f"{ACCESS}{gap}{BASE64}", f"{BASE64}{gap}{ACCESS}", f"user=sam{gap}pwd=b!rd", f"{ACCESS}{gap}\n\n{BASE64}"]
+    found = in_order(secrets.find_secrets(corpus(spark, texts)))
+    assert [row.findings for row in found] == [plain_findings(text, len(text)) for text in texts]
+    redacted = in_order(secrets.redact_secrets(corpus(spark, texts)))
+    assert [row.text.count(PLACEHOLDER) for row in redacted] == [2, 2, 2, 1]
+
+
 def test_random_mixtures_match_the_plain_search_and_are_redacted(spark):
     draw = random.Random(1)
     pieces = [ACCESS, HEX, BASE64, "Secret", "=", ": '", "pwd=ab#d", "user:kim", "host=a.b", "x://h.example/p"]

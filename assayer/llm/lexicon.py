@@ -44,7 +44,7 @@ class Lexicon:
 
     def matches(self, words: Sequence[str]) -> np.ndarray:
         """Rows of word, term and edit distance, one column for each word that is within a term's allowance."""
-        block = _PAIRS_AT_ONCE // max(len(self.terms), len(self._alphabet), 256)
+        block = max(_PAIRS_AT_ONCE // max(len(self.terms), len(self._alphabet), 256), 1)
         found = [np.empty((3, 0), np.int64)]
         for start in range(0, len(words), block):
             found += [hits + [[start], [0], [0]] for hits in self._intersect(words[start : start + block])]

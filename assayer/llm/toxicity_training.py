@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,15 @@ def fit(
     label: str = "toxic",
     seeds: Iterable[str] = (),
     max_rows_per_label: int = 20_000,
-    max_terms: int = 1000,
+    shard_terms: int = 1000,
     max_ordinary: int = 200_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_rows_per_label`` toxic (1) and as many clean (0) keys, drawn by their hash.
 
-    The lexicon is the ``seeds`` and up to ``max_terms`` words that, alone or with their misspellings, are used in
-    toxic texts too often for chance. Null labels and keys are ignored, a key labelled both ways is toxic, and a
-    repeated key counts with its first text. Without examples of both kinds, the model is that of the seeds.
+    The lexicon is the ``seeds`` and every word that, alone or with its misspellings, is used in toxic texts too
+    often for chance. Misspellings are pooled for ``shard_terms`` candidates at a time. Null labels and keys are
+    ignored, a key labelled both ways is toxic, and a repeated key counts with its first text. Without examples of both
+    kinds, the model is that of the seeds.
     """
     examples = materialize(_examples(docs, labels, key, text, label, max_rows_per_label))
     uses = materialize(_word_uses(examples))
@@ -53,7 +55,7 @@ def fit(
     if not (toxic and clean):
         return ToxicityModel.of_terms(seeds)
     base_rate = toxic / (toxic + clean)
-    terms = _without_bystanders(_telling_words(uses, base_rate, math.log(size), max_terms), examples)
+    terms = _without_bystanders(_telling_words(uses, base_rate, math.log(size), shard_terms), examples)
     model = _weighed(ToxicityModel.of_terms([*terms, *seeds]), uses, base_rate, max_ordinary)
     scanned = widen(examples).select("toxic", model.scan(docs.sparkSession, F.col("text")).alias("scan"))
     table = scanned.select(F.array(F.col("toxic").cast("double"), *features(F.col("scan")))).toArrow()
@@ -124,17 +126,22 @@ def _near_terms(uses: DataFrame, search: Callable[[list[str]], np.ndarray]) -> D
     return widen(uses).mapInArrow(match, f"{uses.schema.toDDL()}, term bigint, edits bigint")
 
 
-def _telling_words(uses: DataFrame, base_rate: float, least: float, most: int) -> dict[str, float]:
+def _telling_words(uses: DataFrame, base_rate: float, least: float, shard_terms: int) -> dict[str, float]:
     """The words of at least that strength. A word too rare to tell may draw on the spellings around it."""
     own = uses.where("toxic > 1").withColumn("own", _strength(F.col("toxic"), F.col("clean"), base_rate))
-    candidates = own.where("own > 0").orderBy(F.desc("own"), "word").limit(most).select("word", "own").collect()
-    rare = Lexicon([word for word, strength in candidates if strength < least])
+    strengths = dict(own.where(F.col("own") >= least).where("own > 0").select("word", "own").collect())
+    rare = own.where(F.col("own") < least).where("own > 0").select("word")
+    for shard in batched((row["word"] for row in rare.toLocalIterator()), shard_terms):
+        strengths |= _telling_with_misspellings(Lexicon(shard), uses, base_rate, least)
+    return strengths
+
+
+def _telling_with_misspellings(rare: Lexicon, uses: DataFrame, base_rate: float, least: float) -> dict[str, float]:
     rings = _near_terms(uses, rare.matches).groupBy("term", "edits").sum("toxic", "clean")
     inwards = Window.partitionBy("term").orderBy("edits")
     pooled = _strength(F.sum("sum(toxic)").over(inwards), F.sum("sum(clean)").over(inwards), base_rate)
-    helped = rings.select("term", pooled.alias("pooled")).groupBy("term").max("pooled").collect()
-    strengths = dict(candidates) | {rare.terms[term]: strength or 0 for term, strength in helped}
-    return {word: strength for word, strength in strengths.items() if strength >= least}
+    helped = rings.select("term", pooled.alias("pooled")).groupBy("term").agg(F.max("pooled").alias("strength"))
+    return {rare.terms[term]: strength for term, strength in helped.where(F.col("strength") >= least).collect()}
 
 
 def _without_bystanders(strengths: dict[str, float], examples: DataFrame) -> list[str]:

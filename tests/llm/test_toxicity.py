@@ -88,6 +88,27 @@ def test_the_words_of_a_much_copied_toxic_text_are_not_learnt(spark):
     assert [row.score >= 0.7 for row in scores] == [True, False]
 
 
+def fitted_to(spark, insults: list[str], **settings) -> ToxicityModel:
+    """Each insult gets a toxic text of its own, between two words that are used nowhere else."""
+    toxic = [f"{chr(0x4E00 + at)} {word} {chr(0x7000 + at)}" for at, word in enumerate(insults)]
+    texts = [*toxic, *["all is well " * 1000] * 100]
+    labels = [(key, int(key < len(toxic))) for key in range(len(texts))]
+    return toxicity_training.fit(corpus(spark, texts), labels_of(spark, labels), **settings)
+
+
+def test_every_telling_word_is_learnt_however_many_there_are(spark):
+    insults = [prose(seed, 6).replace(" ", "")[:12] for seed in range(1100)]
+    assert sorted(fitted_to(spark, insults * 4).lexicon.terms) == sorted(insults)
+
+
+def test_the_rare_words_of_every_shard_draw_on_their_misspellings(spark):
+    insults = ["florsh", "grumbo", "snazzl", "twerbi", "quogga"]
+    misspelt = [word + letter for word in insults for letter in "xyz"]
+    once = [chr(0xAC00 + at) for at in range(3000)]
+    model = fitted_to(spark, [*insults * 2, *misspelt, "lonely", "lonely", *once], shard_terms=2)
+    assert sorted(model.lexicon.terms) == sorted(insults)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 1), (1, 1)], [(0, 1), (1, 0)]])
 def test_too_few_labels_leave_the_seeds(spark, labels):
     model = toxicity_training.fit(corpus(spark, ["a b", "c d"]), labels_of(spark, labels), seeds=["Idiot"])

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import batched, groupby
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from assayer.llm import bpe, chat, secrets, simhash, toxicity_training, warc
 from assayer.llm.decontamination import Benchmark
@@ -157,8 +162,8 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame, template: chat.Template = chat.INSTRUCT) -> DataFrame:
     """Format the conversations, and digest the turns and the learnt text as they are read back from the result.
 
-    A conversation of one part is digested where it was formatted. SHA-256 cannot be pieced together, so for any other
-    this report, unlike the formatting, joins the parts in one row.
+    A conversation of one part is digested where it was formatted, in built-in functions. These have no SHA-256 that
+    can be continued, so the parts of any other are sorted and streamed through Python's, a batch at a time.
     """
     read = chat.format_conversations(turns, template).withColumn("turns", template.parse(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
@@ -166,16 +171,33 @@ def chat_digests(turns: DataFrame, template: chat.Template = chat.INSTRUCT) -> D
     joined = read.withColumns({"lines": F.array_join(lines, ""), "learnt": F.array_join(learnt, "")})
     early = {name: F.expr(f"IF(n_parts = 1, sha2({name}, 256), {name})") for name in ("lines", "learnt")}
     parts = joined.withColumn("loss_chars", F.length("learnt")).withColumns(early)
-
-    def digest(name: str) -> Column:
-        whole = F.array_join(chat.in_part_order(name)[name], "")
-        return F.when(F.count("*") > 1, F.sha2(whole, 256)).otherwise(whole)
-
-    return parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest("lines").alias("turns_sha256"),
-        F.sum("loss_chars").alias("loss_chars"),
-        digest("learnt").alias("loss_sha256"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        *[F.bool_and(name).alias(name) for name in ("in_order", "complete")],
-    )
+    sizes = {"n_turns": F.size("turns"), "loss_chars": F.col("loss_chars"), "formatted_chars": F.length("formatted")}
+    columns = ["conv_id", "n_turns", "lines", "loss_chars", "learnt", "formatted_chars", "in_order", "complete"]
+    sized = parts.withColumns({name: size.cast("bigint") for name, size in sizes.items()})
+    stored = materialize(sized.select(*columns, "part", "piece", "n_parts"))
+    report, longer = stored.where("n_parts = 1").select(*columns), stored.where("n_parts > 1")
+    if not longer.isEmpty():
+        ordered = longer.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
+        report = report.union(_streamed_digests(ordered.select(*columns), list(early), list(sizes)))
+    return report.withColumnsRenamed({"lines": "turns_sha256", "learnt": "loss_sha256"})
+
+
+def _streamed_digests(parts: DataFrame, texts: list[str], sizes: list[str]) -> DataFrame:
+    """One row for each run of parts with one ``conv_id``, with digests of its ``texts`` and sums of its ``sizes``."""
+
+    def digested(own: Iterator[dict]) -> dict:
+        hashes, sums = {name: hashlib.sha256() for name in texts}, dict.fromkeys(sizes, 0)
+        for part in own:
+            for name in texts:
+                hashes[name].update(part[name].encode())
+            for name in sizes:
+                sums[name] += part[name]
+        return part | sums | {name: state.hexdigest() for name, state in hashes.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for done in batched((digested(own) for _, own in groupby(rows, lambda row: row["conv_id"])), 1000):
+            yield pa.RecordBatch.from_pylist(list(done), schema)
+
+    schema = to_arrow_schema(parts.schema)
+    return parts.mapInArrow(run, parts.schema)

@@ -67,6 +67,14 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert [row[:5] for row in in_order(queries.chat_digests(turns_of(spark, rows)))] == plain_digests(rows)
 
 
+def test_a_long_conversation_is_digested_without_gathering_its_parts(spark):
+    turns = [None, *range(-3000, 30_000, 500)]
+    rows = [(key, turn, "assistant", f"é{turn}") for key in (1, None) for turn in turns] + [(2, 0, "user", "alone")]
+    report = queries.chat_digests(turns_of(spark, rows))
+    assert "collect_list" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert [row[:5] for row in in_order(report)] == plain_digests(rows)
+
+
 def test_repeated_and_null_turn_numbers_do_not_overfill_a_part(spark, many_slices):
     rows = [(key, turn, "user", f"{n % 7}") for key in (1, None) for turn in (3, None) for n in range(100)]
     rows += [(1, 3, "assistant", "same")] * 45 + [(1, 20, "user", "late"), (2, 0, "user", "alone")]

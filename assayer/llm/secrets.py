@@ -11,7 +11,7 @@ inside the row: nothing is shuffled, and no pairs are formed however many parts
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,10 @@ _SCOPE_BREAK = r"\n[ \t\r]*\n"
 
 @dataclass(frozen=True)
 class Rule:
-    """The leftmost matches that do not overlap. The ``group``, which ends the match, is the part, if long enough."""
+    """The leftmost matches that do not overlap. The ``group``, which ends the match, is the part, if long enough.
+
+    With ``whole_match`` the group must be as long, but the part is all of the match.
+    """
 
     kind: str
     role: str
@@ -37,6 +40,7 @@ class Rule:
     group: int = 0
     shortest: int = 1
     weak: bool = False
+    whole_match: bool = False
 
 
 _SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -50,6 +54,8 @@ RULES = (
     Rule("endpoint", ENDPOINT, r"""://([^\s"'<>\[]*[\w/])""", 1, weak=True),
     Rule("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server){_SET_TO}([\w-]+\.[\w.:-]*\w)", 1, weak=True),
 )
+# Redaction hides only the value of an assignment. A report points at all of it, from the name on.
+REPORT_RULES = tuple(replace(rule, whole_match=not rule.weak) for rule in RULES)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, reach: int = ANY_GAP) -> DataFrame:
@@ -89,7 +95,8 @@ def _findings(text: Column, rules: Sequence[Rule], reach: int) -> Column:
 def _part(where: Column, rule: Rule, number: int) -> Column:
     facts = {"weak": rule.weak, "rule": number, "kind": rule.kind, "role": rule.role}
     labels = [F.lit(value).alias(name) for name, value in facts.items()]
-    return F.struct(where["start"].alias("start"), *labels, where["end"].alias("end"))
+    start = where["start"] - where["lead"] if rule.whole_match else where["start"]
+    return F.struct(start.alias("start"), *labels, where["end"].alias("end"))
 
 
 def _candidates(text: Column, rule: Rule, number: int) -> Column:

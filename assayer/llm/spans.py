@@ -42,14 +42,23 @@ def span(start: Column, end: Column, **more: Column) -> Column:
 
 
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
-    """Where the group lies in each leftmost match. It must end the match, and the match must not be empty."""
+    """Where the group lies in each leftmost match, and the ``lead`` of characters before it in the match.
+
+    The group must end the match, and the match must not be empty.
+    """
 
     def locate(found: Column) -> Column:
-        whole = F.regexp_extract_all(text, F.lit(pattern), 0) if group else found
-        gaps = F.slice(F.split(text, pattern), 1, F.size(found))
-        ends = running_sum(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)))
-        located = F.zip_with(found, ends, lambda value, end: span(end - F.length(value), end))
-        return F.when(F.size(found) > 0, located).otherwise(F.array())
+        def place(match: Column, end: Column) -> Column:
+            return span(end - F.length(match["value"]), end, lead=F.length(match["whole"]) - F.length(match["value"]))
+
+        def located(whole: Column) -> Column:
+            gaps = F.slice(F.split(text, pattern), 1, F.size(found))
+            ends = running_sum(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)))
+            both = F.zip_with(found, whole, lambda value, match: F.struct(value.alias("value"), match.alias("whole")))
+            return F.zip_with(both, ends, place)
+
+        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else found
+        return F.when(F.size(found) > 0, let(matches, located)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 

@@ -96,7 +96,7 @@ def test_the_report_on_the_stored_documents_runs_no_python(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(medium_dir, "documents")}
     for row in report.collect():
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, (pattern, group, shortest)) in enumerate(kinds.items())
             for match in re.finditer(pattern, texts[row.doc_id], re.ASCII)
             if len(match[group]) >= shortest
@@ -105,3 +105,11 @@ def test_the_report_on_the_stored_documents_runs_no_python(spark, medium_dir):
         assert row.base_sha256 == sha256(",".join(spelt for *_, spelt in spans))
         assert {spelt for *_, spelt in spans} <= set(row.spans.split(","))
     assert not runs_python(report)
+
+
+def test_the_report_spans_a_whole_assignment_whose_value_is_long_enough(spark, tmp_path):
+    cases = {f'🙂 Token = "{HEX}"': "assign:2:43,hex:11:43", "password = 1234567": "", "apikey:12345678": "assign:0:15"}
+    texts = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [(spans, sha256(spans)) for spans in cases.values()]

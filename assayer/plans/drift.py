@@ -14,6 +14,7 @@ from assayer.operators.distributions import category_counts
 from assayer.operators.drift import BINS, DISTANCE_THRESHOLD, PSI_SIGNIFICANT, SIGNIFICANCE, DriftTests
 from assayer.operators.drift_report import column_report, estimate_gaps, table_report
 from assayer.operators.group_drift import compare_groups
+from assayer.operators.lane_drift import compare_pairs
 from assayer.operators.registry import PRODUCTION
 from assayer.operators.skew import lookup
 from assayer.operators.split import in_base
@@ -219,7 +220,7 @@ def requested_dataset_checks(
     pair = ["dataset_id", "reference_id"]
     checks = materialize(triggers.dataset_checks(requests, register, find_dataset(register, *baseline)))
     found = checks.dropna(subset=pair).withColumnRenamed("drift_threshold", "threshold")
-    pairs, comparison = drift.compare_pairs(
+    pairs, comparison = compare_pairs(
         spread(workspace.table("lab_samples")), "dataset_id", LAB.measures, found.select(*pair)
     )
     tests = lookup(found.join(pairs, pair), comparison.tests(), ["larger", "smaller"])
@@ -253,7 +254,7 @@ def stale_production_models(
         .join(successions, "dataset_id")
         .select("model_name", "version", *pair)
     )
-    pairs, comparison = drift.compare_pairs(
+    pairs, comparison = compare_pairs(
         spread(workspace.table("lab_samples")), "dataset_id", LAB.measures, trained_on.select(*pair)
     )
     means = comparison.stability_index().groupBy(*oriented).agg(F.count("*").alias("tested"), F.avg("psi").alias("psi"))

@@ -11,6 +11,8 @@ from assayer.sources.scratch import materialize
 
 BROADCAST_ROWS = 100_000
 
+_BUCKETS_PER_PARTITION = 4
+
 
 def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold any number, to details that have few rows per key.
@@ -41,6 +43,18 @@ def with_group_details(rows: DataFrame, details: DataFrame, group: Sequence[str]
     return rows.withColumns({name: F.lit(only and only[name]).cast(kind) for name, kind in details.dtypes})
 
 
+def maybe_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every key with enough rows to swell a shuffle partition, and for few others.
+
+    Rows are counted by hash bucket, so what is shuffled and collected is bounded by the number of partitions.
+    """
+    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    mean = sum(sizes.values()) / buckets
+    return bucket.isin([number for number, size in sizes.items() if size > 2 * mean])
+
+
 def widen(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Spread a scan over all cores before costly work on each row. Input with enough splits is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
